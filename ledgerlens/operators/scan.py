@@ -83,3 +83,29 @@ def sessionize(
         "_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
     )
     return running_sum(b, [key], "_bucket", [ts], "_start", "session_no").drop("_prev", "_start", "_bucket")
+
+
+def running_max_before(
+    df: DataFrame, keys: list[str], bucket: str, order: str, value: str, out: str
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same keys strictly earlier in ``order``.
+
+    ``order`` must be unique within a key (a row number, for example) and
+    ``bucket`` must not decrease along it.  NULL for a key's first row.
+    """
+    in_bucket = (
+        Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    scanned = df.withColumn("_max_in", F.max(value).over(in_bucket))
+    per_bucket = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bm"))
+    carry = per_bucket.withColumn(
+        "_carry",
+        F.max("_bm").over(
+            Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).drop("_bm")
+    return (
+        scanned.join(carry, [*keys, bucket], "inner")
+        .withColumn(out, F.greatest(F.col("_max_in"), F.col("_carry")))
+        .drop("_max_in", "_carry")
+    )
