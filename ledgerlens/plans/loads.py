@@ -28,6 +28,9 @@ def ingest_transactions(spark: SparkSession, root: str, base: str | None = None)
     """
     t = Tables(spark, root)
     rows = t.facts().withColumn("event_date", utc_date("transaction_time"))
+    # Contiguous date ranges per task keep the file count near one per date and
+    # task boundary; the id in the range key splits a heavy day across tasks.
+    rows = rows.repartitionByRange("event_date", "transaction_id")
     out = outputs.job_root(spark, "ingest_transactions", root, base)
     path = outputs.write_version(rows, out, "transactions", partition_by=["event_date"])
     return spark.read.parquet(path).select(*FACT_COLUMNS, F.col("source_year").cast("int"), "event_date")
