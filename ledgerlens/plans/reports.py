@@ -280,3 +280,137 @@ def status_definition_mismatch(spark: SparkSession, root: str, year: int = 2019)
         "rows",
     )
     return out.where(F.col("successful_by_code") != F.col("successful_by_text"))
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+# Independent statements of what the jobs above return, over views named after
+# the tables.  Tests run them in DuckDB and compare with the Spark results.
+
+_SUCCESS_ROWS_SQL = """
+  SELECT f.*, lower(rtrim(s.transaction_type)) AS transaction_type, lower(rtrim(s.category)) AS category
+  FROM fact_transaction_2019 f
+  LEFT JOIN dim_scenario s ON f.scenario_id = s.scenario_id
+  LEFT JOIN dim_status st ON f.status_id = st.status_id
+  WHERE lower(rtrim(st.status_description)) = 'success'
+"""
+
+_PCT_SQL = "CASE WHEN {d} <> 0 THEN printf('%d.%02d%%', ((20000 * {n} + {d}) // (2 * {d})) // 100, ((20000 * {n} + {d}) // (2 * {d})) % 100) END"
+
+TYPE_COUNTS_WITH_TOTAL_SQL = f"""
+WITH ok AS ({_SUCCESS_ROWS_SQL}),
+g AS (SELECT transaction_type, count(transaction_id) AS num_trans FROM ok GROUP BY 1),
+t AS (SELECT CAST(count(transaction_id) AS BIGINT) AS total_trans FROM ok)
+SELECT transaction_type, num_trans, total_trans, {_PCT_SQL.format(n='num_trans', d='total_trans')} AS pct
+FROM g, t
+"""
+
+TRANSACTION_TYPE_SHARE_SQL = f"""
+SELECT * FROM ({TYPE_COUNTS_WITH_TOTAL_SQL}) ORDER BY num_trans DESC, transaction_type ASC NULLS FIRST LIMIT 5
+"""
+
+CATEGORY_SHARE_BY_TYPE_SQL = f"""
+WITH ok AS ({_SUCCESS_ROWS_SQL}),
+c AS (SELECT transaction_type, category, count(transaction_id) AS number_trans_category
+      FROM ok WHERE transaction_type IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT transaction_type, count(transaction_id) AS number_trans_type
+      FROM ok WHERE transaction_type IS NOT NULL GROUP BY 1)
+SELECT c.transaction_type, c.category, c.number_trans_category, p.number_trans_type,
+       {_PCT_SQL.format(n='c.number_trans_category', d='p.number_trans_type')} AS pct
+FROM c JOIN p ON c.transaction_type = p.transaction_type
+ORDER BY c.number_trans_category * 1.0 / p.number_trans_type DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST
+"""
+
+TOP_PAYING_CUSTOMERS_SQL = """
+SELECT customer_id, count(transaction_id) AS number_trans, count(DISTINCT f.scenario_id) AS number_scenarios,
+       count(DISTINCT lower(rtrim(s.category))) AS number_categories,
+       CAST(sum(charged_amount) AS BIGINT) AS total_amount
+FROM fact_transaction_2019 f JOIN dim_scenario s ON f.scenario_id = s.scenario_id
+WHERE f.status_id = 1 AND lower(rtrim(s.transaction_type)) = 'payment'
+GROUP BY customer_id
+ORDER BY number_trans DESC, customer_id ASC NULLS FIRST
+LIMIT 10
+"""
+
+CUSTOMER_PAYMENT_PROFILE_SQL = f"""
+SELECT customer_id, count(transaction_id) AS number_trans, count(DISTINCT scenario_id) AS number_scenarios,
+       count(DISTINCT category) AS number_categories, CAST(sum(charged_amount) AS BIGINT) AS total_amount
+FROM ({_SUCCESS_ROWS_SQL}) WHERE transaction_type = 'payment'
+GROUP BY customer_id
+"""
+
+CUSTOMER_METRIC_SUMMARY_SQL = f"""
+WITH p AS ({CUSTOMER_PAYMENT_PROFILE_SQL})
+SELECT 'The number of transaction' AS metric, min(number_trans) AS min_value, max(number_trans) AS max_value,
+       CAST(trunc(sum(number_trans)::DECIMAL(38,0) / count(number_trans)) AS DOUBLE) AS avg_value FROM p
+UNION ALL
+SELECT 'The number of scenarios', min(number_scenarios), max(number_scenarios),
+       CAST(trunc(sum(number_scenarios)::DECIMAL(38,0) / count(number_scenarios)) AS DOUBLE) FROM p
+UNION ALL
+SELECT 'The number of categories', min(number_categories), max(number_categories),
+       CAST(trunc(sum(number_categories)::DECIMAL(38,0) / count(number_categories)) AS DOUBLE) FROM p
+UNION ALL
+SELECT 'The total charged amount', min(total_amount), max(total_amount),
+       CAST(CAST((sum(total_amount)::HUGEINT * 1000000) // count(total_amount) AS DECIMAL(38,0)) / 1000000 AS DOUBLE) FROM p
+"""
+
+SCENARIO_COUNT_DISTRIBUTION_SQL = f"""
+SELECT number_scenarios AS number_scenario, count(customer_id) AS number_customers
+FROM ({CUSTOMER_PAYMENT_PROFILE_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+TRANSACTION_COUNT_DISTRIBUTION_SQL = f"""
+SELECT number_trans, count(customer_id) AS number_customers
+FROM ({CUSTOMER_PAYMENT_PROFILE_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_COUNT_DISTRIBUTION_SQL = f"""
+SELECT number_categories, count(customer_id) AS number_customers
+FROM ({CUSTOMER_PAYMENT_PROFILE_SQL}) GROUP BY 1 ORDER BY 1
+"""
+
+_BAND_SQL = """CASE WHEN {t} IS NULL THEN NULL WHEN {t} < 1000000 THEN '0-01M'
+  WHEN {t} >= 10000000 THEN 'more > 10M'
+  ELSE printf('%02dM-%02dM', CAST(floor({t} / 1000000) AS INTEGER), CAST(floor({t} / 1000000) AS INTEGER) + 1) END"""
+
+CUSTOMER_SPEND_BAND_SQL = f"""
+SELECT customer_id, total_amount, {_BAND_SQL.format(t='total_amount')} AS charged_amount_range
+FROM ({CUSTOMER_PAYMENT_PROFILE_SQL})
+"""
+
+SPEND_BAND_DISTRIBUTION_SQL = f"""
+SELECT charged_amount_range, count(customer_id) AS number_customers
+FROM ({CUSTOMER_SPEND_BAND_SQL}) GROUP BY 1 ORDER BY 1 ASC NULLS FIRST
+"""
+
+ENRICHED_TRANSACTIONS_SQL = """
+SELECT f.*, s.transaction_type, s.sub_category, s.category, st.status_description
+FROM fact_transaction_2019 f
+LEFT JOIN dim_scenario s ON f.scenario_id = s.scenario_id
+LEFT JOIN dim_status st ON f.status_id = st.status_id
+"""
+
+SUCCESSFUL_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, customer_id, scenario_id, status_id, charged_amount, transaction_time, transaction_type, category
+FROM ({_SUCCESS_ROWS_SQL})
+"""
+
+SUCCESSFUL_PAYMENTS_OF_YEAR_SQL = f"""
+SELECT * FROM ({SUCCESSFUL_TRANSACTIONS_SQL}) WHERE transaction_type = 'payment'
+"""
+
+CUSTOMERS_BY_TYPE_AND_CATEGORY_VARIETY_SQL = f"""
+SELECT number_types, number_categories, count(*) AS customers FROM (
+  SELECT customer_id, count(DISTINCT transaction_type) AS number_types, count(DISTINCT category) AS number_categories
+  FROM ({_SUCCESS_ROWS_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id)
+GROUP BY 1, 2
+"""
+
+STATUS_DEFINITION_MISMATCH_SQL = """
+WITH codes AS (SELECT status_id, count(*) AS rows FROM fact_transaction_2019 GROUP BY 1),
+v AS (SELECT status_id, bool_or(lower(rtrim(status_description)) = 'success') AS by_text,
+             min(status_description) AS status_description FROM dim_status GROUP BY 1)
+SELECT c.status_id, v.status_description, c.status_id = 1 AS successful_by_code,
+       coalesce(v.by_text, false) AS successful_by_text, c.rows
+FROM codes c LEFT JOIN v ON c.status_id = v.status_id
+WHERE (c.status_id = 1) <> coalesce(v.by_text, false)
+"""
