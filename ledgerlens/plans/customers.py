@@ -333,3 +333,140 @@ def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
         "cumulative_customers",
         F.sum("new_customers").over(Window.orderBy("first_month").rowsBetween(Window.unboundedPreceding, 0)),
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+_PAYMENTS_BOTH_SQL = """
+  SELECT f.*, s.transaction_type, s.category FROM (
+    SELECT *, 2019 AS source_year FROM fact_transaction_2019
+    UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+  JOIN (SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type,
+               lower(rtrim(category)) AS category, sub_category, rtrim(transaction_type) AS raw_type
+        FROM dim_scenario) s
+    ON f.scenario_id = s.scenario_id AND s.transaction_type = 'payment'
+"""
+
+_OK_BOTH_SQL = """
+  SELECT f.* FROM (
+    SELECT *, 2019 AS source_year FROM fact_transaction_2019
+    UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+"""
+
+CUSTOMER_TWO_YEAR_PROFILE_SQL = f"""
+SELECT customer_id,
+       count(transaction_id) FILTER (WHERE source_year = 2019) AS trans_2019,
+       CAST(sum(charged_amount) FILTER (WHERE source_year = 2019) AS BIGINT) AS amount_2019,
+       count(transaction_id) FILTER (WHERE source_year = 2020) AS trans_2020,
+       CAST(sum(charged_amount) FILTER (WHERE source_year = 2020) AS BIGINT) AS amount_2020
+FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+CUSTOMER_RETENTION_2019_2020_SQL = f"""
+WITH y AS (SELECT customer_id, bool_or(source_year = 2019) AS y19, bool_or(source_year = 2020) AS y20
+           FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1),
+c AS (SELECT count(*) FILTER (WHERE y19 AND y20) AS retained, count(*) FILTER (WHERE y19 AND NOT y20) AS lost,
+             count(*) FILTER (WHERE y20 AND NOT y19) AS new, count(*) AS total FROM y)
+SELECT 'retained' AS segment, retained AS customers, CASE WHEN total > 0 THEN retained / total END AS share FROM c
+UNION ALL SELECT 'lost', lost, CASE WHEN total > 0 THEN lost / total END FROM c
+UNION ALL SELECT 'new', new, CASE WHEN total > 0 THEN new / total END FROM c
+"""
+
+FAVOURITE_SCENARIO_PER_CUSTOMER_SQL = f"""
+WITH u AS (SELECT customer_id, scenario_id, count(*) AS uses FROM ({_OK_BOTH_SQL})
+           WHERE customer_id IS NOT NULL AND scenario_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY uses DESC, scenario_id) AS rn,
+             sum(uses) OVER (PARTITION BY customer_id) AS total FROM u)
+SELECT customer_id, scenario_id, uses, CAST(total AS BIGINT) AS total, uses / total AS share FROM r WHERE rn = 1
+"""
+
+CUSTOMER_TYPE_PIVOT_SQL = """
+WITH t AS (
+  SELECT f.customer_id, s.transaction_type FROM (
+    SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020) f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+  LEFT JOIN (SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type, sub_category, category
+             FROM dim_scenario) s ON f.scenario_id = s.scenario_id
+  WHERE f.customer_id IS NOT NULL)
+SELECT customer_id,
+  count(*) FILTER (WHERE transaction_type = 'payment') AS payment,
+  count(*) FILTER (WHERE transaction_type = 'top-up') AS top_up,
+  count(*) FILTER (WHERE transaction_type = 'transfer') AS transfer,
+  count(*) FILTER (WHERE transaction_type = 'withdrawal') AS withdrawal,
+  count(*) FILTER (WHERE transaction_type IS NULL OR transaction_type NOT IN ('payment', 'top-up', 'transfer', 'withdrawal')) AS other
+FROM t GROUP BY 1
+"""
+
+TOP_CUSTOMERS_PER_CATEGORY_SQL = f"""
+WITH t AS (SELECT category, customer_id, CAST(sum(charged_amount) AS BIGINT) AS total_amount
+           FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY total_amount DESC) AS INTEGER) AS rank
+      FROM t WHERE total_amount IS NOT NULL)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+CUSTOMER_SPEND_PERCENTILE_RANK_SQL = """
+WITH p AS (
+  SELECT customer_id, CAST(sum(charged_amount) AS BIGINT) AS total_amount
+  FROM fact_transaction_2019 f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+  JOIN dim_scenario s ON f.scenario_id = s.scenario_id AND lower(rtrim(s.transaction_type)) = 'payment'
+  GROUP BY customer_id),
+q AS (SELECT * FROM p WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL)
+SELECT customer_id, total_amount, rank() OVER (ORDER BY total_amount) AS rank,
+       CASE WHEN count(*) OVER () > 1 THEN (rank() OVER (ORDER BY total_amount) - 1) / (count(*) OVER () - 1) ELSE 0.0 END
+         AS percent_rank
+FROM q
+"""
+
+EXACT_CUSTOMER_SPEND_QUANTILES_SQL = """
+WITH p AS (
+  SELECT customer_id, CAST(sum(charged_amount) AS BIGINT) AS total_amount
+  FROM fact_transaction_2019 f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+  JOIN dim_scenario s ON f.scenario_id = s.scenario_id AND lower(rtrim(s.transaction_type)) = 'payment'
+  GROUP BY customer_id),
+q AS (SELECT total_amount, row_number() OVER (ORDER BY total_amount) AS pos, count(*) OVER () AS n
+      FROM p WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL),
+w AS (SELECT unnest([0.5, 0.9, 0.99]) AS quantile)
+SELECT CAST(w.quantile AS DOUBLE) AS quantile, q.total_amount AS value
+FROM w LEFT JOIN q ON q.pos = ceil(w.quantile * q.n)
+"""
+
+SPEND_BAND_TRANSITION_SQL = f"""
+WITH c AS (SELECT customer_id,
+             count(*) FILTER (WHERE source_year = 2019) AS n19, sum(charged_amount) FILTER (WHERE source_year = 2019) AS t19,
+             count(*) FILTER (WHERE source_year = 2020) AS n20, sum(charged_amount) FILTER (WHERE source_year = 2020) AS t20
+           FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT
+  CASE WHEN n19 = 0 THEN 'absent' WHEN t19 IS NULL THEN NULL WHEN t19 < 1000000 THEN '0-01M' WHEN t19 >= 10000000 THEN 'more > 10M'
+       ELSE printf('%02dM-%02dM', CAST(floor(t19 / 1000000) AS INTEGER), CAST(floor(t19 / 1000000) AS INTEGER) + 1) END AS band_2019,
+  CASE WHEN n20 = 0 THEN 'absent' WHEN t20 IS NULL THEN NULL WHEN t20 < 1000000 THEN '0-01M' WHEN t20 >= 10000000 THEN 'more > 10M'
+       ELSE printf('%02dM-%02dM', CAST(floor(t20 / 1000000) AS INTEGER), CAST(floor(t20 / 1000000) AS INTEGER) + 1) END AS band_2020,
+  count(*) AS customers
+FROM c GROUP BY 1, 2
+"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""
+WITH f AS (SELECT customer_id, CAST(date_trunc('month', min(transaction_time AT TIME ZONE 'UTC')) AS DATE) AS first_month
+           FROM ({_OK_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1),
+m AS (SELECT first_month, count(*) AS new_customers FROM f GROUP BY 1)
+SELECT first_month, new_customers, CAST(sum(new_customers) OVER (ORDER BY first_month) AS BIGINT) AS cumulative_customers FROM m
+"""
+
+CUSTOMER_FIRST_LAST_ACTIVITY_SQL = f"""
+SELECT customer_id, min(transaction_time) AS first_time, max(transaction_time) AS last_time,
+       count(DISTINCT CAST(transaction_time AT TIME ZONE 'UTC' AS DATE)) AS active_days,
+       CAST(date_diff('day', CAST(min(transaction_time AT TIME ZONE 'UTC') AS DATE), CAST(max(transaction_time AT TIME ZONE 'UTC') AS DATE)) AS INTEGER) AS tenure_days,
+       count(*) AS transactions
+FROM ({_OK_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+SELECT customer_id, transaction_id, transaction_time, charged_amount,
+       CAST(sum(coalesce(charged_amount, 0)) OVER (PARTITION BY customer_id ORDER BY transaction_time, transaction_id NULLS FIRST
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_amount
+FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL
+"""

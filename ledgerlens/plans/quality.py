@@ -306,3 +306,68 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
             F.floor(F.max("_late_us") / 1_000_000).cast("long").alias("max_lateness_seconds"),
         )
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+_BOTH_YEARS_SQL = """
+  SELECT *, 2019 AS source_year FROM fact_transaction_2019
+  UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020
+"""
+
+ORPHAN_KEY_REPORT_SQL = f"""
+WITH f AS ({_BOTH_YEARS_SQL}),
+k AS (
+  SELECT 'scenario_id' AS key_column, scenario_id AS key_value, source_year FROM f
+    WHERE scenario_id IS NOT NULL AND scenario_id NOT IN (SELECT scenario_id FROM dim_scenario WHERE scenario_id IS NOT NULL)
+  UNION ALL SELECT 'status_id', status_id, source_year FROM f
+    WHERE status_id IS NOT NULL AND status_id NOT IN (SELECT status_id FROM dim_status)
+  UNION ALL SELECT 'payment_channel_id', payment_channel_id, source_year FROM f
+    WHERE payment_channel_id IS NOT NULL AND payment_channel_id NOT IN (SELECT payment_channel_id FROM dim_payment_channel)
+  UNION ALL SELECT 'platform_id', platform_id, source_year FROM f
+    WHERE platform_id IS NOT NULL AND platform_id NOT IN (SELECT platform_id FROM dim_platform))
+SELECT key_column, CAST(key_value AS BIGINT) AS key_value,
+       CAST(count(*) FILTER (WHERE source_year = 2019) AS BIGINT) AS rows_2019,
+       CAST(count(*) FILTER (WHERE source_year = 2020) AS BIGINT) AS rows_2020
+FROM k GROUP BY 1, 2
+"""
+
+DEDUPLICATED_TRANSACTIONS_SQL = """
+SELECT DISTINCT * FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020)
+"""
+
+AMOUNT_RECONCILIATION_SQL = f"""
+SELECT transaction_id, source_year, original_price, discount_value, charged_amount,
+       charged_amount - (original_price - discount_value) AS difference
+FROM ({_BOTH_YEARS_SQL})
+WHERE charged_amount <> original_price - discount_value
+"""
+
+YEAR_BOUNDARY_MISMATCHES_SQL = f"""
+SELECT source_year, CAST(year(transaction_time AT TIME ZONE 'UTC') AS INTEGER) AS event_year, count(*) AS rows,
+       min(transaction_time) AS earliest, max(transaction_time) AS latest
+FROM ({_BOTH_YEARS_SQL})
+WHERE year(transaction_time AT TIME ZONE 'UTC') <> source_year
+GROUP BY 1, 2
+"""
+
+DUPLICATE_LOOKUP_KEYS_SQL = """
+SELECT 'dim_scenario' AS table_name, CAST(scenario_id AS BIGINT) AS key_value, count(*) AS rows,
+       count(DISTINCT (scenario_id, transaction_type, sub_category, category)) = 1 AS identical
+FROM dim_scenario GROUP BY scenario_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_status', status_id, count(*), count(DISTINCT (status_id, status_description)) = 1
+FROM dim_status GROUP BY status_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_payment_channel', payment_channel_id, count(*), count(DISTINCT (payment_channel_id, payment_method)) = 1
+FROM dim_payment_channel GROUP BY payment_channel_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_platform', platform_id, count(*), count(DISTINCT (platform_id, payment_platform)) = 1
+FROM dim_platform GROUP BY platform_id HAVING count(*) > 1
+"""
+
+NORMALIZED_SCENARIO_LOOKUP_SQL = """
+SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type, sub_category,
+       lower(rtrim(category)) AS category
+FROM dim_scenario
+"""
