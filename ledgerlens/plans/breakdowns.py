@@ -255,3 +255,79 @@ def stratified_sample_by_type(spark: SparkSession, root: str, fraction: float =
     return typed.sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount", "transaction_time", "transaction_type"
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+_OK_BOTH_SQL = """
+  SELECT f.* FROM (
+    SELECT *, 2019 AS source_year FROM fact_transaction_2019
+    UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+  JOIN dim_status st ON f.status_id = st.status_id AND lower(rtrim(st.status_description)) = 'success'
+"""
+
+PAYMENT_CHANNEL_SHARE_SQL = f"""
+WITH g AS (SELECT CAST(source_year AS INTEGER) AS year, c.payment_method, count(transaction_id) AS num_trans,
+                  CAST(sum(charged_amount) AS BIGINT) AS amount
+           FROM ({_OK_BOTH_SQL}) f LEFT JOIN dim_payment_channel c ON f.payment_channel_id = c.payment_channel_id
+           GROUP BY 1, 2)
+SELECT year, payment_method, num_trans, amount,
+       CASE WHEN sum(num_trans) OVER (PARTITION BY year) <> 0 THEN num_trans / sum(num_trans) OVER (PARTITION BY year) END AS share
+FROM g
+"""
+
+PLATFORM_SHARE_SQL = f"""
+WITH g AS (SELECT CAST(source_year AS INTEGER) AS year, p.payment_platform, count(transaction_id) AS num_trans,
+                  count(DISTINCT customer_id) AS customers
+           FROM ({_OK_BOTH_SQL}) f LEFT JOIN dim_platform p ON f.platform_id = p.platform_id
+           GROUP BY 1, 2)
+SELECT year, payment_platform, num_trans, customers,
+       CASE WHEN sum(num_trans) OVER (PARTITION BY year) <> 0 THEN num_trans / sum(num_trans) OVER (PARTITION BY year) END AS share
+FROM g
+"""
+
+CHANNEL_PLATFORM_MATRIX_SQL = f"""
+SELECT c.payment_method,
+  count(*) FILTER (WHERE p.payment_platform = 'android') AS android,
+  count(*) FILTER (WHERE p.payment_platform = 'ios') AS ios,
+  count(*) FILTER (WHERE p.payment_platform = 'web') AS web,
+  count(*) FILTER (WHERE p.payment_platform = 'mini app') AS mini_app,
+  count(*) FILTER (WHERE p.payment_platform = 'smart POS') AS smart_pos,
+  count(*) FILTER (WHERE p.payment_platform IS NULL) AS unknown_platform
+FROM ({_OK_BOTH_SQL}) f
+LEFT JOIN dim_payment_channel c ON f.payment_channel_id = c.payment_channel_id
+LEFT JOIN dim_platform p ON f.platform_id = p.platform_id
+GROUP BY 1
+"""
+
+STATUS_CHANNEL_PLATFORM_CUBE_SQL = """
+SELECT status_id, payment_channel_id, platform_id,
+       grouping(status_id) = 1 AS status_all, grouping(payment_channel_id) = 1 AS channel_all,
+       grouping(platform_id) = 1 AS platform_all, count(*) AS rows
+FROM (SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020)
+GROUP BY CUBE (status_id, payment_channel_id, platform_id)
+"""
+
+PROMOTION_CAMPAIGN_PERFORMANCE_SQL = f"""
+SELECT upper(trim(promotion_id)) AS promotion_code, count(*) AS uses, count(DISTINCT customer_id) AS customers,
+       CAST(sum(discount_value) AS BIGINT) AS discount, CAST(sum(charged_amount) AS BIGINT) AS charged,
+       min(transaction_time) AS first_use, max(transaction_time) AS last_use
+FROM ({_OK_BOTH_SQL}) WHERE promotion_id IS NOT NULL AND trim(promotion_id) <> ''
+GROUP BY 1
+"""
+
+MEDIAN_AMOUNT_BY_SCENARIO_SQL = f"""
+WITH r AS (SELECT scenario_id, charged_amount,
+                  row_number() OVER (PARTITION BY scenario_id ORDER BY charged_amount) AS pos,
+                  count(*) OVER (PARTITION BY scenario_id) AS n
+           FROM ({_OK_BOTH_SQL}) WHERE scenario_id IS NOT NULL AND charged_amount IS NOT NULL)
+SELECT scenario_id, n AS transactions, max(charged_amount) FILTER (WHERE pos = CAST(ceil(n / 2) AS BIGINT)) AS median_amount,
+       min(charged_amount) AS min_amount, max(charged_amount) AS max_amount
+FROM r GROUP BY scenario_id, n
+"""
+
+APPROX_HEAVY_HITTER_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT customer_id, count(*) AS estimated_count FROM ({_OK_BOTH_SQL}) GROUP BY 1)
+SELECT customer_id, estimated_count FROM c
+WHERE customer_id IS NOT NULL AND estimated_count >= 0.01 * (SELECT sum(estimated_count) FROM c)
+"""

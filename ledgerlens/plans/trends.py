@@ -162,3 +162,77 @@ def success_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
     return per.select(
         F.col("year").cast("int"), "transaction_type", "attempts", "successes", safe_ratio("successes", "attempts").alias("success_rate")
     )
+
+
+# --- reference SQL (DuckDB dialect) -------------------------------------------
+
+_FLAGGED_BOTH_SQL = """
+  SELECT f.*, coalesce(v.ok, false) AS is_success FROM (
+    SELECT *, 2019 AS source_year FROM fact_transaction_2019
+    UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+  LEFT JOIN (SELECT status_id, bool_or(lower(rtrim(status_description)) = 'success') AS ok FROM dim_status GROUP BY 1) v
+    ON f.status_id = v.status_id
+"""
+
+_TYPED_OK_BOTH_SQL = f"""
+  SELECT f.*, s.transaction_type, s.category FROM ({_FLAGGED_BOTH_SQL}) f
+  LEFT JOIN (SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type, sub_category,
+                    lower(rtrim(category)) AS category FROM dim_scenario) s ON f.scenario_id = s.scenario_id
+"""
+
+DAILY_TRANSACTION_VOLUME_SQL = f"""
+SELECT CAST(transaction_time AT TIME ZONE 'UTC' AS DATE) AS event_date, count(*) AS attempts,
+       count(*) FILTER (WHERE is_success) AS successes,
+       count(*) FILTER (WHERE is_success) / count(*) AS success_rate,
+       CAST(sum(charged_amount) FILTER (WHERE is_success) AS BIGINT) AS success_amount
+FROM ({_FLAGGED_BOTH_SQL}) GROUP BY 1
+"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = f"""
+SELECT CAST(isodow(transaction_time AT TIME ZONE 'UTC') AS INTEGER) AS weekday,
+       CAST(hour(transaction_time AT TIME ZONE 'UTC') AS INTEGER) AS hour,
+       count(*) AS attempts, count(*) FILTER (WHERE is_success) AS successes
+FROM ({_FLAGGED_BOTH_SQL}) GROUP BY 1, 2
+"""
+
+MONTHLY_TYPE_SHARE_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', transaction_time AT TIME ZONE 'UTC') AS DATE) AS month, transaction_type,
+                  count(transaction_id) AS num_trans
+           FROM ({_TYPED_OK_BOTH_SQL}) WHERE is_success GROUP BY 1, 2)
+SELECT month, transaction_type, num_trans, CAST(sum(num_trans) OVER (PARTITION BY month) AS BIGINT) AS month_total,
+       CASE WHEN sum(num_trans) OVER (PARTITION BY month) <> 0 THEN num_trans / sum(num_trans) OVER (PARTITION BY month) END AS share
+FROM m
+"""
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = f"""
+SELECT CAST(date_trunc('month', transaction_time AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) FILTER (WHERE transaction_type = 'payment') AS paying_customers
+FROM ({_TYPED_OK_BOTH_SQL}) WHERE is_success GROUP BY 1
+"""
+
+SUCCESS_RATE_BY_TYPE_SQL = f"""
+SELECT CAST(source_year AS INTEGER) AS year, transaction_type, count(*) AS attempts,
+       count(*) FILTER (WHERE is_success) AS successes, count(*) FILTER (WHERE is_success) / count(*) AS success_rate
+FROM ({_TYPED_OK_BOTH_SQL}) GROUP BY 1, 2
+"""
+
+PEAK_HOUR_BY_TYPE_SQL = f"""
+WITH h AS (SELECT transaction_type, CAST(hour(transaction_time AT TIME ZONE 'UTC') AS INTEGER) AS hour, count(*) AS c
+           FROM ({_TYPED_OK_BOTH_SQL}) WHERE is_success GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY transaction_type ORDER BY c DESC, hour) AS rn,
+             sum(c) OVER (PARTITION BY transaction_type) AS type_total FROM h)
+SELECT transaction_type, hour AS peak_hour, c AS peak_count, CAST(type_total AS BIGINT) AS type_total FROM r WHERE rn = 1
+"""
+
+ROLLING_7DAY_VOLUME_SQL = f"""
+WITH d AS (SELECT CAST(transaction_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+                  count(*) FILTER (WHERE is_success) AS successes_day,
+                  sum(charged_amount) FILTER (WHERE is_success) AS amount_day
+           FROM ({_FLAGGED_BOTH_SQL}) GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM d),
+j AS (SELECT cal.event_date, coalesce(d.successes_day, 0) AS successes_day, d.amount_day FROM cal LEFT JOIN d USING (event_date))
+SELECT event_date, CAST(successes_day AS BIGINT) AS successes_day,
+       CAST(sum(successes_day) OVER w AS BIGINT) AS successes_7d, CAST(sum(amount_day) OVER w AS BIGINT) AS amount_7d
+FROM j WINDOW w AS (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
