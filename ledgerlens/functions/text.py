@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import trunc_div
 
 
 def normalized(col: Column | str) -> Column:
@@ -24,17 +23,17 @@ def percent_label(num: Column | str, den: Column | str) -> Column:
 
     The value is computed in integer basis points, so no binary rounding error
     can turn 14.375 into 14.37.  NULL when ``den`` is 0 or either side is NULL.
+    Both sides are counts (never negative).
     """
-    n = F.col(num) if isinstance(num, str) else num
-    d = F.col(den) if isinstance(den, str) else den
-    n = n.cast("decimal(38,0)")
-    d = d.cast("decimal(38,0)")
-    # basis points rounded half up: floor((20000 n + d) / (2 d)), for n, d >= 0
-    bp = F.when(d != 0, trunc_div(n * 20000 + d, d * 2)).cast("long")
-    return F.when(
-        bp.isNotNull(),
-        F.format_string("%d.%02d%%", trunc_div(bp, F.lit(100)).cast("long"), F.pmod(bp, F.lit(100))),
-    )
+    n = (F.col(num) if isinstance(num, str) else num).cast("long")
+    d = (F.col(den) if isinstance(den, str) else den).cast("long")
+    # basis points rounded half up: floor((20000 n + d) / (2 d)); the division
+    # is exact because the dividend is first reduced to a multiple of 2 d
+    a = n * 20000 + d
+    b = F.when(d != 0, d * 2)
+    bp = ((a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
+    digits = F.format_string("%03d", bp)
+    return F.when(d != 0, F.concat(F.regexp_replace(digits, r"(\d\d)$", ".$1"), F.lit("%")))
 
 
 def _band_labels(width: int, bands: int) -> list[str]:

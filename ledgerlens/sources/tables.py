@@ -28,12 +28,35 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+# Checks already passed in this process, keyed by path and the stored files'
+# signature (total length, file count, modification time): a file that changes
+# is checked again, an unchanged one is not re-read for every job.
+_SCHEMA_OK: dict[tuple, bool] = {}
+_ROW_BOUND: dict[tuple, bool] = {}
+
+
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` under ``schema``, rejecting drifted files.
 
     Missing columns and columns of another type raise :class:`SchemaMismatch`
     instead of being filled with NULLs or cast.  Extra columns are ignored.
     """
+    key = (file_signature(spark, path), schema.json())
+    if key not in _SCHEMA_OK:
+        _check_schema(spark, path, schema)
+        _SCHEMA_OK[key] = True
+    return spark.read.schema(schema).parquet(path)
+
+
+def _check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in schema.fields:
@@ -46,7 +69,6 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
             )
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return spark.read.schema(schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
@@ -92,8 +114,12 @@ class Tables:
     def lookup(self, name: str) -> DataFrame:
         """A lookup as stored, marked for broadcast when its size is proven small."""
         if name not in self._cache:
-            raw = read_declared(self.spark, self.path(name), LOOKUP_SCHEMAS[name])
-            self._cache[name] = bounded_broadcast(raw)
+            path = self.path(name)
+            raw = read_declared(self.spark, path, LOOKUP_SCHEMAS[name])
+            key = (file_signature(self.spark, path), LOOKUP_BROADCAST_MAX_ROWS)
+            if key not in _ROW_BOUND:
+                _ROW_BOUND[key] = raw.limit(LOOKUP_BROADCAST_MAX_ROWS + 1).count() <= LOOKUP_BROADCAST_MAX_ROWS
+            self._cache[name] = F.broadcast(raw) if _ROW_BOUND[key] else raw
         return self._cache[name]
 
     @property
