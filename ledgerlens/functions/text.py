@@ -33,7 +33,7 @@ def percent_label(num: Column | str, den: Column | str) -> Column:
     b = F.when(d != 0, d * 2)
     bp = ((a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long")
     digits = F.format_string("%03d", bp)
-    return F.when(d != 0, F.concat(F.regexp_replace(digits, r"(\d\d)$", ".$1"), F.lit("%")))
+    return F.when(bp.isNotNull(), F.concat(F.regexp_replace(digits, r"(\d\d)$", ".$1"), F.lit("%")))
 
 
 def _band_labels(width: int, bands: int) -> list[str]:
