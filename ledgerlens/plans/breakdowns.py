@@ -331,3 +331,47 @@ WITH c AS (SELECT customer_id, count(*) AS estimated_count FROM ({_OK_BOTH_SQL})
 SELECT customer_id, estimated_count FROM c
 WHERE customer_id IS NOT NULL AND estimated_count >= 0.01 * (SELECT sum(estimated_count) FROM c)
 """
+
+_TYPED_FLAGGED_BOTH_SQL = """
+  SELECT f.*, coalesce(v.ok, false) AS is_success, s.transaction_type, s.category FROM (
+    SELECT *, 2019 AS source_year FROM fact_transaction_2019
+    UNION ALL SELECT *, 2020 AS source_year FROM fact_transaction_2020) f
+  LEFT JOIN (SELECT status_id, bool_or(lower(rtrim(status_description)) = 'success') AS ok FROM dim_status GROUP BY 1) v
+    ON f.status_id = v.status_id
+  LEFT JOIN (SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type, sub_category,
+                    lower(rtrim(category)) AS category FROM dim_scenario) s ON f.scenario_id = s.scenario_id
+"""
+
+FAILURE_REASON_BREAKDOWN_SQL = f"""
+WITH g AS (SELECT f.status_id, st.status_description, f.transaction_type, count(*) AS failures
+           FROM ({_TYPED_FLAGGED_BOTH_SQL}) f LEFT JOIN dim_status st ON f.status_id = st.status_id
+           WHERE NOT f.is_success GROUP BY 1, 2, 3)
+SELECT status_id, status_description, transaction_type, failures, failures / sum(failures) OVER () AS share FROM g
+"""
+
+PROMOTION_USAGE_BY_CATEGORY_SQL = f"""
+SELECT CAST(source_year AS INTEGER) AS year, category, count(*) AS payments,
+       count(*) FILTER (WHERE promotion_id IS NOT NULL AND trim(promotion_id) <> '') AS promoted,
+       count(*) FILTER (WHERE promotion_id IS NOT NULL AND trim(promotion_id) <> '') / count(*) AS promoted_share,
+       CAST(coalesce(sum(discount_value) FILTER (WHERE promotion_id IS NOT NULL AND trim(promotion_id) <> ''), 0) AS BIGINT) AS discount
+FROM ({_TYPED_FLAGGED_BOTH_SQL}) WHERE is_success AND transaction_type = 'payment' GROUP BY 1, 2
+"""
+
+TYPE_CATEGORY_ROLLUP_SQL = f"""
+SELECT CAST(2 - grouping(transaction_type) - grouping(category) AS INTEGER) AS level, transaction_type, category,
+       count(transaction_id) AS num_trans, CAST(sum(charged_amount) AS BIGINT) AS amount
+FROM ({_TYPED_FLAGGED_BOTH_SQL}) WHERE is_success AND source_year = 2019
+GROUP BY ROLLUP (transaction_type, category)
+"""
+
+TYPE_SHARE_YEAR_OVER_YEAR_SQL = f"""
+WITH g AS (SELECT transaction_type,
+             count(transaction_id) FILTER (WHERE source_year = 2019) AS num_2019,
+             count(transaction_id) FILTER (WHERE source_year = 2020) AS num_2020
+           FROM ({_TYPED_FLAGGED_BOTH_SQL}) WHERE is_success GROUP BY 1),
+t AS (SELECT sum(num_2019) AS t19, sum(num_2020) AS t20 FROM g)
+SELECT transaction_type, num_2019, coalesce(CASE WHEN t19 <> 0 THEN num_2019 / t19 END, 0.0) AS share_2019,
+       num_2020, coalesce(CASE WHEN t20 <> 0 THEN num_2020 / t20 END, 0.0) AS share_2020,
+       CASE WHEN num_2019 <> 0 THEN (num_2020 - num_2019) / num_2019 END AS growth
+FROM g, t
+"""

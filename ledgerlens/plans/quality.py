@@ -371,3 +371,48 @@ SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type,
        lower(rtrim(category)) AS category
 FROM dim_scenario
 """
+
+DATA_QUALITY_SUMMARY_SQL = f"""
+WITH f AS ({_BOTH_YEARS_SQL}),
+s AS (
+  SELECT source_year, count(*) AS rows,
+    count(*) FILTER (WHERE transaction_id IS NULL) AS null_transaction_id,
+    count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_id,
+    count(*) FILTER (WHERE scenario_id IS NULL) AS null_scenario_id,
+    count(*) FILTER (WHERE charged_amount IS NULL) AS null_charged_amount,
+    count(*) FILTER (WHERE scenario_id IS NOT NULL AND scenario_id NOT IN (SELECT scenario_id FROM dim_scenario)) AS unknown_scenario,
+    count(*) FILTER (WHERE status_id IS NOT NULL AND status_id NOT IN (SELECT status_id FROM dim_status)) AS unknown_status,
+    count(*) FILTER (WHERE payment_channel_id IS NOT NULL AND payment_channel_id NOT IN (SELECT payment_channel_id FROM dim_payment_channel)) AS unknown_channel,
+    count(*) FILTER (WHERE platform_id IS NOT NULL AND platform_id NOT IN (SELECT platform_id FROM dim_platform)) AS unknown_platform,
+    count(*) FILTER (WHERE charged_amount < 0) AS negative_amount,
+    count(*) FILTER (WHERE year(transaction_time AT TIME ZONE 'UTC') <> source_year) AS off_year_rows
+  FROM f GROUP BY 1),
+d AS (SELECT source_year, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM f) GROUP BY 1),
+i AS (SELECT source_year, count(*) AS repeated_ids FROM (
+        SELECT source_year, transaction_id FROM f WHERE transaction_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1) GROUP BY 1)
+SELECT CAST(s.source_year AS INTEGER) AS source_year, s.rows, null_transaction_id, null_customer_id, null_scenario_id,
+       null_charged_amount, unknown_scenario, unknown_status, unknown_channel, unknown_platform, negative_amount,
+       s.rows - d.distinct_rows AS repeated_rows, coalesce(i.repeated_ids, 0) AS repeated_ids, off_year_rows
+FROM s JOIN d USING (source_year) LEFT JOIN i USING (source_year)
+"""
+
+DUPLICATE_TRANSACTION_REPORT_SQL = f"""
+WITH f AS ({_BOTH_YEARS_SQL})
+SELECT transaction_id, count(*) AS copies,
+       count(DISTINCT (transaction_id, customer_id, scenario_id, payment_channel_id, promotion_id, platform_id, status_id,
+                       original_price, discount_value, charged_amount, transaction_time)) AS distinct_rows,
+       list_sort(list(DISTINCT status_id)) AS statuses, list_sort(list(DISTINCT CAST(source_year AS INTEGER))) AS years,
+       min(transaction_time) AS first_time, max(transaction_time) AS last_time
+FROM f WHERE transaction_id IS NOT NULL GROUP BY transaction_id HAVING count(*) > 1
+"""
+
+LOOKUP_SPELLING_VARIANTS_SQL = """
+WITH v AS (
+  SELECT 'dim_scenario.transaction_type' AS column_name, transaction_type AS raw FROM dim_scenario
+  UNION ALL SELECT 'dim_scenario.category', category FROM dim_scenario
+  UNION ALL SELECT 'dim_status.status_description', status_description FROM dim_status
+  UNION ALL SELECT 'dim_payment_channel.payment_method', payment_method FROM dim_payment_channel
+  UNION ALL SELECT 'dim_platform.payment_platform', payment_platform FROM dim_platform)
+SELECT column_name, lower(rtrim(raw)) AS normalized_value, list_sort(list(DISTINCT raw)) AS spellings, count(*) AS lookup_rows
+FROM v WHERE raw IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT raw) >= 2
+"""

@@ -236,3 +236,31 @@ SELECT event_date, CAST(successes_day AS BIGINT) AS successes_day,
        CAST(sum(successes_day) OVER w AS BIGINT) AS successes_7d, CAST(sum(amount_day) OVER w AS BIGINT) AS amount_7d
 FROM j WINDOW w AS (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+MONTHLY_CATEGORY_SHARE_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', transaction_time AT TIME ZONE 'UTC') AS DATE) AS month, transaction_type, category,
+                  count(transaction_id) AS number_trans_category
+           FROM ({_TYPED_OK_BOTH_SQL}) WHERE is_success AND transaction_type IS NOT NULL GROUP BY 1, 2, 3)
+SELECT month, transaction_type, category, number_trans_category,
+       CAST(sum(number_trans_category) OVER (PARTITION BY month, transaction_type) AS BIGINT) AS number_trans_type,
+       CASE WHEN sum(number_trans_category) OVER (PARTITION BY month, transaction_type) <> 0
+            THEN number_trans_category / sum(number_trans_category) OVER (PARTITION BY month, transaction_type) END AS share
+FROM m
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH ok AS (SELECT customer_id, CAST(date_trunc('month', transaction_time AT TIME ZONE 'UTC') AS DATE) AS month
+            FROM ({_FLAGGED_BOTH_SQL}) WHERE is_success AND customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM ok GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+last AS (SELECT max(month) AS last_month FROM ok),
+grid AS (SELECT cohort_month, cohort_size,
+                CAST(unnest(range(0, CAST(date_diff('month', cohort_month, last_month) AS BIGINT) + 1)) AS INTEGER) AS month_offset
+         FROM sizes, last),
+act AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, ok.month) AS INTEGER) AS month_offset,
+               count(DISTINCT ok.customer_id) AS active_customers
+        FROM ok JOIN c USING (customer_id) GROUP BY 1, 2)
+SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(a.active_customers, 0) AS active_customers,
+       coalesce(a.active_customers, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act a USING (cohort_month, month_offset)
+"""
