@@ -470,3 +470,31 @@ SELECT customer_id, transaction_id, transaction_time, charged_amount,
             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_amount
 FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL
 """
+
+CUSTOMER_SESSIONS_SQL = """
+WITH f AS (
+  SELECT f.customer_id, f.transaction_time, coalesce(v.ok, false) AS is_success FROM (
+    SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020) f
+  LEFT JOIN (SELECT status_id, bool_or(lower(rtrim(status_description)) = 'success') AS ok FROM dim_status GROUP BY 1) v
+    ON f.status_id = v.status_id
+  WHERE f.customer_id IS NOT NULL),
+r AS (SELECT *, lag(transaction_time) OVER (PARTITION BY customer_id ORDER BY transaction_time) AS prev FROM f),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR transaction_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY customer_id ORDER BY transaction_time) AS session_no FROM r)
+SELECT customer_id, min(transaction_time) AS session_start, max(transaction_time) AS session_end,
+       count(*) AS transactions, count(*) FILTER (WHERE is_success) AS successes
+FROM s GROUP BY customer_id, session_no
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH p AS (SELECT customer_id,
+             CAST(date_diff('day', CAST(max(transaction_time AT TIME ZONE 'UTC') AS DATE), DATE '2020-12-31') AS INTEGER) AS recency_days,
+             count(*) AS frequency, CAST(sum(coalesce(charged_amount, 0)) AS BIGINT) AS monetary
+           FROM ({_PAYMENTS_BOTH_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1),
+n AS (SELECT count(*) AS n FROM p)
+SELECT customer_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / n) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
+FROM p, n
+"""
