@@ -165,13 +165,23 @@ def favourite_scenario_per_customer(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def _score(df: DataFrame, measure: str, worse_is_larger: bool, n, name: str) -> DataFrame:
-    """Add ``name`` = 1 + floor(5 * b / n), b = customers strictly worse on ``measure``."""
-    key = f"_{name}_key"
-    keyed = df.withColumn(key, -F.col(measure) if worse_is_larger else F.col(measure))
-    weights = ordered_weights(keyed, key).select(F.col(key), F.col("before").alias(f"_{name}_b"))
-    scored = keyed.join(weights, key, "left")
-    return scored.withColumn(name, (F.floor(F.col(f"_{name}_b") * 5 / n) + 1).cast("int")).drop(key, f"_{name}_b")
+def _scores(per: DataFrame, n, measures: list[tuple[str, bool, str]]) -> DataFrame:
+    """Add one score per measure: 1 + floor(5 * b / n), b = customers strictly worse.
+
+    Each measure's distinct values are ranked once from the per-customer table
+    and joined back on the value, so the scores do not depend on each other.
+    """
+    out = per
+    for measure, worse_is_larger, name in measures:
+        key = F.col(measure) * -1 if worse_is_larger else F.col(measure)
+        weights = ordered_weights(per.select(key.alias("_key")), "_key").select(
+            F.col("_key").alias(f"_{name}_key"), F.col("before").alias(f"_{name}_b")
+        )
+        out = out.join(weights, key == F.col(f"_{name}_key"), "left")
+        out = out.withColumn(name, (F.floor(F.col(f"_{name}_b") * 5 / n) + 1).cast("int")).drop(
+            f"_{name}_key", f"_{name}_b"
+        )
+    return out
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of: str = "2020-12-31") -> DataFrame:
@@ -193,9 +203,11 @@ def rfm_segments(spark: SparkSession, root: str, as_of: str = "2020-12-31") -> D
         F.col("monetary").cast("long"),
     )
     n = per.select(F.count(F.lit(1))).scalar()
-    scored = _score(per, "recency_days", True, n, "r_score")
-    scored = _score(scored, "frequency", False, n, "f_score")
-    scored = _score(scored, "monetary", False, n, "m_score")
+    scored = _scores(
+        per,
+        n,
+        [("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score")],
+    )
     return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
