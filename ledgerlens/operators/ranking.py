@@ -36,6 +36,10 @@ def ordered_weights(
     ranged = keys.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group], F.col(value)).withColumn(
         "_slice", F.spark_partition_id()
     )
+    # The slice ids come from sampled range bounds; materialising them once (a
+    # reliable checkpoint in the shared checkpoint folder) guarantees both
+    # branches below see the same assignment and cuts the lineage.
+    ranged = ranged.checkpoint(eager=True)
     inside = ranged.withColumn(
         "_before_in",
         F.coalesce(

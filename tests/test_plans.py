@@ -39,6 +39,8 @@ def test_running_spend_partitions_by_customer_and_hour(spark, sf001):
     assert "Window" in text
 
 
-def test_percentile_rank_range_partitions_values(spark, sf001):
+def test_percentile_rank_ranks_inside_range_slices(spark, sf001):
     text = plan(customers.customer_spend_percentile_rank(spark, sf001))
-    assert "rangepartitioning" in text.lower() or "RangePartitioning" in text
+    # the range-partitioned slices are materialised once and ranked per slice
+    assert "ExistingRDD" in text
+    assert "_slice" in text
