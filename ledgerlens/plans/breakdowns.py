@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import safe_ratio
-from ledgerlens.functions.text import normalized
 from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.enrich import (
     successful,

@@ -21,7 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import safe_ratio, six_place_mean, truncated_mean
 from ledgerlens.functions.text import percent_label, spend_band, spend_band_order
-from ledgerlens.operators.enrich import successful, successful_payments, successful_typed, with_scenario
+from ledgerlens.operators.enrich import (
+    status_verdicts,
+    successful_payments,
+    successful_typed,
+    with_scenario,
+)
 from ledgerlens.operators.profile import customer_profile, frequency
 from ledgerlens.operators.shares import with_grand_total, with_parent_total
 from ledgerlens.sources.tables import Tables
@@ -266,8 +271,6 @@ def customers_by_type_and_category_variety(spark: SparkSession, root: str, year:
 def status_definition_mismatch(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Status codes whose rows are successful by code 1 but not by text, or the reverse."""
     t = Tables(spark, root)
-    from ledgerlens.operators.enrich import status_verdicts
-
     per_code = t.fact(year).groupBy("status_id").agg(F.count(F.lit(1)).alias("rows"))
     verdict = status_verdicts(t.status)
     text = t.status.groupBy("status_id").agg(F.min("status_description").alias("status_description"))
