@@ -57,14 +57,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of ``column``, or one longer text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21, rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Cut batches to at most ``rows`` rows and about ``limit`` bytes of ``column``, or one longer text."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             done = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, done + limit, "right")))
+            end = min(start + rows, max(start + 1, int(np.searchsorted(size, done + limit, "right"))))
             yield batch.slice(start, end - start)
             start = end
 
