@@ -12,8 +12,7 @@ tasks, which read the documents where they lie, so no document is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import NOT_ALPHANUMERIC, ngram_hashes, pieces, word_hashes
+from ledgerlens.llm.words import NOT_ALPHANUMERIC, ngram_hashes, text_column, word_hashes
 
 SEED_WORDS = 5
 COVERAGE = 0.75
 #: Bytes of benchmark text in one block; a longer item makes a block of its own.
 BLOCK_BYTES = 8 << 20
 
+_TILE = pa.struct([("start", pa.int32()), ("item_start", pa.int32()), ("length", pa.int32())])
+_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.list_(_TILE))]))
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -88,8 +89,8 @@ def _item_words(texts: list[str]) -> list[np.ndarray]:
     return [words[a:b] for a, b in zip(at[:-1], at[1:])]
 
 
-def _search(block: list[tuple[int, str]]):
-    """A function that tiles documents with the items of one block."""
+def _search(block: list[tuple[int, str]]) -> Callable:
+    """A column function that tiles texts with the items of one block."""
     ids, items = [i for i, _ in block], _item_words([t for _, t in block])
     seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for n in {min(SEED_WORDS, len(words)) for words in items} - {0}:
@@ -108,27 +109,19 @@ def _search(block: list[tuple[int, str]]):
                     found.update(of[first[k] : last[k]].tolist())
         return found
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.struct([("start", pa.int32()), ("item_start", pa.int32()), ("length", pa.int32())])
-        for batch in pieces(batches, "text"):
-            words, at = word_hashes(pc.utf8_lower(batch.column("text")), NOT_ALPHANUMERIC)
-            row, item, coverage, found = [], [], [], []
-            for k in range(batch.num_rows):
-                own = words[at[k] : at[k + 1]]
-                for i in sorted(shared(own)):
-                    placed = tiles(own, items[i], min(SEED_WORDS, len(items[i])))
-                    share = sum(length for _, _, length in placed) / len(items[i])
-                    if share >= COVERAGE:
-                        row.append(k)
-                        item.append(ids[i])
-                        coverage.append(share)
-                        found.append([{"start": a, "item_start": b, "length": n} for a, b, n in placed])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(coverage, pa.float64()), pa.array(found, pa.list_(tile))],
-                ["id", "item_id", "coverage", "tiles"],
-            )
-
-    return run
+    def found(texts: pa.Array) -> list[list[dict]]:
+        words, at = word_hashes(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+        out = []
+        for a, b in zip(at[:-1], at[1:]):
+            out.append([])
+            for i in sorted(shared(words[a:b])):
+                placed = tiles(words[a:b], items[i], min(SEED_WORDS, len(items[i])))
+                share = sum(length for _, _, length in placed) / len(items[i])
+                if share >= COVERAGE:
+                    out[-1].append({"item_id": ids[i], "coverage": share, "tiles": [{"start": x, "item_start": y, "length": n} for x, y, n in placed]})
+        return out
+
+    return text_column("array<struct<item_id:long,coverage:double,tiles:array<struct<start:int,item_start:int,length:int>>>>", found, _LEAKS)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -142,20 +135,18 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, item_id, coverage, tiles)`` for every row of ``docs`` that holds an item of ``benchmark(item_id, text)``.
+def leaks_in(benchmark: DataFrame) -> list[Callable]:
+    """Column functions, one per block of ``benchmark(item_id, text)``, that list the items a text holds.
 
     An item counts as held if tiles of at least five words cover 75 percent of its
     words; an item of fewer words must occur whole.  Letter case and punctuation
-    don't matter.  Null and empty texts, on either side, match nothing.  Repeated
-    rows and null ids are searched like all others; other columns are ignored.
+    don't matter.  Null and empty texts, on either side, match nothing.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, item_id long, coverage double, tiles array<struct<start:int,item_start:int,length:int>>"
-    return reduce(DataFrame.union, (rows.mapInArrow(_search(block), schema) for block in _blocks(benchmark)))
+    return [_search(block) for block in _blocks(benchmark)]
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item and how much of it was found."""
-    found = leaked_items(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return found.select(F.col("id").alias("doc_id"), "item_id", "coverage", F.size("tiles").alias("n_tiles"))
+    leaks = [block("text") for block in leaks_in(spark.read.parquet(f"{root}/benchmark.parquet"))]
+    found = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.explode(F.concat(*leaks)).alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.coverage", F.size("leak.tiles").alias("n_tiles"))

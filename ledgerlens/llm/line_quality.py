@@ -9,14 +9,14 @@ score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import pieces, utf8, word_hashes
+from ledgerlens.llm.words import pieces, text_column, utf8, word_hashes
 
 #: About so many labelled documents are learnt from, and of each at most so many lines in a row.
 TRAINING_DOCUMENTS, TRAINING_LINES = 4000, 128
@@ -163,26 +163,22 @@ def fit_quality(labelled: DataFrame) -> dict:
     return _train([(label, np.frombuffer(lines, np.float32).reshape(-1, FEATURES)) for label, lines in documents])
 
 
-def score_quality(docs: DataFrame, model: dict, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, score)`` for every row: the chance, from 0 to 1, that its whole text is good.
+def quality_score(model: dict) -> Callable:
+    """A column function: the chance, from 0 to 1, that a whole text is good.
 
     Texts that are null or have no word get the share of good documents among
-    those learnt from.  Repeated rows and null ids are scored like all others;
-    other columns are ignored.
+    those learnt from.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            x, size, first = line_features(batch.column("text"))
-            good = good_marginals(x, first, model["weight"], model["link"])[0][:, 1] if len(x) else np.zeros(0)
-            total = np.concatenate(([0], np.cumsum(size)))
-            weighed = np.concatenate(([0], np.cumsum(good * size)))
-            length = (total[first[1:]] - total[first[:-1]]).astype(float)
-            score = np.where(length > 0, (weighed[first[1:]] - weighed[first[:-1]]) / np.maximum(length, 1), model["prior"])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.clip(score, 0, 1))], ["id", "score"])
+    def scores(texts: pa.Array) -> np.ndarray:
+        x, size, first = line_features(texts)
+        good = good_marginals(x, first, model["weight"], model["link"])[0][:, 1] if len(x) else np.zeros(0)
+        total = np.concatenate(([0], np.cumsum(size)))
+        weighed = np.concatenate(([0], np.cumsum(good * size)))
+        length = (total[first[1:]] - total[first[:-1]]).astype(float)
+        return np.clip(np.where(length > 0, (weighed[first[1:]] - weighed[first[:-1]]) / np.maximum(length, 1), model["prior"]), 0, 1)
 
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double")
+    return text_column("double", scores, pa.float64())
 
 
 def learnt_quality(spark: SparkSession, root: str, learnt_from=None) -> dict:
@@ -198,5 +194,6 @@ def learnt_quality(spark: SparkSession, root: str, learnt_from=None) -> dict:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document after learning from two thirds of the labelled ones."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    scores = score_quality(spark.read.parquet(f"{root}/documents.parquet"), learnt_quality(spark, root, ~held_out))
-    return scores.withColumnRenamed("id", "doc_id").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    score = quality_score(learnt_quality(spark, root, ~held_out))
+    scored = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -14,13 +14,12 @@ import binascii
 import hashlib
 import json
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import pieces
+from ledgerlens.llm.words import text_column
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "token", "key")
@@ -122,30 +121,26 @@ def mask_secrets(text: str) -> str:
     return "".join(out) + text[done:]
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces(batches, "text"):
-        found = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t or "")] for t in batch.column("text").to_pylist()]
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, kind)], ["id", "secrets"])
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+def secrets_in(text: str) -> Column:
+    """The secrets of a whole text column as (kind, start, end); none for null."""
+    found = lambda texts: [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t or "")] for t in texts.to_pylist()]
+    return text_column("array<struct<kind:string,start:long,end:long>>", found, _SPANS)(text)
 
-def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, secrets)`` for every row: the list of ``(kind, start, end)`` found in its whole text.
 
-    A null text counts as empty and has none.  Repeated rows and null ids are
-    scanned like all others; other columns are ignored.
-    """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(_scan, f"id {rows.schema['id'].dataType.simpleString()}, secrets array<struct<kind:string,start:long,end:long>>")
+def without_secrets(text: str) -> Column:
+    """A text column with its secrets masked; null stays null."""
+    return text_column("string", lambda texts: [None if t is None else mask_secrets(t) for t in texts.to_pylist()], pa.string())(text)
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document the number of secrets in each notation and the spans of all secrets."""
-    found = scan_secrets(spark.read.parquet(f"{root}/documents.parquet"))
+    found = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", secrets_in("text").alias("secrets"))
     of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
-        F.col("id").alias("doc_id"),
+        "doc_id",
         *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]),
         F.sha2(joined(of(*KINDS[:3])), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),

@@ -7,11 +7,12 @@ bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 _RANDOM = np.random.default_rng(20240611)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -57,7 +58,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21, rows: int = 1024) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 21, rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """Cut batches to at most ``rows`` rows and about ``limit`` bytes of ``column``, or one longer text."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
@@ -69,6 +70,17 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 21,
             start = end
 
 
+def text_column(returns: str, of: Callable[[pa.Array], list | np.ndarray], kind: pa.DataType) -> Callable:
+    """A column function that computes ``of`` over string columns, a bounded piece at a time."""
+
+    @F.arrow_udf(returns)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(of(part.column("text")), kind) for part in pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text")]
+        return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    return run
+
+
 def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z folded, and the index of each text's first word.
 
