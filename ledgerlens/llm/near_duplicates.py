@@ -5,8 +5,9 @@ value are kept, so a signature of 2k values needs k hash evaluations.  Six
 signature values make a band, and documents that agree in a band are compared.
 
 Groups of copies never meet in one task.  Equal word sequences first collapse to
-one representative.  In each bucket the members are then compared with the
-bucket's least member only; whoever that leaves unconnected is compared with the
+one representative.  The least member heads its bucket.  A document is first
+compared with one head, then with one head of each component that it is still
+apart from.  Whoever that leaves apart from a bucket's head is compared with the
 bucket's members of other components, so that no link is lost.
 """
 
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 #: Bands and values in each: a pair at the limit of 0.75 shares a band with probability 0.9997.
 BANDS, BAND_VALUES = 42, 6
+#: A task keeps the sets it compares up to so many shingles.
+KEPT_SHINGLES = 1 << 22
 
 _RANDOM = np.random.default_rng(7)
 _FACTOR = _RANDOM.integers(1, 2**32, BANDS * BAND_VALUES // 2, dtype=np.uint32) | np.uint32(1)
@@ -78,20 +81,23 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     expand = zstandard.ZstdDecompressor()
-    last, last_set = None, None
-
-    def shingles(packed: bytes) -> np.ndarray:
-        words, _ = word_hashes(pa.array([expand.decompress(packed)], pa.binary()).cast(pa.string()))
-        return np.unique(ngram_hashes(words, SHINGLE_WORDS))
+    sets: dict[int, np.ndarray] = {}
+    kept = 0
 
     for batch in batches:
         linked = []
-        for u, one, other in zip(*(batch.column(c).to_pylist() for c in ("u", "packed_u", "packed_v"))):
-            if u != last:
-                last, last_set = u, shingles(one)
-            second = shingles(other)
-            shared = len(np.intersect1d(last_set, second, assume_unique=True))
-            linked.append(100 * shared >= SIMILARITY_PERCENT * (len(last_set) + len(second) - shared))
+        for pair in zip(*(batch.column(c).to_pylist() for c in ("u", "v", "packed_u", "packed_v"))):
+            if kept > KEPT_SHINGLES:
+                sets.clear()
+                kept = 0
+            for i, packed in zip(pair[:2], pair[2:]):
+                if i not in sets:
+                    words, _ = word_hashes(pa.array([expand.decompress(packed)], pa.binary()).cast(pa.string()))
+                    sets[i] = np.unique(ngram_hashes(words, SHINGLE_WORDS))
+                    kept += len(sets[i])
+            both = np.sort(np.concatenate([sets[i] for i in pair[:2]]))
+            shared = int((both[1:] == both[:-1]).sum())
+            linked.append(100 * shared >= SIMILARITY_PERCENT * (len(both) - shared))
         yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v")], ["u", "v"]).filter(pa.array(linked, pa.bool_()))
 
 
@@ -131,19 +137,27 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
         buckets.join(pivots, "bucket").select("bucket", "id", "n_shingles", F.col("pivot.id").alias("pivot"), F.col("pivot.n_shingles").alias("pivot_size")),
         "buckets",
     )
-    star = shared.where("id <> pivot").where(_comparable("n_shingles", "pivot_size")).select(F.col("pivot").alias("u"), F.col("id").alias("v")).distinct()
+    star = shared.where("id <> pivot").where(_comparable("n_shingles", "pivot_size")).select("id", "pivot")
 
     wanted = shared.select("id").distinct()
     texts = materialise(rows.join(wanted, "id", "left_semi").mapInArrow(_pack, "id long, packed binary").dropDuplicates(["id"]), "texts")
-    links = materialise(_links(star, texts), "confirmed")
+
+    def placed(frame: DataFrame, column: str, name: str) -> DataFrame:
+        """``frame`` with the component, as far as it is known, of the id in ``column``."""
+        return frame.join(found.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left").withColumn(name, F.coalesce(name, column))
+
+    # First one comparison for each document, then one for each other component whose heads it met.
+    links = materialise(_links(star.groupBy("id").agg(F.min("pivot").alias("u")).select("u", F.col("id").alias("v")), texts), "confirmed")
+    found = components(links)
+    apart = placed(placed(star.distinct(), "id", "component"), "pivot", "head").where("component <> head")
+    apart = apart.groupBy("id", "head").agg(F.min("pivot").alias("u")).select("u", F.col("id").alias("v"))
+    links = links.union(materialise(_links(apart, texts), "confirmed"))
     found = components(links)
 
-    # Members that their bucket's least member did not reach, against the other components there.
-    placed = shared.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    heads = placed.where("id = pivot").select("bucket", F.col("component").alias("head"))
-    placed = materialise(placed.join(heads, "bucket").select("bucket", "id", "n_shingles", "component", "head", "pivot"), "placed")
-    strangers = placed.where("component <> head")
-    others = placed.select("bucket", F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("component").alias("other_component"), F.col("head").alias("other_head"))
+    # Then the members that their bucket's head did not reach, against the other components there.
+    members = materialise(placed(placed(shared.select("bucket", "id", "n_shingles", "pivot"), "id", "component"), "pivot", "head"), "placed")
+    strangers = members.where("component <> head")
+    others = members.select("bucket", F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("component").alias("other_component"), F.col("head").alias("other_head"))
     rest = (
         strangers.join(others, "bucket")
         .where("component <> other_component and other <> pivot")
