@@ -30,7 +30,9 @@ from ledgerlens.llm.words import pieces
 
 VOCABULARY = "word_bpe_49k.json"
 #: So many of the most frequent words are sent to every task; all others are joined.
-FREQUENT_WORDS = 150_000
+FREQUENT_WORDS = 400_000
+#: A task remembers at most so many runs of characters between blanks.
+REMEMBERED = 300_000
 
 # The vocabulary's word pattern, and before it the special tokens, which are cut out first.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -55,18 +57,29 @@ def _special(path: str) -> tuple[dict[str, int], regex.Pattern]:
     return added, regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
 
 
-def split_words(text: str, path: str) -> list[str]:
-    """The normalised words of ``text`` in order; special tokens stay whole."""
+def solid_runs(text: str, path: str) -> list[str]:
+    """The normalised runs of characters between white space, in order; special tokens stay whole."""
     added, pattern = _special(path)
-    parts = pattern.split(text) if "<|" in text else [text]
-    words: list[str] = []
-    for part in parts:
+    runs: list[str] = []
+    for part in pattern.split(text) if "<|" in text else [text]:
         if part in added:
-            words.append(part)
-        else:
-            # Capital sigma has one lower-case form here, wherever it stands.
-            words += _WORD.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
-    return words
+            runs.append(part)
+            continue
+        # Capital sigma has one lower-case form here, wherever it stands.
+        part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+        # These four are white space to str.split, but not to the vocabulary.
+        runs += regex.split(r"\s+", part) if any(c in part for c in "\x1c\x1d\x1e\x1f") else part.split()
+    return runs
+
+
+def words_in(run: str, path: str) -> list[str]:
+    """The words of one run of characters; white space never stands inside a word."""
+    return [run] if run in _special(path)[0] else _WORD.findall(run)
+
+
+def split_words(text: str, path: str) -> list[str]:
+    """The normalised words of ``text`` in order."""
+    return [word for run in solid_runs(text, path) for word in words_in(run, path)]
 
 
 def _encode(words: list[str], path: str) -> list[np.ndarray]:
@@ -74,20 +87,24 @@ def _encode(words: list[str], path: str) -> list[np.ndarray]:
 
 
 def _count_words(path: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-
+    def table(runs: Counter[str]) -> pa.RecordBatch:
         counts: Counter[str] = Counter()
+        for run, n in runs.items():
+            for word in words_in(run, path):
+                counts[word] += n
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs: Counter[str] = Counter()
         for batch in pieces(batches, "text"):
             for text in batch.column("text").to_pylist():
-                counts.update(split_words(text or "", path))
-            if len(counts) > 500_000:
-                yield table()
-                counts.clear()
-        yield table()
+                runs.update(solid_runs(text or "", path))
+            if len(runs) > 2 * REMEMBERED:
+                yield table(runs)
+                runs.clear()
+        yield table(runs)
 
-    return run
+    return count
 
 
 def distinct_word_table(texts: DataFrame, path: str | None = None) -> DataFrame:
@@ -103,6 +120,11 @@ def distinct_word_table(texts: DataFrame, path: str | None = None) -> DataFrame:
     return counts.mapInArrow(encode, "word string, n long, ids binary")
 
 
+def _key(raw: bytes) -> int:
+    """Names a text. Texts that share a key only share their tables of rare words."""
+    return int.from_bytes(hashlib.md5(raw).digest()[:8], "little", signed=True)
+
+
 def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None, keep: bool = True) -> DataFrame:
     """Token ids and decoded text of every row: ``(id, n_tokens, ids, decoded, ids_sha256, decoded_sha256)``.
 
@@ -120,24 +142,29 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
     known = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in frequent.select("word", "ids").toLocalIterator()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text compressed, keyed by its digest, with the rare words it waits for."""
-        squeeze = zstandard.ZstdCompressor(level=6)
+        """Each text compressed, under the key by which its rare words are gathered."""
+        squeeze = zstandard.ZstdCompressor(level=9)
         for batch in pieces(batches, "text"):
-            out = []
-            for text in batch.column("text").to_pylist():
-                raw = (text or "").encode()
-                out.append((hashlib.md5(raw).digest(), squeeze.compress(raw), len(raw)))
-            key, packed, size = zip(*out)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(key, pa.binary()), pa.array(packed, pa.binary()), pa.array(size, pa.int64())], ["id", "key", "packed", "size"])
+            raw = [(text or "").encode() for text in batch.column("text").to_pylist()]
+            packed = pa.array([squeeze.compress(x) for x in raw], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([_key(x) for x in raw], pa.int64()), packed], ["id", "key", "packed"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common: set[str] = set()
         for batch in pieces(batches, "text"):
             keys, words = [], []
             for text in batch.column("text").to_pylist():
-                missing = set(split_words(text or "", path)).difference(known.value)
-                keys += [hashlib.md5((text or "").encode()).digest()] * len(missing)
+                missing: set[str] = set()
+                for run in set(solid_runs(text or "", path)) - common:
+                    own = [word for word in words_in(run, path) if word not in known.value]
+                    missing.update(own)
+                    if not own:
+                        common.add(run)
+                keys += [_key((text or "").encode())] * len(missing)
                 words += missing
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(words, pa.string())], ["key", "word"])
+            if len(common) > REMEMBERED:
+                common.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string())], ["key", "word"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
@@ -146,11 +173,22 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
         piece = np.empty(max(vocabulary.values()) + 1, object)
         for content, i in vocabulary.items():
             piece[i] = content
+        frequent: dict[str, bytes] = {}  # by run
         for batch in batches:
+            if len(frequent) > REMEMBERED:
+                frequent.clear()
             ids, counts, decoded, id_digests, text_digests = [], [], [], [], []
             for packed, answers in zip(batch.column("packed").to_pylist(), batch.column("answers").to_pylist()):
                 own = {a["word"]: a["ids"] for a in answers or ()}
-                joined = b"".join([known.value.get(w) or own[w] for w in split_words(expand.decompress(packed).decode(), path)])
+                runs = solid_runs(expand.decompress(packed).decode(), path)
+                parts = [frequent.get(run) for run in runs]
+                for k, part in enumerate(parts):
+                    if part is None:
+                        words = words_in(runs[k], path)
+                        parts[k] = b"".join([known.value.get(w) or own[w] for w in words])
+                        if not own.keys() & words:
+                            frequent[runs[k]] = parts[k]
+                joined = b"".join(parts)
                 numbers = np.frombuffer(joined, "<u4")
                 text = " ".join(piece[numbers])
                 counts.append(len(numbers))
@@ -165,11 +203,11 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     id_type = rows.schema["id"].dataType.simpleString()
     answers = (
-        rows.select("text").mapInArrow(rare, "key binary, word string").distinct()
+        rows.select("text").mapInArrow(rare, "key long, word string").distinct()
         .join(table.select("word", "ids"), "word")
         .groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
     )
-    packed = rows.mapInArrow(pack, f"id {id_type}, key binary, packed binary, size long")
+    packed = rows.mapInArrow(pack, f"id {id_type}, key long, packed binary")
     return packed.join(answers, "key", "left").select("id", "packed", "answers").mapInArrow(
         assemble, f"id {id_type}, n_tokens long, ids array<int>, decoded string, ids_sha256 string, decoded_sha256 string"
     )
