@@ -106,14 +106,14 @@ def _match(weight: np.ndarray):
             words, at = _hashes(lines)
             place, here = _places(words)
             line_of = np.repeat(np.arange(len(lines)), np.diff(at))
-            known = np.bincount(line_of[here] * len(_WORDS) + place[here], minlength=len(lines) * len(_WORDS)).reshape(len(lines), -1)
+            known = np.bincount(line_of[here] * len(_WORDS) + place[here], minlength=len(lines) * len(_WORDS)).reshape(len(lines), len(_WORDS))
             others = np.bincount(line_of[~here], minlength=len(lines))
             whole, rest = np.zeros((batch.num_rows, len(_WORDS))), np.bincount(text_of, others, batch.num_rows)
             np.add.at(whole, text_of, known)
             best = cosines(whole, rest)
             by_line = cosines(known, others)
             # Of each line only the most similar template counts: notices share many words.
-            kept = by_line.argmax(axis=1) if len(lines) else np.zeros(0, int)
+            kept = by_line.argmax(axis=1)
             np.maximum.at(best, (text_of, kept), by_line[np.arange(len(lines)), kept])
             found = [sorted(set(names[np.flatnonzero(row >= LEAST_COSINE)])) if row.max() >= LEAST_COSINE else [] for row in _only_best(best, text_of, kept)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("path"), pa.array(found, pa.list_(pa.string())), pa.array(best.max(axis=1))], ["id", "path", "own", "cosine"])
