@@ -36,7 +36,7 @@ def six_place_mean(col: Column | str) -> Column:
     before the single final conversion.
     """
     c = _c(col)
-    scaled = F.sum(c).cast("decimal(38,0)") * F.lit(1_000_000)
+    scaled = F.sum(c.cast("decimal(28,0)")) * F.lit(1_000_000)
     micros = trunc_div(scaled, F.count(c))
     return (micros / F.lit(1_000_000)).cast("double")
 

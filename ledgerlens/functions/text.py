@@ -36,38 +36,28 @@ def percent_label(num: Column | str, den: Column | str) -> Column:
     return F.when(bp.isNotNull(), F.concat(F.regexp_replace(digits, r"(\d\d)$", ".$1"), F.lit("%")))
 
 
-def _band_labels(width: int, bands: int) -> list[str]:
-    step = width // 1_000_000
-    labels = ["0-01M"]
-    for k in range(1, bands):
-        labels.append(f"{k * step:02d}M-{(k + 1) * step:02d}M")
-    labels.append(f"more > {bands * step}M")
-    return labels
+# Bands of one million, lowest first: '0-01M', '01M-02M', ..., '09M-10M', 'more > 10M'.
+BAND_WIDTH = 1_000_000
+SPEND_BAND_LABELS = ["0-01M", *(f"{k:02d}M-{k + 1:02d}M" for k in range(1, 10)), "more > 10M"]
 
 
-# Labels of the default one-million bands, lowest first:
-# '0-01M', '01M-02M', ..., '09M-10M', 'more > 10M'.
-SPEND_BAND_LABELS = _band_labels(1_000_000, 10)
+def _labels() -> Column:
+    return F.array(*[F.lit(x) for x in SPEND_BAND_LABELS])
 
 
-def spend_band(total: Column | str, width: int = 1_000_000, bands: int = 10) -> Column:
-    """Label of the half-open band ``[k*width, (k+1)*width)`` holding ``total``.
+def spend_band(total: Column | str) -> Column:
+    """Label of the half-open band of one million that holds ``total``.
 
-    Totals below ``width`` (zero and negatives included) take the first label,
-    totals of ``bands*width`` or more the open top label, and NULL stays NULL.
-    Band edges belong to the higher band.
+    Totals below one million (zero and negatives included) take the first label,
+    totals of ten million or more the open top label, and NULL stays NULL.  Band
+    edges belong to the higher band.
     """
     t = F.col(total) if isinstance(total, str) else total
-    labels = _band_labels(width, bands)
-    expr = F.when(t.isNull(), F.lit(None).cast("string"))
-    expr = expr.when(t < width, labels[0])
-    expr = expr.when(t >= width * bands, labels[-1])
-    index = F.floor(t / width).cast("int")
-    return expr.otherwise(F.element_at(F.array(*[F.lit(x) for x in labels]), index + 1))
+    top = len(SPEND_BAND_LABELS) - 1
+    index = F.greatest(F.lit(0), F.least(F.lit(top), F.floor(t / BAND_WIDTH))).cast("int")
+    return F.when(t.isNotNull(), F.element_at(_labels(), index + 1))
 
 
-def spend_band_order(band: Column | str, width: int = 1_000_000, bands: int = 10) -> Column:
+def spend_band_order(band: Column | str) -> Column:
     """Sort position of a band label: 0 for the first band, upward; NULL for NULL."""
-    b = F.col(band) if isinstance(band, str) else band
-    labels = _band_labels(width, bands)
-    return F.array_position(F.array(*[F.lit(x) for x in labels]), b) - 1
+    return F.array_position(_labels(), F.col(band) if isinstance(band, str) else band) - 1

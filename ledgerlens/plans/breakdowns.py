@@ -90,37 +90,49 @@ def type_category_rollup(spark: SparkSession, root: str, year: int = 2019) -> Da
     """Successful counts and amounts by type and category with per-type subtotals and a grand total."""
     t = Tables(spark, root)
     typed = successful_typed(t.fact(year), t.scenario, t.status, distinct_lookup_rows=True)
-    rolled = typed.rollup("transaction_type", "category").agg(
-        F.count("transaction_id").alias("num_trans"),
-        F.sum("charged_amount").alias("amount"),
-        F.grouping_id().alias("_gid"),
+    by_category = typed.groupBy("transaction_type", "category").agg(
+        F.count("transaction_id").alias("num_trans"), F.sum("charged_amount").alias("amount")
     )
-    level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0)
-    return rolled.select(level.cast("int").alias("level"), "transaction_type", "category", "num_trans", "amount")
+    added = (F.coalesce(F.sum("num_trans"), F.lit(0)).alias("num_trans"), F.sum("amount").alias("amount"))
+    no_category = F.lit(None).cast("string").alias("category")
+    by_type = by_category.groupBy("transaction_type").agg(*added).select(
+        F.lit(1).alias("level"), "transaction_type", no_category, "num_trans", "amount"
+    )
+    # A grouping without keys has a row even if nothing succeeded.
+    total = by_category.agg(*added).select(
+        F.lit(0).alias("level"), F.lit(None).cast("string").alias("transaction_type"), no_category, "num_trans", "amount"
+    )
+    return by_category.select(F.lit(2).alias("level"), *by_category.columns).union(by_type).union(total)
 
 
 def status_channel_platform_cube(spark: SparkSession, root: str) -> DataFrame:
     """Row counts for every combination of status, channel and platform, with all subtotals."""
     t = Tables(spark, root)
-    cubed = t.facts().cube("status_id", "payment_channel_id", "platform_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Facts are counted once; only the counts are repeated for the subtotals.
+    keys = ["status_id", "payment_channel_id", "platform_id"]
+    counted = t.facts().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    cubed = counted.cube(*keys).agg(
+        F.sum("n").alias("rows"),
         F.grouping("status_id").alias("_gs"),
         F.grouping("payment_channel_id").alias("_gc"),
         F.grouping("platform_id").alias("_gp"),
     )
-    return cubed.select(
-        "status_id",
-        "payment_channel_id",
-        "platform_id",
-        (F.col("_gs") == 1).alias("status_all"),
-        (F.col("_gc") == 1).alias("channel_all"),
-        (F.col("_gp") == 1).alias("platform_all"),
-        "rows",
+    flags = ("status_all", "channel_all", "platform_all")
+    subtotals = cubed.select(*keys, *((F.col(g) == 1).alias(flag) for g, flag in zip(("_gs", "_gc", "_gp"), flags)), "rows")
+    # The grand total stands even if there are no facts, for which a cube has no row.
+    total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).select(
+        *(F.lit(None).cast(subtotals.schema[k].dataType).alias(k) for k in keys), *(F.lit(True).alias(flag) for flag in flags), "rows"
     )
+    return subtotals.where("not (status_all and channel_all and platform_all)").union(total)
+
+
+def _promotion_code():
+    """The promotion code in upper case without surrounding white space of any kind; NULL if nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace("promotion_id", r"^\s+|\s+$", "")), F.lit(""))
 
 
 def _promoted():
-    return F.col("promotion_id").isNotNull() & (F.trim(F.col("promotion_id")) != "")
+    return _promotion_code().isNotNull()
 
 
 def promotion_usage_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -142,10 +154,7 @@ def promotion_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per promotion code: successful uses, customers reached, discount and amount charged."""
     t = Tables(spark, root)
     ok = successful(t.facts(), t.status)
-    code = F.upper(F.trim(F.col("promotion_id")))
-    coded = ok.withColumn("promotion_code", code).where(
-        F.col("promotion_code").isNotNull() & (F.col("promotion_code") != "")
-    )
+    coded = ok.withColumn("promotion_code", _promotion_code()).where("promotion_code is not null")
     return coded.groupBy("promotion_code").agg(
         F.count(F.lit(1)).alias("uses"),
         F.countDistinct("customer_id").alias("customers"),
@@ -167,9 +176,9 @@ def type_share_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     return per.select(
         "transaction_type",
         "num_2019",
-        F.coalesce(safe_ratio("num_2019", totals[2019]), F.lit(0.0)).alias("share_2019"),
+        safe_ratio("num_2019", totals[2019]).alias("share_2019"),
         "num_2020",
-        F.coalesce(safe_ratio("num_2020", totals[2020]), F.lit(0.0)).alias("share_2020"),
+        safe_ratio("num_2020", totals[2020]).alias("share_2020"),
         safe_ratio(F.col("num_2020") - F.col("num_2019"), "num_2019").alias("growth"),
     )
 

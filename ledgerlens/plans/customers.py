@@ -268,11 +268,8 @@ def approx_customer_spend_quantiles(spark: SparkSession, root: str, year: int =
     sketch = totals.agg(
         F.percentile_approx("total_amount", F.array(*[F.lit(q) for q in QUANTILES]), 10_000).alias("v")
     )
-    return sketch.select(
-        F.explode(
-            F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("quantile"), F.col("v").alias("value"))
-        ).alias("z")
-    ).select(F.col("z.quantile").alias("quantile"), F.col("z.value").cast("long").alias("value"))
+    wanted = sketch.select("v", F.posexplode(F.array(*[F.lit(q) for q in QUANTILES])).alias("place", "quantile"))
+    return wanted.select("quantile", F.get("v", F.col("place")).cast("long").alias("value"))
 
 
 def spend_band_transition(spark: SparkSession, root: str) -> DataFrame:

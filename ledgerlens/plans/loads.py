@@ -15,7 +15,7 @@ from ledgerlens.functions.time import utc_date
 from ledgerlens.plans import reports
 from ledgerlens.plans.quality import latest_state
 from ledgerlens.sources import outputs
-from ledgerlens.sources.schemas import FACT_COLUMNS
+from ledgerlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 from ledgerlens.sources.tables import YEARS, Tables
 
 
@@ -65,36 +65,51 @@ def merge_delivery(state: DataFrame | None, delivery: DataFrame) -> DataFrame:
     ).select("transaction_id", "row.*", "attempts")
 
 
+def _files(spark: SparkSession, t: Tables) -> DataFrame:
+    """The stored files of all deliveries: ``(year, path, length, modified)``; their content is not read."""
+    found = [
+        spark.read.format("binaryFile").load(t.path(f"fact_transaction_{y}")).select(
+            F.lit(y).alias("year"), "path", "length", F.col("modificationTime").alias("modified")
+        )
+        for y in YEARS
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 def incremental_transaction_merge(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Merge the 2019 delivery and then the 2020 delivery into a persistent current-state table.
+    """Merge newly delivered files, the 2019 table's before the 2020 table's, into a persistent current-state table.
 
-    Every committed state version records the deliveries it contains, so merging
-    a delivery again is a no-op.  Rows with a NULL id are set aside in their own
-    output.  The final table equals :func:`~ledgerlens.plans.quality.latest_state`
-    of all deliveries.
+    Every committed state version lists the files it contains, so a file is merged
+    once and files that arrive later are merged by the next run.  If a merged file
+    was replaced or removed since, the state is built anew from all files.  Rows
+    with a NULL id are set aside in their own output.  The final table equals
+    :func:`~ledgerlens.plans.quality.latest_state` of all deliveries.
     """
     t = Tables(spark, root)
     out = outputs.job_root(spark, "incremental_transaction_merge", root, base)
+    stored = _files(spark, t)
+    current = outputs.latest_version(spark, out, "state", marker="files/_SUCCESS")
+    if current and not spark.read.parquet(f"{current}/files").exceptAll(stored).isEmpty():
+        current = None
     for year in YEARS:
-        delivery_name = f"fact_transaction_{year}"
-        current = outputs.latest_version(spark, out, "state", marker="log/_SUCCESS")
-        applied = set()
-        if current:
-            applied = {r[0] for r in spark.read.parquet(f"{current}/log").collect()}
-        if delivery_name in applied:
+        t.fact(year)  # checks the schema of every file
+        delivered = stored.where(F.col("year") == year)
+        new = delivered.exceptAll(spark.read.parquet(f"{current}/files").where(F.col("year") == year)) if current else delivered
+        paths = [r.path for r in new.select("path").collect()]
+        if not paths:
             continue
-        delivery = t.fact(year)
+        delivery = spark.read.schema(FACT_SCHEMA).parquet(*paths)
         nulls = delivery.where(F.col("transaction_id").isNull())
-        outputs.write_version(nulls.withColumn("delivery", F.lit(delivery_name)), out, "null_ids")
+        outputs.write_version(nulls.withColumn("delivery", F.lit(f"fact_transaction_{year}")), out, "null_ids")
         state = spark.read.parquet(f"{current}/rows") if current else None
         merged = merge_delivery(state, delivery.where(F.col("transaction_id").isNotNull()))
         path = outputs.new_version(out, "state")
         merged.write.mode("errorifexists").parquet(f"{path}/rows")
-        # The log is written last; its marker commits the version.
-        log = spark.createDataFrame([(d,) for d in sorted(applied | {delivery_name})], "delivery string")
-        log.coalesce(1).write.mode("errorifexists").parquet(f"{path}/log")
-    final = outputs.latest_version(spark, out, "state", marker="log/_SUCCESS")
-    return spark.read.parquet(f"{final}/rows").select(*FACT_COLUMNS, "attempts")
+        # The list of files is written last; its marker commits the version.
+        held = new.union(spark.read.parquet(f"{current}/files")) if current else new
+        held.coalesce(1).write.mode("errorifexists").parquet(f"{path}/files")
+        current = path
+    return spark.read.parquet(f"{current}/rows").select(*FACT_COLUMNS, "attempts")
 
 
 # Quarantine rules, in the order they are checked; the first failing rule is the reason.
@@ -123,23 +138,17 @@ def quarantine_reason(facts: DataFrame, t: Tables) -> DataFrame:
 
 
 def quarantine_invalid_transactions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Split both years' rows into clean and quarantined rows in one pass; return the quarantined.
+    """Split both years' rows into a clean and a quarantined output; return the quarantined.
 
-    The split is written once, partitioned by ``outcome``: ``outcome=clean``
-    holds the clean rows unchanged with ``source_year``, ``outcome=quarantined``
-    the others with their reason.
+    The clean output holds its rows unchanged with ``source_year``, the quarantined
+    one adds the reason.  Either may be empty.
     """
     t = Tables(spark, root)
-    judged = quarantine_reason(t.facts(), t).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined")
-    )
+    judged = quarantine_reason(t.facts(), t).select(*FACT_COLUMNS, "source_year", "reason")
     out = outputs.job_root(spark, "quarantine_invalid_transactions", root, base)
-    path = outputs.write_version(
-        judged.select(*FACT_COLUMNS, "source_year", "reason", "outcome"), out, "split", partition_by=["outcome"]
-    )
-    return spark.read.parquet(f"{path}/outcome=quarantined").select(
-        *FACT_COLUMNS, F.col("source_year").cast("int"), "reason"
-    )
+    outputs.write_version(judged.where("reason is null").drop("reason"), out, "clean")
+    rejected = judged.where("reason is not null")
+    return spark.read.schema(rejected.schema).parquet(outputs.write_version(rejected, out, "quarantined"))
 
 
 REPORTS = [

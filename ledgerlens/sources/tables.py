@@ -8,6 +8,7 @@ declared schema, so Catalyst still prunes columns and pushes filters down.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,18 +58,29 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def _check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Check every file of a dataset; files that already passed are not opened again.
+
+    Spark reads the footers in tasks, for several files at a time.
+    """
+    declared = schema.json()
+    new = [f for f in spark.read.parquet(path).inputFiles() if (file_signature(spark, f), declared) not in _SCHEMA_OK]
+    with ThreadPoolExecutor(8) as pool:
+        stored = list(pool.map(lambda f: spark.read.parquet(f).schema, new))
     problems = []
-    for field in schema.fields:
-        if field.name not in stored:
-            problems.append(f"missing column {field.name}")
-        elif stored[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
+    for file, found in zip(new, stored):
+        types = {f.name: f.dataType for f in found.fields}
+        own = []
+        for field in schema.fields:
+            if field.name not in types:
+                own.append(f"missing column {field.name}")
+            elif types[field.name] != field.dataType:
+                own.append(f"column {field.name} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}")
+        if own:
+            problems.append(f"{file}: " + "; ".join(own))
+        else:
+            _SCHEMA_OK[(file_signature(spark, file), declared)] = True
     if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        raise SchemaMismatch("\n".join(problems))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:

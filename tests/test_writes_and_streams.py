@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import loads, quality, reports
+from ledgerlens.plans import breakdowns, customers, loads, quality, reports
 from ledgerlens.sources.schemas import FACT_COLUMNS
 from ledgerlens.sources.tables import SchemaMismatch, Tables
 from ledgerlens.streaming import jobs
@@ -28,20 +29,63 @@ def test_incremental_merge_equals_latest_state_and_is_idempotent(spark, sf001, s
     assert multiset(again, key) == multiset(merged, key)
 
 
-def test_quarantine_splits_every_row_once(spark, sf001, scratch):
+def copy_tables(source: str, target: str, as_folder: str) -> None:
+    """Copy the star schema; the table ``as_folder`` becomes a folder to which files can be added."""
+    for name in ["fact_transaction_2019", "fact_transaction_2020", "dim_scenario", "dim_status", "dim_payment_channel", "dim_platform"]:
+        path = os.path.join(target, f"{name}.parquet")
+        if name == as_folder:
+            os.mkdir(path)
+            path = os.path.join(path, "part-0.parquet")
+        shutil.copy(os.path.join(source, f"{name}.parquet"), path)
+
+
+def test_merge_takes_up_later_and_replaced_files(spark, sf001, scratch, tmp_path):
+    copy_tables(sf001, str(tmp_path), "fact_transaction_2020")
+    check = lambda: multiset(loads.incremental_transaction_merge(spark, str(tmp_path), base=scratch)) == multiset(
+        quality.latest_transaction_state(spark, str(tmp_path))
+    )
+    assert check()
+    later = os.path.join(tmp_path, "fact_transaction_2020.parquet", "part-1.parquet")
+    shutil.copy(os.path.join(sf001, "fact_transaction_2019.parquet"), later)
+    assert check() and check()
+    shutil.copy(os.path.join(sf001, "fact_transaction_2020.parquet"), later)
+    assert check()
+
+
+@pytest.mark.parametrize("change", ["missing", "type"])
+def test_one_bad_file_among_several_is_rejected(spark, sf001, tmp_path, change):
+    copy_tables(sf001, str(tmp_path), "fact_transaction_2020")
+    rows = spark.read.parquet(os.path.join(sf001, "fact_transaction_2020.parquet"))
+    bad = rows.drop("charged_amount") if change == "missing" else rows.withColumn("charged_amount", F.col("charged_amount").cast("string"))
+    bad.coalesce(1).write.mode("append").parquet(os.path.join(tmp_path, "fact_transaction_2020.parquet"))
+    with pytest.raises(SchemaMismatch, match="charged_amount"):
+        Tables(spark, str(tmp_path)).fact(2020)
+
+
+def test_quarantine_gives_every_bad_row_its_first_reason(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    statuses = {r.status_id for r in t.status.collect()}
+    scenarios = {r.scenario_id for r in t.scenario.collect()}
+
+    def reason(r):
+        failed = [r.transaction_id is None, r.customer_id is None, r.status_id not in statuses, r.scenario_id not in scenarios, r.charged_amount is None]
+        return next((name for name, bad in zip(loads.QUARANTINE_RULES, failed) if bad), None)
+
+    rows = t.facts().select(*FACT_COLUMNS, "source_year").collect()
     bad = loads.quarantine_invalid_transactions(spark, sf001, base=scratch)
-    total = Tables(spark, sf001).facts().count()
-    reasons = {r[0] for r in bad.select("reason").distinct().collect()}
-    assert reasons <= set(loads.QUARANTINE_RULES)
-    clean_dirs = [d for d in os.listdir(scratch)]
-    assert clean_dirs
-    split_root = os.path.join(scratch, os.listdir(scratch)[0])
-    versions = []
-    for dirpath, dirnames, _ in os.walk(split_root):
-        versions += [os.path.join(dirpath, d) for d in dirnames if d.startswith("v=")]
-    clean = spark.read.parquet(os.path.join(sorted(versions)[-1], "outcome=clean"))
-    assert clean.count() + bad.count() == total
-    assert bad.where(F.col("reason") == "null_transaction_id").where(F.col("transaction_id").isNotNull()).count() == 0
+    assert multiset(bad) == sorted(((*r, reason(r)) for r in rows if reason(r)), key=repr)
+    again = loads.quarantine_invalid_transactions(spark, sf001, base=scratch)
+    assert again.count() == bad.count()
+
+
+def test_reports_of_a_year_without_success(spark, sf001, tmp_path):
+    copy_tables(sf001, str(tmp_path), "fact_transaction_2019")
+    part = os.path.join(tmp_path, "fact_transaction_2019.parquet", "part-0.parquet")
+    pq.write_table(pq.read_table(os.path.join(sf001, "fact_transaction_2019.parquet")).slice(0, 0), part)
+    root = str(tmp_path)
+    assert [tuple(r) for r in breakdowns.type_category_rollup(spark, root).collect()] == [(0, None, None, 0, None)]
+    assert [r.value for r in customers.approx_customer_spend_quantiles(spark, root).collect()] == [None] * 3
+    assert {r.share_2019 for r in breakdowns.type_share_year_over_year(spark, root).collect()} == {None}
 
 
 def test_ingest_keeps_every_row_and_rerun_replaces(spark, sf001, scratch):
