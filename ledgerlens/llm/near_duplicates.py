@@ -7,8 +7,9 @@ signature values make a band, and documents that agree in a band are compared.
 Groups of copies never meet in one task.  Equal word sequences first collapse to
 one representative.  The least member heads its bucket.  A document is first
 compared with one head, then with one head of each component that it is still
-apart from.  Whoever that leaves apart from a bucket's head is compared with the
-bucket's members of other components, so that no link is lost.
+apart from.  For buckets with a member that this leaves apart from the head, the
+pairs that could still be linked are found through their rarest shingles, so that
+no link is lost and no group is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graph import components
@@ -31,6 +32,8 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_VALUES = 42, 6
 #: A task keeps the sets it compares up to so many shingles.
 KEPT_SHINGLES = 1 << 22
+#: A shingle with more holders counts as common.
+RARE_HOLDERS = 16
 
 _RANDOM = np.random.default_rng(7)
 _FACTOR = _RANDOM.integers(1, 2**32, BANDS * BAND_VALUES // 2, dtype=np.uint32) | np.uint32(1)
@@ -113,6 +116,52 @@ def _comparable(one: str, other: str):
     return 100 * F.least(one, other) >= SIMILARITY_PERCENT * F.greatest(one, other)
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    expand = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for i, packed in zip(batch.column("id").to_pylist(), batch.column("packed").to_pylist()):
+            words, _ = word_hashes(pa.array([expand.decompress(packed)], pa.binary()).cast(pa.string()))
+            own = np.unique(ngram_hashes(words, SHINGLE_WORDS)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), i)), pa.array(own)], ["id", "shingle"])
+
+
+def _open_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(u, v)`` of unlike components that may still be linked, for buckets whose head did not reach all members.
+
+    Take the shingles of each document from the rarest on.  The first one that two
+    documents share tells how many they can share at most.  If it is rare, the pair
+    is found through it.  If not, all that they share is common, so both must hold
+    enough common shingles; copies edited in different places don't.
+    """
+    unsettled = members.join(members.where("component <> head").select("bucket").distinct(), "bucket", "left_semi")
+    docs = unsettled.select("id", "n_shingles", "component").distinct()
+    shingles = materialise(texts.join(docs, "id", "left_semi").mapInArrow(_shingles, "id long, shingle long"), "shingles")
+    held = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    own = Window.partitionBy("id")
+    placed = held.select(
+        "id", "shingle", "holders",
+        F.row_number().over(own.orderBy("holders", "shingle")).alias("place"),
+        F.count_if(F.col("holders") > RARE_HOLDERS).over(own).alias("common"),
+    ).join(docs, "id")
+    # Two linked documents share a shingle among the first quarter of each.
+    placed = materialise(placed.where(f"100 * (n_shingles - place + 1) >= {SIMILARITY_PERCENT} * n_shingles"), "rarest")
+
+    def enough(most: str) -> Column:
+        """Whether sharing at most so many shingles can make the pair similar."""
+        return (100 + SIMILARITY_PERCENT) * F.expr(most) >= SIMILARITY_PERCENT * F.expr("a.n_shingles + b.n_shingles")
+
+    rare = placed.where(f"holders between 2 and {RARE_HOLDERS}")
+    by_rare = rare.alias("a").join(rare.alias("b"), "shingle").where("a.id < b.id and a.component <> b.component").where(
+        enough("a.n_shingles - a.place + 1") & enough("b.n_shingles - b.place + 1")
+    )
+    full = unsettled.join(placed.where("place = 1").select("id", "common"), "id").where(f"100 * common >= {SIMILARITY_PERCENT} * n_shingles")
+    by_common = full.where("component <> head").alias("a").join(full.alias("b"), "bucket").where("a.component <> b.component").where(
+        enough("a.common") & enough("b.common")
+    )
+    pair = F.least("a.id", "b.id").alias("u"), F.greatest("a.id", "b.id").alias("v")
+    return by_rare.select(*pair).union(by_common.select(*pair)).distinct()
+
+
 def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)`` for each row of ``docs``.
 
@@ -154,19 +203,9 @@ def near_duplicate_components(docs: DataFrame, id_column: str = "doc_id", text_c
     links = links.union(materialise(_links(apart, texts), "confirmed"))
     found = components(links)
 
-    # Then the members that their bucket's head did not reach, against the other components there.
+    # Then the members that their bucket's head did not reach.
     members = materialise(placed(placed(shared.select("bucket", "id", "n_shingles", "pivot"), "id", "component"), "pivot", "head"), "placed")
-    strangers = members.where("component <> head")
-    others = members.select("bucket", F.col("id").alias("other"), F.col("n_shingles").alias("other_size"), F.col("component").alias("other_component"), F.col("head").alias("other_head"))
-    rest = (
-        strangers.join(others, "bucket")
-        .where("component <> other_component and other <> pivot")
-        .where("other_component = other_head or id < other")
-        .where(_comparable("n_shingles", "other_size"))
-        .select(F.least("id", "other").alias("u"), F.greatest("id", "other").alias("v"))
-        .distinct()
-    )
-    found = components(links.union(_links(rest, texts)))
+    found = components(links.union(_links(_open_pairs(members, texts), texts)))
 
     member = full.select("id", "k1", "k2").distinct().join(classes, ["k1", "k2"]).join(found.withColumnRenamed("node", "rep"), "rep", "left")
     member = member.groupBy("id").agg(F.min(F.coalesce("component", "rep")).alias("component"))
