@@ -7,6 +7,8 @@ approximate jobs that trade exactness for mergeable sketches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from ledgerlens.operators.enrich import (
     with_success_flag,
 )
 from ledgerlens.operators.ranking import group_sizes, ordered_weights
-from ledgerlens.sources.tables import YEARS, Tables
+from ledgerlens.sources.tables import YEARS, Tables, bounded_broadcast
 
 
 def failure_reason_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -189,18 +191,21 @@ def _scenario_amounts(t: Tables) -> DataFrame:
     )
 
 
-def lower_medians(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
-    """Per group, the value at 1-based position ceil(n / 2) of the sorted values."""
-    weights = ordered_weights(df, value, group)
-    sizes = group_sizes(weights, group)
+def _at_middle(weights: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Per group of an ``ordered_weights`` result, the value at 1-based position ceil(n / 2)."""
     k = F.ceil(F.col("n") / 2)
     return (
-        weights.join(sizes, group)
+        weights.join(group_sizes(weights, group), group)
         .where((F.col("before") < k) & (k <= F.col("before") + F.col("w")))
         .select(*group, F.col(value).alias(out), "n")
     )
 
 
+def lower_medians(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Per group, the value at 1-based position ceil(n / 2) of the sorted values."""
+    return _at_middle(ordered_weights(df, value, group), group, value, out)
+
+
 def median_amount_by_scenario(spark: SparkSession, root: str) -> DataFrame:
     """Per scenario: count, lower median, minimum and maximum successful charged amount."""
     t = Tables(spark, root)
@@ -216,11 +221,14 @@ def amount_outliers_by_scenario(spark: SparkSession, root: str, threshold: float
     """Successful transactions far from their scenario's median by median absolute deviation."""
     t = Tables(spark, root)
     rows = _scenario_amounts(t)
-    med = lower_medians(rows, ["scenario_id"], "charged_amount", "med").select("scenario_id", "med")
-    dev = rows.join(med, "scenario_id").withColumn("_dev", F.abs(F.col("charged_amount") - F.col("med")))
-    mad = lower_medians(dev, ["scenario_id"], "_dev", "mad").select("scenario_id", "mad")
-    scored = dev.join(mad, "scenario_id").where(F.col("mad") > 0).withColumn(
-        "score", F.col("_dev").cast("double") / F.col("mad").cast("double")
+    # Both medians come from the distinct amounts of each scenario; the facts themselves stay in place.
+    amounts = ordered_weights(rows, "charged_amount", ["scenario_id"])
+    med = _at_middle(amounts, ["scenario_id"], "charged_amount", "med").drop("n")
+    dev = amounts.join(med, "scenario_id").withColumn("_dev", F.abs(F.col("charged_amount") - F.col("med")))
+    mad = _at_middle(ordered_weights(dev, "_dev", ["scenario_id"], weight="w"), ["scenario_id"], "_dev", "mad").drop("n")
+    usual = med.join(mad, "scenario_id").where(F.col("mad") > 0).checkpoint()
+    scored = rows.join(bounded_broadcast(usual), "scenario_id").withColumn(
+        "score", F.abs(F.col("charged_amount") - F.col("med")).cast("double") / F.col("mad").cast("double")
     )
     return scored.where(F.col("score") > threshold).select(
         "transaction_id", "source_year", "scenario_id", "charged_amount",
@@ -256,11 +264,16 @@ def stratified_sample_by_type(spark: SparkSession, root: str, fraction: float =
 
     Each row is kept independently with probability ``fraction``, so every
     stratum (NULL type included) is sampled at that rate without listing the
-    strata first.  The same seed over the same input gives the same sample.
+    strata first.  A hash of the seed and the row's place in its file decides, so the
+    same seed over the same files gives the same sample, however Spark splits them.
     """
     t = Tables(spark, root)
-    typed = successful_typed(t.facts(), t.scenario, t.status, distinct_lookup_rows=True)
-    return typed.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    draw = F.xxhash64(F.lit(seed), "source_year", "_metadata.file_name", "_metadata.row_index")
+    drawn = [
+        t.fact(y).withColumn("source_year", F.lit(y)).where(F.pmod(draw, F.lit(1_000_000)) < round(fraction * 1_000_000))
+        for y in YEARS
+    ]
+    return successful_typed(reduce(DataFrame.unionByName, drawn), t.scenario, t.status, distinct_lookup_rows=True).select(
         "transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount", "transaction_time", "transaction_type"
     )
 

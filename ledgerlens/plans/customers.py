@@ -8,7 +8,7 @@ customer holding a large share of all rows is never processed by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import safe_ratio
@@ -165,23 +165,17 @@ def favourite_scenario_per_customer(spark: SparkSession, root: str) -> DataFrame
     )
 
 
-def _scores(per: DataFrame, n, measures: list[tuple[str, bool, str]]) -> DataFrame:
-    """Add one score per measure: 1 + floor(5 * b / n), b = customers strictly worse.
+def _score(per: DataFrame, measure: str, worse_is_larger: bool = False) -> Column:
+    """1 + floor(5 * b / n) for n customers, b of them strictly worse.
 
-    Each measure's distinct values are ranked once from the per-customer table
-    and joined back on the value, so the scores do not depend on each other.
+    Scores rise with the measure, so the least value that earns each score, at
+    most five in all, is enough to score every customer where it stands.
     """
-    out = per
-    for measure, worse_is_larger, name in measures:
-        key = F.col(measure) * -1 if worse_is_larger else F.col(measure)
-        weights = ordered_weights(per.select(key.alias("_key")), "_key").select(
-            F.col("_key").alias(f"_{name}_key"), F.col("before").alias(f"_{name}_b")
-        )
-        out = out.join(weights, key == F.col(f"_{name}_key"), "left")
-        out = out.withColumn(name, (F.floor(F.col(f"_{name}_b") * 5 / n) + 1).cast("int")).drop(
-            f"_{name}_key", f"_{name}_b"
-        )
-    return out
+    key = -F.col(measure) if worse_is_larger else F.col(measure)
+    n = per.select(F.count(F.lit(1))).scalar()
+    ranked = ordered_weights(per.select(key.alias("key")), "key").select("key", (F.floor(F.col("before") * 5 / n) + 1).cast("int").alias("score"))
+    least = ranked.groupBy("score").agg(F.min("key").alias("key")).select(F.map_from_entries(F.collect_list(F.struct("score", "key")))).scalar()
+    return F.greatest(F.lit(1), *[F.when(key >= F.try_element_at(least, F.lit(i)), i) for i in range(2, 6)])
 
 
 def rfm_segments(spark: SparkSession, root: str, as_of: str = "2020-12-31") -> DataFrame:
@@ -202,13 +196,13 @@ def rfm_segments(spark: SparkSession, root: str, as_of: str = "2020-12-31") -> D
         "frequency",
         F.col("monetary").cast("long"),
     )
-    n = per.select(F.count(F.lit(1))).scalar()
-    scored = _scores(
-        per,
-        n,
-        [("recency_days", True, "r_score"), ("frequency", False, "f_score"), ("monetary", False, "m_score")],
+    per = per.checkpoint()
+    return per.select(
+        "*",
+        _score(per, "recency_days", worse_is_larger=True).alias("r_score"),
+        _score(per, "frequency").alias("f_score"),
+        _score(per, "monetary").alias("m_score"),
     )
-    return scored.select("customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
 def _paying_totals_2019(t: Tables, year: int = 2019) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import month_start, utc_date
@@ -115,53 +115,46 @@ def churn_prediction(spark: SparkSession, root: str, base: str | None = None, se
 SEGMENT_FEATURES = ["f_trans", "f_amount", "f_categories"]
 
 
-def _assign(points: DataFrame, centers: list[list[float]], out: str) -> DataFrame:
-    """Nearest centre per point (lowest index on ties), computed in JVM expressions."""
-    dists = [
-        sum((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(SEGMENT_FEATURES)) for c in centers
-    ]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        better = dists[j] < best_d
-        best = F.when(better, F.lit(j)).otherwise(best)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    return points.withColumn(out, best.cast("int"))
+#: A customer changes segment only for a squared distance smaller by this much, so that the rounds end.
+LEAST_GAIN = 1e-7
 
 
-def _means(points: DataFrame, label: str) -> list[list[float]]:
-    """Centroids of the current assignment: k rows, one per used cluster."""
-    rows = points.groupBy(label).agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).orderBy(label).collect()
-    return [[r[f] for f in SEGMENT_FEATURES] for r in rows]
+def _nearest(centers: dict[int, list[float]]) -> Column:
+    """The cluster whose centre is nearest, or the present one if no other is clearly nearer."""
+    distances = F.array(
+        *[
+            F.struct(sum((F.col(f) - x) ** 2 for f, x in zip(SEGMENT_FEATURES, center)).alias("distance"), F.lit(c).alias("label"))
+            for c, center in centers.items()
+        ]
+    )
+    best = F.array_min(distances)
+    own = F.filter(distances, lambda d: d["label"] == F.col("cluster"))[0]
+    return F.when(own["distance"] - best["distance"] > LEAST_GAIN, best["label"]).otherwise(F.col("cluster"))
 
 
-def kmeans_segments(points: DataFrame, k: int = 5, seed: int = 3, max_rounds: int = 50) -> DataFrame:
+def kmeans_segments(points: DataFrame, k: int = 5, seed: int = 3) -> DataFrame:
     """Spark ML k-means, then Lloyd rounds until every point is nearest its own cluster mean.
 
     Spark's k-means stops on a tolerance, so its final centres are not exactly
     the means of their members.  Each extra round reassigns points to the
     current means (k centres travel to the tasks, never points to the driver)
-    and stops when no point moves.
+    and the rounds stop when no point moves.  Fewer than ``k`` distinct points make
+    fewer clusters.
     """
     points = points.checkpoint()
-    distinct_points = points.select(*SEGMENT_FEATURES).distinct().limit(k).count()
-    k_eff = max(1, min(k, distinct_points))
+    k = min(k, points.select(*SEGMENT_FEATURES).distinct().limit(k).count())
+    if k < 2:
+        return points.withColumn("cluster", F.lit(0))
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_v").transform(points)
-    model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(assembled)
     labelled = model.transform(assembled).select(*points.columns, F.col("prediction").cast("int").alias("cluster"))
-    for _ in range(max_rounds):
+    while True:
         labelled = labelled.checkpoint()
-        centers = _means(labelled, "cluster")
-        moved = _assign(labelled, centers, "_next")
-        # relabel to the centre index order of the used clusters
-        used = [r[0] for r in labelled.select("cluster").distinct().orderBy("cluster").collect()]
-        mapping = F.create_map(*[x for i, c in enumerate(used) for x in (F.lit(i), F.lit(c))])
-        moved = moved.withColumn("_next", mapping[F.col("_next")])
-        changes = moved.where(F.col("_next") != F.col("cluster")).limit(1).count()
-        if changes == 0:
-            break
+        means = labelled.groupBy("cluster").agg(*[F.avg(f) for f in SEGMENT_FEATURES]).collect()  # at most k rows
+        moved = labelled.withColumn("_next", _nearest({r[0]: list(r[1:]) for r in means}))
+        if moved.where("_next <> cluster").isEmpty():
+            return labelled
         labelled = moved.drop("cluster").withColumnRenamed("_next", "cluster")
-    return labelled
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

@@ -58,10 +58,11 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(utc_year("transaction_time") != F.col("source_year"), 1)).alias("off_year_rows"),
     )
     # One shuffle on (year, id): the full-row grouping and the per-id grouping
-    # both reuse that clustering.
-    clustered = facts.repartition("source_year", "transaction_id")
-    full_rows = clustered.groupBy("source_year", *FACT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
-    per_id = full_rows.groupBy("source_year", "transaction_id").agg(F.sum("c").alias("copies"), F.sum(F.col("c") - 1).alias("extra"))
+    # both reuse that clustering.  Rows without an id are spread by all their columns.
+    place = F.coalesce("transaction_id", F.xxhash64(*FACT_COLUMNS)).alias("_place")
+    clustered = facts.select("*", place).repartition("source_year", "_place")
+    full_rows = clustered.groupBy("source_year", "_place", *FACT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    per_id = full_rows.groupBy("source_year", "_place", "transaction_id").agg(F.sum("c").alias("copies"), F.sum(F.col("c") - 1).alias("extra"))
     repeats = per_id.groupBy("source_year").agg(
         F.sum("extra").cast("long").alias("repeated_rows"),
         F.count(F.when(F.col("transaction_id").isNotNull() & (F.col("copies") > 1), 1)).alias("repeated_ids"),
@@ -88,28 +89,22 @@ def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
     """Key values in the fact tables with no lookup row, with row counts per year.
 
     One scan aggregates rows per combination of the four keys and the year
-    (a few thousand combinations); the four reports are rolled up from that.
+    (a few thousand combinations), which are then regrouped by single key.
     """
     t = Tables(spark, root)
     combos = t.facts().groupBy("source_year", *[k for k, _ in FOREIGN_KEYS]).agg(
         F.count(F.lit(1)).alias("c")
     )
-    parts = []
-    for key, lookup in FOREIGN_KEYS:
-        per_value = combos.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.sum(F.when(F.col("source_year") == 2019, F.col("c")).otherwise(0)).alias("rows_2019"),
-            F.sum(F.when(F.col("source_year") == 2020, F.col("c")).otherwise(0)).alias("rows_2020"),
-        )
-        orphans = per_value.join(t.lookup(lookup).select(key), key, "left_anti")
-        parts.append(
-            orphans.select(
-                F.lit(key).alias("key_column"),
-                F.col(key).cast("long").alias("key_value"),
-                F.col("rows_2019").cast("long"),
-                F.col("rows_2020").cast("long"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+
+    def stacked(*keys: str):
+        return F.explode(F.array(*[F.struct(F.lit(k).alias("key_column"), F.col(k).cast("long").alias("key_value")) for k in keys]))
+
+    single = combos.select("source_year", "c", stacked(*[k for k, _ in FOREIGN_KEYS]).alias("k")).select("source_year", "c", "k.*")
+    per_value = single.where(F.col("key_value").isNotNull()).groupBy("key_column", "key_value").agg(
+        *[F.sum(F.when(F.col("source_year") == y, F.col("c")).otherwise(0)).cast("long").alias(f"rows_{y}") for y in YEARS]
+    )
+    known = reduce(DataFrame.unionByName, [t.lookup(name).select(stacked(k).alias("k")).select("k.*") for k, name in FOREIGN_KEYS])
+    return per_value.join(known, ["key_column", "key_value"], "left_anti")
 
 
 def duplicate_transaction_report(spark: SparkSession, root: str) -> DataFrame:

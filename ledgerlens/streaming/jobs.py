@@ -1,7 +1,7 @@
 """Streaming jobs: ingest, deduplication, running counts, upserts and alerts.
 
-Both fact tables are read as one file stream (one file per micro-batch) under
-the declared schema.  Progress lives in a checkpoint under the shared
+Both fact tables are read as one file stream (up to a number of bytes per
+micro-batch) under the declared schema.  Progress lives in a checkpoint under the shared
 checkpoint folder, so a stopped job restarts where it left off.  Each job runs
 until the available files are consumed (``availableNow``) and returns the
 sink's final content.
@@ -10,9 +10,10 @@ Sinks never delete:
 
 * append jobs use Spark's file sink, whose commit log makes each micro-batch
   land exactly once;
-* aggregate jobs write each micro-batch's result as a new version tagged with
-  the batch id; a re-executed batch writes the same content again, and readers
-  take the newest batch.
+* aggregate jobs write what each micro-batch changed as a new version tagged with
+  the batch id, and a re-executed batch writes the same content again.  At the end
+  of a run the newest row of each key goes to a new state table, which later runs
+  start from.
 """
 
 from __future__ import annotations
@@ -35,7 +36,10 @@ from ledgerlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
 from ledgerlens.sources.tables import YEARS, Tables
 
 # Bump when a job's state layout changes, so old checkpoints are not reused.
-STATE_VERSION = "s1"
+STATE_VERSION = "s2"
+
+#: A micro-batch takes up files of about so many bytes in all, and one file at least.
+BATCH_BYTES = 256 << 30
 
 
 def stream_facts(spark: SparkSession, root: str, years=YEARS) -> DataFrame:
@@ -51,7 +55,7 @@ def stream_facts(spark: SparkSession, root: str, years=YEARS) -> DataFrame:
     pattern = f"{root.rstrip('/')}/fact_transaction_{{{names}}}.parquet"
     return (
         spark.readStream.schema(FACT_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(pattern)
         .withColumn(
             "source_year",
@@ -77,29 +81,12 @@ def _run_append(df: DataFrame, checkpoint: str, sink: str) -> None:
     q.awaitTermination()
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"batch={batch_id:012d}"
-
-
-def _run_versioned(df: DataFrame, checkpoint: str, sink: str, mode: str, upsert_keys: list[str] | None = None) -> None:
-    """Run ``df`` and keep its result as one version per micro-batch.
-
-    With ``upsert_keys`` each batch's updated rows replace rows with the same
-    keys in the previous batch's version (an upsert); otherwise each batch's
-    output is the complete result.
-    """
+def _run_versioned(df: DataFrame, checkpoint: str, sink: str, mode: str) -> None:
+    """Run ``df`` and keep what each micro-batch puts out, with its number, as a version of its own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        result = batch
-        if upsert_keys:
-            prev = _previous_version(spark, sink, batch_id)
-            if prev is not None:
-                old = spark.read.parquet(prev)
-                cond = [old[k].eqNullSafe(batch[k]) for k in upsert_keys]
-                kept = old.join(batch, cond, "left_anti")
-                result = kept.unionByName(batch)
-        result.write.mode("errorifexists").parquet(outputs.new_version(sink, _batch_name(batch_id)))
+        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        outputs.write_version(tagged, sink, f"batch={batch_id:012d}")
 
     q = (
         df.writeStream.foreachBatch(write)
@@ -111,31 +98,39 @@ def _run_versioned(df: DataFrame, checkpoint: str, sink: str, mode: str, upsert_
     q.awaitTermination()
 
 
-def _committed(spark: SparkSession, sink: str) -> list[tuple[str, str]]:
-    """(batch folder name, committed version path) pairs, by batch."""
-    out = []
+def _committed(spark: SparkSession, sink: str, kind: str, after: str = "") -> list[tuple[str, str]]:
+    """(number, committed version path) of the ``kind`` folders numbered above ``after``, in order."""
     fs, p = outputs._fs(spark, sink)
     if not fs.exists(p):
-        return out
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            v = outputs.latest_version(spark, sink, name)
-            if v:
-                out.append((name, v))
-    return sorted(out)
-
-
-def _previous_version(spark: SparkSession, sink: str, batch_id: int) -> str | None:
-    earlier = [v for name, v in _committed(spark, sink) if name < _batch_name(batch_id)]
-    return earlier[-1] if earlier else None
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    numbers = sorted(n.removeprefix(f"{kind}=") for n in names if n.startswith(f"{kind}="))
+    found = [(n, outputs.latest_version(spark, sink, f"{kind}={n}")) for n in numbers if n > after]
+    return [(n, path) for n, path in found if path]
 
 
 def _latest(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    committed = _committed(spark, sink)
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(committed[-1][1])
+    """The last micro-batch's output, for jobs that put out their complete result."""
+    committed = _committed(spark, sink, "batch")
+    return spark.read.parquet(committed[-1][1]).drop("_batch") if committed else spark.createDataFrame([], schema)
+
+
+def _upserted(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key, from the last state table and the micro-batches since."""
+    empty = spark.createDataFrame([], schema)
+    states = _committed(spark, sink, "state")
+    state = spark.read.parquet(states[-1][1]) if states else empty
+    changes = _committed(spark, sink, "batch", after=states[-1][0] if states else "")
+    if not changes:
+        return state
+    changed = spark.read.parquet(*[path for _, path in changes])
+    values = [c for c in empty.columns if c not in keys]
+    newest = (
+        state.withColumn("_batch", F.lit(-1).cast("long")).unionByName(changed)
+        .groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_values"))
+        .select(*keys, "_values.*")
+    )
+    return spark.read.parquet(outputs.write_version(newest, sink, f"state={changes[-1][0]}"))
 
 
 def stream_transaction_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -191,8 +186,8 @@ def stream_hourly_type_counts(spark: SparkSession, root: str, base: str | None =
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("is_success"), 1)).alias("successes"),
     )
-    _run_versioned(counts, checkpoint, sink, "update", ["window_start", "transaction_type"])
-    return _latest(spark, sink, "window_start timestamp, transaction_type string, attempts long, successes long")
+    _run_versioned(counts, checkpoint, sink, "update")
+    return _upserted(spark, sink, "window_start timestamp, transaction_type string, attempts long, successes long", ["window_start", "transaction_type"])
 
 
 def stream_customer_totals_upsert(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -206,8 +201,8 @@ def stream_customer_totals_upsert(spark: SparkSession, root: str, base: str | No
         F.sum("charged_amount").alias("total_amount"),
         F.max("transaction_time").alias("last_time"),
     )
-    _run_versioned(totals, checkpoint, sink, "update", ["customer_id"])
-    return _latest(spark, sink, "customer_id long, number_trans long, total_amount long, last_time timestamp")
+    _run_versioned(totals, checkpoint, sink, "update")
+    return _upserted(spark, sink, "customer_id long, number_trans long, total_amount long, last_time timestamp", ["customer_id"])
 
 
 def stream_spend_band_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -215,8 +210,8 @@ def stream_spend_band_counts(spark: SparkSession, root: str, base: str | None =
     checkpoint, sink = _paths(spark, "stream_spend_band_counts", root, base)
     pay = _successful_typed_stream(spark, root, [2019], False).where(F.col("transaction_type") == PAYMENT)
     totals = pay.groupBy("customer_id").agg(F.sum("charged_amount").alias("total_amount"))
-    _run_versioned(totals, checkpoint, sink, "update", ["customer_id"])
-    return spend_bands(_latest(spark, sink, "customer_id long, total_amount long"))
+    _run_versioned(totals, checkpoint, sink, "update")
+    return spend_bands(_upserted(spark, sink, "customer_id long, total_amount long", ["customer_id"]))
 
 
 def stream_failure_rate_alerts(
@@ -228,8 +223,8 @@ def stream_failure_rate_alerts(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(F.col("status_id") < 0, 1)).alias("failures"),
     )
-    _run_versioned(counts, checkpoint, sink, "update", ["window_start"])
-    final = _latest(spark, sink, "window_start timestamp, attempts long, failures long")
+    _run_versioned(counts, checkpoint, sink, "update")
+    final = _upserted(spark, sink, "window_start timestamp, attempts long, failures long", ["window_start"])
     rated = final.withColumn("failure_rate", safe_ratio("failures", "attempts"))
     return rated.where((F.col("attempts") >= min_attempts) & (F.col("failure_rate") >= min_rate))
 
@@ -246,8 +241,8 @@ def stream_daily_active_customers(spark: SparkSession, root: str, base: str | No
     pairs = ok.groupBy(utc_date("transaction_time").alias("event_date"), "customer_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    _run_versioned(pairs, checkpoint, sink, "update", ["event_date", "customer_id"])
-    final = _latest(spark, sink, "event_date date, customer_id long, n long")
+    _run_versioned(pairs, checkpoint, sink, "update")
+    final = _upserted(spark, sink, "event_date date, customer_id long, n long", ["event_date", "customer_id"])
     return final.groupBy("event_date").agg(
         F.count("customer_id").alias("active_customers"), F.sum("n").cast("long").alias("successful_transactions")
     )

@@ -182,3 +182,28 @@ def test_approximate_jobs_meet_their_bounds(spark, sf001, pdata):
     for t, n in typed.transaction_type.value_counts(dropna=False).items():
         k = (sample.transaction_type.isna() if pd.isna(t) else sample.transaction_type == t).sum()
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+@pytest.mark.parametrize("distinct", [0, 1, 2])
+def test_few_distinct_customers_make_few_segments(spark, distinct):
+    schema = "customer_id long, f_trans double, f_amount double, f_categories double"
+    points = spark.createDataFrame([(i, float(i % distinct), 1.0, 2.0) for i in range(6 * bool(distinct))] if distinct else [], schema)
+    found = models.kmeans_segments(points).collect()
+    assert len(found) == 6 * bool(distinct)
+    assert len({r.cluster for r in found}) == distinct == len({(r.f_trans, r.cluster) for r in found})
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    sample = lambda: sorted(map(repr, breakdowns.stratified_sample_by_type(spark, sf001).collect()))
+    one = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sample() == one
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_outliers_leave_the_facts_in_place(spark, sf001):
+    text = breakdowns.amount_outliers_by_scenario(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(scenario_id" not in text and "BroadcastHashJoin" in text

@@ -129,3 +129,40 @@ def test_streams_end_where_batch_jobs_are(spark, sf001, scratch):
     assert ingested.count() == Tables(spark, sf001).facts().count()
     # a restart from the saved progress adds nothing
     assert jobs.stream_transaction_ingest(spark, sf001, base=scratch).count() == ingested.count()
+
+
+def test_upsert_streams_over_many_batches_equal_batch_results(spark, sf001, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)  # one file in each micro-batch
+    root = str(tmp_path)
+    copy_tables(sf001, root, "fact_transaction_2019")
+    folder = os.path.join(root, "fact_transaction_2019.parquet")
+    rows = pq.read_table(os.path.join(folder, "part-0.parquet"))
+    for i in range(3):
+        pq.write_table(rows.slice(i * 500, 700), os.path.join(folder, f"more-{i}.parquet"))
+    streams = [jobs.stream_hourly_type_counts, jobs.stream_customer_totals_upsert, jobs.stream_failure_rate_alerts, jobs.stream_daily_active_customers]
+    run = lambda: [multiset(job(spark, root, base=scratch)) for job in streams]
+
+    def expected():
+        t = Tables(spark, root)
+        t.facts().createOrReplaceTempView("facts")
+        t.status.createOrReplaceTempView("statuses")
+        t.scenario.distinct().createOrReplaceTempView("scenarios")
+        spark.sql("""select f.*, date_trunc('hour', transaction_time) hour, lower(rtrim(transaction_type)) type,
+                     coalesce(lower(rtrim(status_description)) = 'success', false) ok
+                     from facts f left join statuses using (status_id) left join scenarios using (scenario_id)""").createOrReplaceTempView("full")
+        return [
+            multiset(spark.sql(q))
+            for q in (
+                "select hour, type, count(*), count_if(ok) from full group by all",
+                """select customer_id, count(transaction_id), sum(charged_amount), max(transaction_time) from full
+                   where ok and type = 'payment' and customer_id is not null group by 1""",
+                """select hour, count(*) n, count_if(status_id < 0) bad, bad / n from full group by 1
+                   having count(*) >= 20 and count_if(status_id < 0) / count(*) >= 0.4""",
+                "select date(transaction_time), count(distinct customer_id), count(*) from full where ok group by 1",
+            )
+        ]
+
+    assert run() == expected()
+    pq.write_table(rows.slice(100, 900), os.path.join(folder, "later.parquet"))
+    assert run() == expected()
+    assert run() == expected()
