@@ -44,6 +44,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.id: r.component_id for r in found} == _components(texts) | {None: None}
 
 
+def test_copies_edited_in_different_places_equal_brute_force(spark):
+    """Most shingles have many holders here, and many pairs are just above or below the limit."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(130)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for _ in range(rng.randint(2, 7)):
+            words[rng.randrange(len(words))] = rng.choice(["often", "seldom", f"new{rng.randrange(10**6)}"])
+        texts[i] = " ".join(words[: rng.randint(115, 130)])
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    components = {r.id: r.component_id for r in found.collect()}
+    assert components == _components(texts)
+    assert 1 < len(set(components.values())) < len(texts)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
