@@ -1,11 +1,10 @@
 """Encode and decode texts through a table of distinct words.
 
 A word-level byte-pair vocabulary encodes each word alone, so a corpus needs each
-distinct word encoded once.  Words are counted per task and then per corpus, and
-every distinct word is encoded into a table ``(word, ids)``.  The table's most
-frequent words, a fixed number, travel to every task.  The rare rest is joined
-back on the word, and each text puts the ids in the order of its words.  Decoding
-looks up each id's piece in the vocabulary.
+distinct word encoded once.  The table of words has two parts.  The most frequent
+words, a fixed number, are encoded first and travel to every task.  All others are
+brought together by word, encoded once each, and their ids joined back to the texts
+with the place they belong in.  Decoding looks up each id's piece in the vocabulary.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.storage import materialise
 from ledgerlens.llm.words import pieces
 
 VOCABULARY = "word_bpe_49k.json"
@@ -74,6 +72,8 @@ def solid_runs(text: str, path: str) -> list[str]:
 
 def words_in(run: str, path: str) -> list[str]:
     """The words of one run of characters; white space never stands inside a word."""
+    if run.isascii() and run.isalpha():
+        return [run]
     return [run] if run in _special(path)[0] else _WORD.findall(run)
 
 
@@ -92,7 +92,8 @@ def _count_words(path: str):
         for run, n in runs.items():
             for word in words_in(run, path):
                 counts[word] += n
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+        repeated = {word: n for word, n in counts.items() if n > 1}
+        return pa.RecordBatch.from_arrays([pa.array(list(repeated), pa.string()), pa.array(list(repeated.values()), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs: Counter[str] = Counter()
@@ -107,17 +108,22 @@ def _count_words(path: str):
     return count
 
 
-def distinct_word_table(texts: DataFrame, path: str | None = None) -> DataFrame:
-    """``(word, n, ids)``: every distinct word of ``texts(text)``, its count and its ids, encoded once."""
+def frequent_word_table(texts: DataFrame, path: str | None = None, size: int = FREQUENT_WORDS) -> DataFrame:
+    """``(word, ids)``: the ``size`` most frequent words of ``texts(text)`` with their ids.
+
+    A word that a task meets only once is not reported to the count.  The counts only
+    choose which words travel to every task, and no result depends on that choice.
+    """
     path = vocabulary_path(path)
     counts = texts.select("text").mapInArrow(_count_words(path), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [x.tobytes() for x in _encode(batch.column("word").to_pylist(), path)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["word", "n", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
 
-    return counts.mapInArrow(encode, "word string, n long, ids binary")
+    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word")
+    return top.repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(encode, "word string, ids binary")
 
 
 def _key(raw: bytes) -> int:
@@ -125,46 +131,61 @@ def _key(raw: bytes) -> int:
     return int.from_bytes(hashlib.md5(raw).digest()[:8], "little", signed=True)
 
 
-def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None, keep: bool = True) -> DataFrame:
+def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None, keep: bool = True, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Token ids and decoded text of every row: ``(id, n_tokens, ids, decoded, ids_sha256, decoded_sha256)``.
 
     Equals the tokenizers library's ``encode`` without added special tokens and
     its ``decode`` with special tokens kept.  A null text counts as empty: no
     tokens, an empty decoded text.  Repeated rows and null ids are encoded like all
     others; other columns are ignored.  ``keep=False`` leaves ``ids`` and
-    ``decoded`` null where only the digests are wanted.
+    ``decoded`` null where only the digests are wanted.  ``frequent_words`` bounds the
+    words sent to every task; it moves work, not results.
     """
     path = vocabulary_path(path)
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    table = materialise(distinct_word_table(rows, path), "words")
-    frequent = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    known = spark.sparkContext.broadcast({r.word: bytes(r.ids) for r in frequent.select("word", "ids").toLocalIterator()})
+    frequent = frequent_word_table(rows, path, frequent_words).toArrow()
+    known = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in frequent.columns))))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text compressed, under the key by which its rare words are gathered."""
-        squeeze = zstandard.ZstdCompressor(level=9)
+        squeeze = zstandard.ZstdCompressor(level=6)
         for batch in pieces(batches, "text"):
             raw = [(text or "").encode() for text in batch.column("text").to_pylist()]
             packed = pa.array([squeeze.compress(x) for x in raw], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([_key(x) for x in raw], pa.int64()), packed], ["id", "key", "packed"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The distinct rare words of each text, numbered as they first appear in it."""
         common: set[str] = set()
         for batch in pieces(batches, "text"):
-            keys, words = [], []
+            keys, places, words = [], [], []
             for text in batch.column("text").to_pylist():
-                missing: set[str] = set()
-                for run in set(solid_runs(text or "", path)) - common:
-                    own = [word for word in words_in(run, path) if word not in known.value]
-                    missing.update(own)
-                    if not own:
-                        common.add(run)
+                missing: dict[str, None] = {}
+                for run in solid_runs(text or "", path):
+                    if run not in common:
+                        own = [word for word in words_in(run, path) if word not in known.value]
+                        missing.update(dict.fromkeys(own))
+                        if not own:
+                            common.add(run)
                 keys += [_key((text or "").encode())] * len(missing)
+                places += range(len(missing))
                 words += missing
             if len(common) > REMEMBERED:
                 common.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string())], ["key", "word"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.string())], ["key", "place", "word"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each word's place in its text and its ids, in one value; equal words stand together."""
+        last, last_ids = None, b""
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            new = [word for word in dict.fromkeys(words) if word != last]
+            ids = {last: last_ids} | {word: x.tobytes() for word, x in zip(new, _encode(new, path))}
+            answers = [place.to_bytes(4, "little") + ids[word] for place, word in zip(batch.column("place").to_pylist(), words)]
+            if words:
+                last, last_ids = words[-1], ids[words[-1]]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(answers, pa.binary())], ["key", "answer"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor()
@@ -179,14 +200,15 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
                 frequent.clear()
             ids, counts, decoded, id_digests, text_digests = [], [], [], [], []
             for packed, answers in zip(batch.column("packed").to_pylist(), batch.column("answers").to_pylist()):
-                own = {a["word"]: a["ids"] for a in answers or ()}
+                own = {int.from_bytes(answer[:4], "little"): answer[4:] for answer in answers or ()}
+                places: dict[str, int] = {}
                 runs = solid_runs(expand.decompress(packed).decode(), path)
                 parts = [frequent.get(run) for run in runs]
                 for k, part in enumerate(parts):
                     if part is None:
                         words = words_in(runs[k], path)
-                        parts[k] = b"".join([known.value.get(w) or own[w] for w in words])
-                        if not own.keys() & words:
+                        parts[k] = b"".join([known.value[w] if w in known.value else own[places.setdefault(w, len(places))] for w in words])
+                        if not places.keys() & words:
                             frequent[runs[k]] = parts[k]
                 joined = b"".join(parts)
                 numbers = np.frombuffer(joined, "<u4")
@@ -203,9 +225,9 @@ def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     id_type = rows.schema["id"].dataType.simpleString()
     answers = (
-        rows.select("text").mapInArrow(rare, "key long, word string").distinct()
-        .join(table.select("word", "ids"), "word")
-        .groupBy("key").agg(F.collect_list(F.struct("word", "ids")).alias("answers"))
+        rows.select("text").mapInArrow(rare, "key long, place int, word string")
+        .repartition("word").sortWithinPartitions("word").mapInArrow(encode, "key long, answer binary")
+        .groupBy("key").agg(F.collect_set("answer").alias("answers"))
     )
     packed = rows.mapInArrow(pack, f"id {id_type}, key long, packed binary")
     return packed.join(answers, "key", "left").select("id", "packed", "answers").mapInArrow(

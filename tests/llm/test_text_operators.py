@@ -35,12 +35,12 @@ def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-def test_word_table_encodes_and_decodes_like_the_library(docs, monkeypatch):
-    monkeypatch.setattr(word_bpe, "FREQUENT_WORDS", 3)  # most words must come back by the join
+@pytest.mark.parametrize("frequent_words", [1, 3, 1000])  # with few, most words must come back by the join
+def test_word_table_encodes_and_decodes_like_the_library(docs, frequent_words):
     library = tokenizer(word_bpe.VOCABULARY)
     encoded = [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
     expected = sorted((ids, library.decode(ids, skip_special_tokens=False)) for ids in encoded)
-    rows = word_bpe.encode_and_decode(docs).collect()
+    rows = word_bpe.encode_and_decode(docs, frequent_words=frequent_words).collect()
     assert sorted((r["ids"], r["decoded"]) for r in rows) == expected
     for r in rows:
         assert r["ids_sha256"] == hashlib.sha256(np.array(r["ids"], "<u4").tobytes()).hexdigest()
