@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
 
 def _root(spark: SparkSession) -> str:
-    if not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="ledgerlens-"))
-    return shared_root(spark)
+    return shared_root(spark) if spark.conf.get(CHECKPOINT_CONF, None) else _own_root()
+
+
+@cache
+def _own_root() -> str:
+    return tempfile.mkdtemp(prefix="ledgerlens-")
