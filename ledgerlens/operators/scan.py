@@ -53,36 +53,37 @@ def running_sum(
     )
 
 
-def previous_time(df: DataFrame, keys: list[str], bucket: str, ts: str, out: str) -> DataFrame:
-    """Add ``out``: the latest ``ts`` of an earlier row of the same key (NULL for the first)."""
-    in_bucket = Window.partitionBy(*keys, bucket).orderBy(ts)
-    scanned = df.withColumn("_prev_in", F.lag(ts).over(in_bucket))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.max(ts).alias("_last"))
-    carry = per_bucket.withColumn(
-        "_prev_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket))
-    ).drop("_last")
-    return (
-        scanned.join(carry, [*keys, bucket], "inner")
-        .withColumn(out, F.coalesce(F.col("_prev_in"), F.col("_prev_bucket")))
-        .drop("_prev_in", "_prev_bucket")
-    )
-
-
-def sessionize(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_micros: int = HOUR_MICROS
+def sessions(
+    df: DataFrame, key: str, ts: str, gap_seconds: int, totals: list[str], bucket_micros: int = HOUR_MICROS
 ) -> DataFrame:
-    """Add ``session_no``: 1-based session index per key.
+    """One row per session: ``(key, session_start, session_end, *totals)``.
 
-    A session starts at a key's first row and wherever the gap to the previous
-    row exceeds ``gap_seconds`` (a gap of exactly ``gap_seconds`` continues it).
+    A session ends where the next row of its key comes more than ``gap_seconds``
+    later (a gap of exactly ``gap_seconds`` continues it); ``totals`` are summed over
+    its rows.  Rows form sessions inside each ``(key, bucket)`` first.  Those are few,
+    and joined up across a key's buckets.  Rows without a time belong to no session.
     """
-    b = df.withColumn("_bucket", time_bucket(ts, bucket_micros))
-    b = previous_time(b, [key], "_bucket", ts, "_prev")
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
-    b = b.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+
+    def joined_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+        in_time = Window.partitionBy(*keys).orderBy("session_start")
+        gap = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+        begins = F.when(gap > gap_seconds * 1_000_000, 1).otherwise(0)
+        return (
+            parts.withColumn("_begins", begins)
+            .withColumn("_session", F.sum("_begins").over(in_time))
+            .groupBy(*keys, "_session")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                *[F.sum(c).alias(c) for c in totals],
+            )
+            .drop("_session")
+        )
+
+    rows = df.where(F.col(ts).isNotNull()).select(
+        key, time_bucket(ts, bucket_micros).alias("_bucket"), F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), *totals
     )
-    return running_sum(b, [key], "_bucket", [ts], "_start", "session_no").drop("_prev", "_start", "_bucket")
+    return joined_up(joined_up(rows, [key, "_bucket"]).drop("_bucket"), [key])
 
 
 def running_max_before(

@@ -21,7 +21,7 @@ from ledgerlens.operators.enrich import (
     with_success_flag,
 )
 from ledgerlens.operators.ranking import ordered_weights
-from ledgerlens.operators.scan import HOUR_MICROS, running_sum, sessionize, time_bucket
+from ledgerlens.operators.scan import HOUR_MICROS, running_sum, sessions, time_bucket
 from ledgerlens.plans.reports import payment_profile
 from ledgerlens.sources.tables import Tables
 
@@ -312,15 +312,12 @@ def customer_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) ->
     """Each customer's transactions grouped into sessions split by inactivity gaps."""
     t = Tables(spark, root)
     rows = with_success_flag(t.facts(), t.status).where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "transaction_time", "is_success"
+        "customer_id",
+        "transaction_time",
+        F.lit(1).alias("transactions"),
+        F.when(F.col("is_success"), 1).otherwise(0).alias("successes"),
     )
-    sessions = sessionize(rows, "customer_id", "transaction_time", gap_minutes * 60)
-    return sessions.groupBy("customer_id", "session_no").agg(
-        F.min("transaction_time").alias("session_start"),
-        F.max("transaction_time").alias("session_end"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.count(F.when(F.col("is_success"), 1)).alias("successes"),
-    ).select("customer_id", "session_start", "session_end", "transactions", "successes")
+    return sessions(rows, "customer_id", "transaction_time", gap_minutes * 60, ["transactions", "successes"])
 
 
 def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:

@@ -151,23 +151,26 @@ def quarantine_invalid_transactions(spark: SparkSession, root: str, base: str |
     return spark.read.schema(rejected.schema).parquet(outputs.write_version(rejected, out, "quarantined"))
 
 
-REPORTS = [
-    "transaction_type_share",
-    "category_share_by_type",
-    "top_paying_customers",
-    "customer_metric_summary",
-    "scenario_count_distribution",
-    "spend_band_distribution",
-]
-
-
 def yearly_report_bundle(spark: SparkSession, root: str, year: int = 2019, base: str | None = None) -> DataFrame:
-    """Run the six yearly reports for one year, write each, and return one row count per report."""
-    Tables(spark, root).fact(year)  # checks the year and the declared schema before any report runs
+    """Run the six yearly reports for one year, write each, and return one row count per report.
+
+    Three of them describe the same paying customers, whose profile is built and written once.
+    """
+    t = Tables(spark, root)
+    facts = t.fact(year)  # checks the year and the declared schema before any report runs
     out = outputs.job_root(spark, "yearly_report_bundle", root, base)
+    profile = reports.payment_profile(facts, t.scenario, t.status)
+    profile = spark.read.schema(profile.schema).parquet(outputs.write_version(profile, out, f"customer_payment_profile_{year}"))
+    built = {
+        "transaction_type_share": reports.type_share(facts, t.scenario, t.status),
+        "category_share_by_type": reports.category_share(facts, t.scenario, t.status),
+        "top_paying_customers": reports.top_payers(facts, t.scenario),
+        "customer_metric_summary": reports.metric_summary(profile),
+        "scenario_count_distribution": reports.scenario_counts(profile),
+        "spend_band_distribution": reports.spend_bands(profile),
+    }
     counts = []
-    for name in REPORTS:
-        report = getattr(reports, name)(spark, root, year=year)
+    for name, report in built.items():
         path = outputs.write_version(report, out, f"{name}_{year}")
         counts.append(
             spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(

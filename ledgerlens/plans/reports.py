@@ -127,6 +127,11 @@ def metric_summary(profile: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*pieces)).alias("m")).select("m.*")
 
 
+def scenario_counts(profile: DataFrame) -> DataFrame:
+    """Customers per number of distinct payment scenarios, ascending."""
+    return frequency(profile, "number_scenarios", "number_scenario")
+
+
 def spend_bands(profile: DataFrame) -> DataFrame:
     """Customers per one-million band of total spend, NULL band first, then lowest up."""
     banded = profile.withColumn("charged_amount_range", spend_band("total_amount"))
@@ -179,7 +184,7 @@ def customer_metric_summary(spark: SparkSession, root: str, year: int = 2019) ->
 
 def scenario_count_distribution(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Paying customers per number of distinct payment scenarios used."""
-    return frequency(customer_payment_profile(spark, root, year), "number_scenarios", "number_scenario")
+    return scenario_counts(customer_payment_profile(spark, root, year))
 
 
 def transaction_count_distribution(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:

@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.scan import sessions
 from ledgerlens.plans import breakdowns, customers, models, quality
 
 
@@ -41,12 +43,46 @@ def test_customer_sessions_match_sequential_scan(spark, sf001, pdata):
     rows = rows.assign(start=(gap.isna() | (gap > pd.Timedelta(minutes=30))).astype(int))
     rows["session"] = rows.groupby("customer_id").start.cumsum()
     want = rows.groupby(["customer_id", "session"]).agg(
-        n=("transaction_time", "size"), s=("is_success", "sum"), first=("transaction_time", "min")
+        first=("transaction_time", "min"), last=("transaction_time", "max"), n=("transaction_time", "size"), s=("is_success", "sum")
     )
-    got = customers.customer_sessions(spark, sf001).toPandas()
-    assert len(got) == len(want)
-    assert sorted(zip(got.transactions, got.successes)) == sorted(zip(want.n, want.s))
-    assert got.transactions.sum() == len(rows)
+    as_micros = lambda column: F.unix_micros(column).alias(column)
+    got = customers.customer_sessions(spark, sf001).select(
+        "customer_id", as_micros("session_start"), as_micros("session_end"), "transactions", "successes"
+    )
+    micros = lambda times: pd.to_datetime(times, utc=True).astype("datetime64[us, UTC]").astype("int64")
+    expected = zip(want.index.get_level_values(0).astype(int), micros(want["first"]), micros(want["last"]), want.n, want.s)
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_sessions_join_up_across_hours(spark):
+    minutes = {1: [0, 30, 59, 61, 89, 120, 151], 2: [50, 50, 81, 300]}  # 30 minutes continue a session, 31 do not
+    rows = [(k, m * 60, 1) for k, times in minutes.items() for m in times]
+    df = spark.createDataFrame(rows, "k int, s long, n int").withColumn("t", F.timestamp_seconds("s"))
+    minute = lambda column: F.expr(f"unix_seconds({column}) div 60")
+    got = sessions(df, "k", "t", 1800, ["n"]).select("k", minute("session_start"), minute("session_end"), "n")
+    assert sorted(map(tuple, got.collect())) == [(1, 0, 89, 5), (1, 120, 120, 1), (1, 151, 151, 1), (2, 50, 50, 2), (2, 81, 81, 1), (2, 300, 300, 1)]
+
+
+def test_volume_forecast_extends_a_least_squares_line(spark, sf001, pdata):
+    facts, scen = pdata
+    typed = facts[facts.is_success].merge(scen, on="scenario_id")
+    months = pd.to_datetime(typed.transaction_time, utc=True).dt.tz_localize(None).dt.to_period("M")
+    counts = typed.assign(month=months).groupby(["transaction_type", "month"]).size().unstack(fill_value=0)
+    counts = counts.reindex(columns=pd.period_range(months.min(), months.max(), freq="M"), fill_value=0)
+    x = np.arange(counts.shape[1])
+    want = {}
+    for kind, y in counts.iterrows():
+        slope, start = np.polyfit(x, y.to_numpy(float), 1)
+        for step in (1, 2, 3):
+            want[kind, str(months.max() + step)] = (max(0.0, start + slope * (x[-1] + step)), slope)
+    got = {
+        (r.transaction_type, str(r.month)[:7]): (r.forecast_transactions, r.monthly_trend)
+        for r in models.monthly_volume_forecast(spark, sf001).collect()
+        if r.transaction_type is not None
+    }
+    assert got.keys() == want.keys()
+    for key, pair in want.items():
+        assert got[key] == pytest.approx(pair, abs=1e-6)
 
 
 def test_rfm_scores_match_counting_definition(spark, sf001):

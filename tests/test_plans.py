@@ -44,3 +44,9 @@ def test_percentile_rank_ranks_inside_range_slices(spark, sf001):
     # the range-partitioned slices are materialised once and ranked per slice
     assert "ExistingRDD" in text
     assert "_slice" in text
+
+
+def test_sessions_read_each_fact_table_once_and_shuffle_rows_once(spark, sf001):
+    text = plan(customers.customer_sessions(spark, sf001))
+    assert text.count("FileScan parquet") == 3  # two fact tables and the status lookup
+    assert text.count("hashpartitioning(customer_id") == 2  # rows by hour, then the few sessions of each hour

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import breakdowns, customers, loads, quality, reports
+from ledgerlens.sources import outputs
 from ledgerlens.sources.schemas import FACT_COLUMNS
 from ledgerlens.sources.tables import SchemaMismatch, Tables
 from ledgerlens.streaming import jobs
@@ -111,8 +112,13 @@ def test_drifted_schema_is_rejected(spark, sf001, tmp_path):
 
 def test_report_bundle_counts_match_reports(spark, sf001, scratch):
     got = {r.report: r.row_count for r in loads.yearly_report_bundle(spark, sf001, base=scratch).collect()}
-    for name in loads.REPORTS:
-        assert got[name] == getattr(reports, name)(spark, sf001).count()
+    assert len(got) == 6
+    out = outputs.job_root(spark, "yearly_report_bundle", sf001, scratch)
+    for name, n in got.items():
+        written = outputs.read_latest(spark, out, f"{name}_2019")
+        want = getattr(reports, name)(spark, sf001)
+        assert n == want.count()
+        assert multiset(written) == multiset(want)
 
 
 def test_streams_end_where_batch_jobs_are(spark, sf001, scratch):
