@@ -4,13 +4,14 @@ Three notations are reported as they stand: assignments to names like
 ``password``, access key ids and long hexadecimal runs.  Base64 and hexadecimal
 candidates are also decoded.  A candidate is reported only if its bytes parse as
 a key (nested ASN.1 lengths that fit exactly, or an OpenSSH key blob) or if it is
-a signed token whose header is a JSON object that names its algorithm.
+a signed token whose header is a JSON object that names its algorithm.  A key ends
+where its own lengths say, whatever follows; its lines may be indented or joined by
+escaped line breaks, and between BEGIN and END marks also quoted.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -30,7 +31,13 @@ _NAME = re.compile(r"(?ia:passw|secret|token|api)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{38,}(?:\r?\n[A-Za-z0-9+/]{2,})*={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+_PADDING = re.compile(r"={0,2}")
+#: The first characters of encoded keys, at the start of a word or after an escaped line break.
+_KEY_START = re.compile(r"(?:M[A-P]|b3|AA)(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nrt]..))(?=(?:[A-Za-z0-9+/]|\\/){36})")
+_LINE_BREAK = re.compile(r"\\+(?=/)|[^\S\n]*(?:\n|\\+[nr])(?:\s|\\+[nrt])*")
+_MARKED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----((?:[^-]++|-(?!----))*+)-----END")
+_NOT_BASE64 = re.compile(r"""(?:\\+[nrt]|["']\s*\+\s*["']|[^A-Za-z0-9+/])+""")
 _HEX_KEY = re.compile(r"[0-9A-Fa-f]{64,}")
 
 
@@ -88,12 +95,75 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
-def _decoded(text: str) -> bytes:
-    plain = re.sub(r"\s", "", text).rstrip("=")
-    try:
-        return base64.b64decode(plain[: len(plain) - (len(plain) % 4 == 1)] + "=" * (-len(plain) % 4))
-    except (binascii.Error, ValueError):
-        return b""
+def _key_size(data: bytes) -> int:
+    """How many bytes the key at the start of ``data`` has by its own lengths; 0 if no key starts so."""
+    if data[:1] == b"\x30":
+        n = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 2 + n + int.from_bytes(data[2 : 2 + n] if n else data[1:2]) if n <= 4 else 0
+    if data.startswith(b"openssh-key-v1\0"):
+        at = _after_strings(data, 15, 3)
+        return _after_strings(data, at + 4, int.from_bytes(data[at : at + 4]) + 1)
+    return _after_strings(data, 0, {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2}.get(data[4 : 4 + int.from_bytes(data[:4])], 0))
+
+
+def _after_strings(data: bytes, at: int, n: int) -> int:
+    """The place after ``n`` strings, each led by its length, or the end of ``data`` if that comes first."""
+    while n and at < len(data):
+        at, n = at + 4 + int.from_bytes(data[at : at + 4]), n - 1
+    return min(at, len(data))
+
+
+def _characters(size: int) -> int:
+    """The length of ``size`` bytes in base64, without padding."""
+    return (4 * size + 2) // 3
+
+
+def _decoded(plain: str) -> bytes:
+    plain = plain[: len(plain) - (len(plain) % 4 == 1)]
+    return base64.b64decode(plain + "=" * (-len(plain) % 4))
+
+
+def _key_end(text: str, start: int, end: int, between: re.Pattern) -> int | None:
+    """Where the encoded key that begins at ``start`` ends, its lines parted by ``between``; None if there is none."""
+    runs, have, need = [], 0, 0
+    while run := _BASE64.match(text, start, end):
+        runs.append(run)
+        have += len(run[0])
+        if not need and have >= 24:  # enough to tell what kind of key this may be
+            head = _decoded("".join(r[0] for r in runs))
+            need = _characters(_key_size(head))
+            if not need or need - have > end - run.end():
+                return None
+            if head[0] != 0x30:
+                need = end + 1  # only the whole key tells its size
+        if need and have >= need or not (gap := between.match(text, run.end(), end)):
+            break
+        start = gap.end()
+    data = _decoded("".join(r[0] for r in runs))
+    size = _key_size(data)
+    if not size or not is_key(data[:size]):
+        return None
+    spare = have - _characters(size)
+    while spare >= len(runs[-1][0]):
+        spare -= len(runs.pop()[0])
+    return _PADDING.match(text, runs[-1].end() - spare, end).end()
+
+
+def _encoded_keys(text: str) -> list[tuple[int, int]]:
+    """The spans of all keys in base64, without their BEGIN and END marks."""
+    found = []
+    for m in _MARKED.finditer(text) if "-----BEGIN" in text else ():
+        gap = _NOT_BASE64.match(text, *m.span(1))
+        start = gap.end() if gap else m.start(1)
+        if end := _key_end(text, start, m.end(1), _NOT_BASE64):
+            found.append((start, end))
+    marked, at = dict(found), 0
+    while m := _KEY_START.search(text, at):
+        end = marked.get(m.start())
+        if not end and (end := _key_end(text, m.start(), len(text), _LINE_BREAK)):
+            found.append((m.start(), end))
+        at = end or m.end()
+    return found
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -106,7 +176,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [("key", *m.span()) for m in _BASE64.finditer(text) if is_key(_decoded(m[0]))]
+    found += [("key", *span) for span in _encoded_keys(text)]
     found += [("key", *m.span()) for m in _HEX_KEY.finditer(text) if m[0][:2] in ("30", "00", "6f") and is_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
     return sorted(set(found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 

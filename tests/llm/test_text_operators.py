@@ -78,6 +78,22 @@ def test_secrets_are_confirmed_by_their_structure():
     assert secrets.mask_secrets("a token=0123456789abcdef0123456789abcdef z") == f"a {secrets.MASK} z"
 
 
+def test_keys_are_found_however_their_lines_are_joined():
+    # All keys here are made up for the test.
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([k]) * 65) for k in range(1, 9)))).decode().rstrip("=")
+    lines = lambda width: [key[k : k + width] for k in range(0, len(key), width)]
+    for width, join in [(64, "\n    "), (64, "\\n"), (64, "\\\\n"), (64, '\\n" +\n  "'), (20, "\n")]:
+        before, body = f"key: -----BEGIN RSA PRIVATE KEY-----{join}", join.join(lines(width))
+        text = f"{before}{body}{join}-----END RSA PRIVATE KEY-----\nend"
+        assert secrets.find_secrets(text) == [("key", len(before), len(before) + len(body))], join
+    string = lambda data: len(data).to_bytes(4) + data
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(b"\1" * 51) + string(b"\2" * 136)
+    for body in (key, "\n  ".join(lines(64)), "\\n".join(lines(64)), base64.b64encode(ssh).decode().rstrip("=")):
+        for after in ("\nfollowing words", "\n  following", "\\nword", " word", ""):
+            assert secrets.find_secrets(f"x {body}{after}") == [("key", 2, 2 + len(body))]
+    assert secrets.find_secrets(f"x {key[:300]}\nfollowing words " + "word " * 200) == []
+
+
 def test_secret_columns_keep_odd_rows(docs):
     rows = docs.select("text", secrets.secrets_in("text").alias("found"), secrets.without_secrets("text").alias("masked")).collect()
     assert len(rows) == len(TEXTS) and all(r.found == [] and r.masked == r.text for r in rows)
