@@ -1,8 +1,8 @@
 """Detect licences in files and let files inherit that of their nearest directory.
 
-Every line, and every text as a whole, is compared with licence templates by the
-cosine of sparse TF-IDF vectors, so that a one-line notice in a long file and a
-whole licence file are both found.  A file without a notice takes the licence of
+Every run of words as long as a licence template, every line and every text as a
+whole is compared with the template by the cosine of sparse TF-IDF vectors.  So a
+notice is found wherever its lines break and whatever stands beside it.  A file without a notice takes the licence of
 the nearest directory above it that holds a licence file, found by joining
 directories with their ancestors.
 """
@@ -21,6 +21,10 @@ from ledgerlens.llm.storage import materialise
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, pieces, utf8, word_hashes
 
 LEAST_COSINE = 0.7
+#: Added to the share of texts that hold a word, so that weights don't depend on the number of texts.
+LEAST_SHARE = 0.001
+#: A notice may share this part of its words with more similar ones.
+MOST_SHARED = 0.25
 
 #: Notices and opening sentences by SPDX identifier.
 TEMPLATES = (
@@ -89,46 +93,68 @@ def _by_line(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lines, np.searchsorted(at, start, "right") - 1
 
 
-def _match(weight: np.ndarray):
-    """Compare texts with the templates; ``weight`` has a last place for words that no template has."""
-    templates = _TEMPLATE_COUNTS * weight[:-1]
-    templates /= np.linalg.norm(templates, axis=1, keepdims=True)
+def _cosines(place: np.ndarray, start: np.ndarray, end: np.ndarray, gain: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """The cosine of each run of words with a template whose words add ``gain`` each."""
+    out = np.zeros(len(start))
+    size = end - start
+    part = np.cumsum(size) // (1 << 20)
+    for k in np.unique(part):
+        own = np.flatnonzero(part == k)
+        run = np.repeat(np.arange(len(own)), size[own])
+        words = place[np.arange(len(run)) + np.repeat(start[own] - np.cumsum(size[own]) + size[own], size[own])]
+        key, n = np.unique(run * len(square) + words, return_counts=True)
+        word = key % len(square)
+        n = n.astype(float)
+        length = np.bincount(key // len(square), square[word] * np.where(word < len(square) - 1, n * n, n), len(own))
+        out[own] = np.bincount(run, gain[words], len(own)) / np.sqrt(length)
+    return out
+
 
-    def cosines(known: np.ndarray, others: np.ndarray) -> np.ndarray:
-        vectors = known * weight[:-1]
-        length = np.sqrt((vectors**2).sum(axis=1) + others * weight[-1] ** 2)
-        return vectors @ templates.T / np.maximum(length, 1e-9)[:, None]
+def _match(weight: np.ndarray):
+    """Find the templates in texts; ``weight`` has a last place for words that no template has."""
+    square = weight**2
+    gains = np.pad(_TEMPLATE_COUNTS * square[:-1], ((0, 0), (0, 1)))
+    gains /= np.sqrt((_TEMPLATE_COUNTS**2 * square[:-1]).sum(axis=1, keepdims=True))
+    sizes = _TEMPLATE_COUNTS.sum(axis=1)
+
+    def similar(place: np.ndarray, at: np.ndarray, line_at: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
+        """``(cosine, template, start, end)`` of all runs of words that are similar enough to a template."""
+        text_end = np.repeat(at[1:], np.diff(at))
+        start, end = np.unique(np.stack((np.append(line_at[:-1], at[:-1]), np.append(line_at[1:], at[1:]))), axis=1)
+        start, end = start[end > start], end[end > start]
+        total = np.append(0, np.cumsum(square[place]))
+        # Repeated words only lengthen a vector, so these lengths are never too large.
+        length = np.sqrt(total[end] - total[start])
+        for template, (gain, size) in enumerate(zip(gains, sizes)):
+            dot = np.append(0, np.cumsum(gain[place]))
+            fixed = np.flatnonzero(dot[size:] - dot[:-size] >= (LEAST_COSINE - 1e-6) * np.sqrt(total[size:] - total[:-size]))
+            fixed = fixed[fixed + size <= text_end[fixed]]
+            other = dot[end] - dot[start] >= (LEAST_COSINE - 1e-6) * length
+            a, b = np.append(fixed, start[other]), np.append(fixed + size, end[other])
+            cosine = _cosines(place, a, b, gain, square)
+            near = cosine >= LEAST_COSINE
+            yield from zip(cosine[near].round(6).tolist(), [template] * int(near.sum()), a[near].tolist(), b[near].tolist())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([name for name, _ in TEMPLATES], object)
         for batch in pieces(batches, "text"):
             lines, text_of = _by_line(batch.column("text"))
-            words, at = _hashes(lines)
-            place, here = _places(words)
-            line_of = np.repeat(np.arange(len(lines)), np.diff(at))
-            known = np.bincount(line_of[here] * len(_WORDS) + place[here], minlength=len(lines) * len(_WORDS)).reshape(len(lines), len(_WORDS))
-            others = np.bincount(line_of[~here], minlength=len(lines))
-            whole, rest = np.zeros((batch.num_rows, len(_WORDS))), np.bincount(text_of, others, batch.num_rows)
-            np.add.at(whole, text_of, known)
-            best = cosines(whole, rest)
-            by_line = cosines(known, others)
-            # Of each line only the most similar template counts: notices share many words.
-            kept = by_line.argmax(axis=1)
-            np.maximum.at(best, (text_of, kept), by_line[np.arange(len(lines)), kept])
-            found = [sorted(set(names[np.flatnonzero(row >= LEAST_COSINE)])) if row.max() >= LEAST_COSINE else [] for row in _only_best(best, text_of, kept)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("path"), pa.array(found, pa.list_(pa.string())), pa.array(best.max(axis=1))], ["id", "path", "own", "cosine"])
+            words, line_at = _hashes(lines)
+            at = line_at[np.searchsorted(text_of, np.arange(batch.num_rows + 1))]
+            place, known = _places(words)
+            place = np.where(known, place, len(_WORDS))
+            taken, own, best = np.zeros(len(place), bool), [set() for _ in range(batch.num_rows)], np.zeros(batch.num_rows)
+            # Notices share many words: of those that overlap only the most similar one counts.
+            for cosine, template, start, end in sorted(similar(place, at, line_at), key=lambda x: (-x[0], x[2] - x[3], x[1])):
+                if taken[start:end].mean() <= MOST_SHARED:
+                    taken[start:end] = True
+                    text = int(np.searchsorted(at, start, "right")) - 1
+                    own[text].add(TEMPLATES[template][0])
+                    best[text] = max(best[text], cosine)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("path"), pa.array(map(sorted, own), pa.list_(pa.string())), pa.array(best)], ["id", "path", "own", "cosine"])
 
     return run
 
 
-def _only_best(cosine: np.ndarray, text_of: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """Keep a text's templates that were some line's best, and the best one of the whole text."""
-    allowed = np.zeros(cosine.shape, bool)
-    allowed[text_of, kept] = True
-    allowed[np.arange(len(cosine)), cosine.argmax(axis=1)] = True
-    return np.where(allowed, cosine, 0)
-
-
 def _directory(path: Column) -> Column:
     """The directory of a path, without a slash at its end; empty for a file at the top."""
     return F.regexp_replace(path, r"/?[^/]*$", "")
@@ -141,13 +167,14 @@ def scan_licences(files: DataFrame, id_column: str = "doc_id", path_column: str
     holds a notice, else the nearest directory at or above it with a licence file
     (LICENSE, COPYING or the like) that was recognised, else null with an empty
     list.  Several licence files in one directory add up.  Null and empty texts hold
-    no notice; a null path inherits nothing.  Repeated rows and null ids are scanned
+    no notice; a null path inherits nothing.  ``cosine`` is that of the file's most
+    similar notice, 0 without one.  Repeated rows and null ids are scanned
     like all others; other columns are ignored.
     """
     rows = files.select(F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text"))
     counts = {r.place: r.n for r in rows.select("text").mapInArrow(_document_frequencies, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()}
-    frequency = np.array([counts.get(k, 0) for k in range(len(_WORDS))] + [0])
-    weight = np.log((2 + counts.get(len(_WORDS), 0)) / (1 + frequency)) + 0.1
+    share = np.array([counts.get(k, 0) for k in range(len(_WORDS))] + [0]) / max(counts.get(len(_WORDS), 0), 1)
+    weight = 0.1 - np.log((share + LEAST_SHARE) / (1 + LEAST_SHARE))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, path string, own array<string>, cosine double"
     own = materialise(rows.mapInArrow(_match(weight), schema).withColumn("directory", _directory(F.col("path"))), "notices")
 

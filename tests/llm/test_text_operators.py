@@ -164,3 +164,17 @@ def test_licences_come_from_the_nearest_directory(spark):
         1: (["MIT"], "a/LICENSE"), 2: (["CC-BY-NC-4.0"], "a/b"), 3: (["CC-BY-NC-4.0"], "a/b/COPYING.txt"), 4: (["Apache-2.0"], "a/y.txt"),
         5: (["MIT"], "a"), 6: ([], None), None: ([], None), 8: ([], None),
     }
+
+
+@pytest.mark.parametrize("others", [10, 3000])
+def test_notices_are_found_among_other_words_in_any_number_of_texts(spark, others):
+    texts = {
+        "This library is released under the MIT License.": ["MIT"],
+        "Copyright 2021 Example Inc. Released under the MIT License.": ["MIT"],
+        "Written by somebody.\n# Licensed under the\n# Apache License,\n# Version 2.0.\nimport this": ["Apache-2.0"],
+        "Licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "We met under the old bridge near the river.": [],
+    }
+    rows = [(k, "x", text) for k, text in enumerate([*texts, *("The weather of the day was good under the sun." for _ in range(others))])]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).where(F.col("id") < len(texts))
+    assert {r.id: r.licences for r in found.collect()} == dict(enumerate(texts.values()))
