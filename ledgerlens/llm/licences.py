@@ -2,14 +2,18 @@
 
 Every run of words as long as a licence template, every line and every text as a
 whole is compared with the template by the cosine of sparse TF-IDF vectors.  So a
-notice is found wherever its lines break and whatever stands beside it.  A file without a notice takes the licence of
+notice is found wherever its lines break and whatever stands beside it.  Where a
+licence text opens, the words that follow are compared with the whole text; those
+of a whole licence don't count as notices of the other licences they name.  A file without a notice takes the licence of
 the nearest directory above it that holds a licence file, found by joining
 directories with their ancestors.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files as package_files
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +39,17 @@ TEMPLATES = (
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU General Public License, Version 2, June 1991."),
+    ("GPL-3.0", "GNU General Public License, Version 3, 29 June 2007."),
+    ("GPL-1.0-or-later", "Licensed under the GNU General Public License."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-2.0-or-later", "Licensed under the GNU Lesser General Public License."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."),
@@ -46,7 +59,12 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License."),
+    ("CC-BY-SA-4.0", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License."),
+    ("CC-BY-NC-4.0", "You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License."),
 )
+#: So many of its first words show where a licence text begins.
+OPENING = 40
 _LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 
 
@@ -54,12 +72,26 @@ def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
 
 
+def _licence_texts() -> list[tuple[str, str]]:
+    """Whole licence texts by SPDX identifier."""
+    found = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in package_files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    # The Affero licence is the GPL under another name but for its preamble and section 13.
+    affero = re.sub(r"(?i)\bGNU\s+General\b", "GNU Affero General", dict(found)["GPL-3.0"]).replace("29 June", "19 November")
+    return sorted([*found, ("AGPL-3.0", affero)])
+
+
+_TEXTS = _licence_texts()
+#: The licences of all templates: notices, then the openings of the licence texts, then these texts.
+_NAMES = [name for name, _ in (*TEMPLATES, *_TEXTS, *_TEXTS)]
+
+
 def _vocabulary() -> tuple[np.ndarray, np.ndarray]:
     """The templates' distinct words, sorted, and how often each template has each of them."""
-    words, at = _hashes(pa.array([text for _, text in TEMPLATES]))
-    distinct, place = np.unique(words, return_inverse=True)
-    of = np.repeat(np.arange(len(TEMPLATES)), np.diff(at))
-    return distinct, np.bincount(of * len(distinct) + place, minlength=len(TEMPLATES) * len(distinct)).reshape(len(TEMPLATES), -1)
+    words, at = _hashes(pa.array([text for _, text in (*TEMPLATES, *_TEXTS)]))
+    parts = np.split(words, at[1:-1])
+    parts[len(TEMPLATES) :] = [text[:OPENING] for text in parts[len(TEMPLATES) :]] + parts[len(TEMPLATES) :]
+    distinct = np.unique(words)
+    return distinct, np.array([np.bincount(np.searchsorted(distinct, part), minlength=len(distinct)) for part in parts])
 
 
 _WORDS, _TEMPLATE_COUNTS = _vocabulary()
@@ -125,7 +157,7 @@ def _match(weight: np.ndarray):
         total = np.append(0, np.cumsum(square[place]))
         # Repeated words only lengthen a vector, so these lengths are never too large.
         length = np.sqrt(total[end] - total[start])
-        for template, (gain, size) in enumerate(zip(gains, sizes)):
+        for template, (gain, size) in enumerate(zip(gains[: -len(_TEXTS)], sizes)):
             dot = np.append(0, np.cumsum(gain[place]))
             fixed = np.flatnonzero(dot[size:] - dot[:-size] >= (LEAST_COSINE - 1e-6) * np.sqrt(total[size:] - total[:-size]))
             fixed = fixed[fixed + size <= text_end[fixed]]
@@ -135,7 +167,22 @@ def _match(weight: np.ndarray):
             near = cosine >= LEAST_COSINE
             yield from zip(cosine[near].round(6).tolist(), [template] * int(near.sum()), a[near].tolist(), b[near].tolist())
 
+    def whole(place: np.ndarray, at: np.ndarray, notices: list) -> Iterator[tuple[float, int, int, int]]:
+        """The same for whole licence texts, which begin where their openings were found."""
+        seen = set()
+        for _, template, start, _ in notices:
+            step = start // OPENING
+            if template < len(TEMPLATES) or (template, step) in seen:
+                continue
+            seen |= {(template, step + k) for k in (-1, 0, 1)}
+            text = template + len(_TEXTS)
+            end = min(start + sizes[text], at[np.searchsorted(at, start, "right")])
+            cosine = _cosines(place, np.array([start]), np.array([end]), gains[text], square)[0]
+            if cosine >= LEAST_COSINE:
+                yield round(float(cosine), 6), text, start, int(end)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = lambda x: (-x[0], x[2] - x[3], x[1])
         for batch in pieces(batches, "text"):
             lines, text_of = _by_line(batch.column("text"))
             words, line_at = _hashes(lines)
@@ -143,12 +190,13 @@ def _match(weight: np.ndarray):
             place, known = _places(words)
             place = np.where(known, place, len(_WORDS))
             taken, own, best = np.zeros(len(place), bool), [set() for _ in range(batch.num_rows)], np.zeros(batch.num_rows)
-            # Notices share many words: of those that overlap only the most similar one counts.
-            for cosine, template, start, end in sorted(similar(place, at, line_at), key=lambda x: (-x[0], x[2] - x[3], x[1])):
+            notices = sorted(similar(place, at, line_at), key=order)
+            # Licences share many words: of those that overlap only the most similar one counts, whole texts first.
+            for cosine, template, start, end in [*sorted(whole(place, at, notices), key=order), *notices]:
                 if taken[start:end].mean() <= MOST_SHARED:
                     taken[start:end] = True
                     text = int(np.searchsorted(at, start, "right")) - 1
-                    own[text].add(TEMPLATES[template][0])
+                    own[text].add(_NAMES[template])
                     best[text] = max(best[text], cosine)
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("path"), pa.array(map(sorted, own), pa.list_(pa.string())), pa.array(best)], ["id", "path", "own", "cosine"])
 

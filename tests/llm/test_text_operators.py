@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import os
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -178,3 +179,15 @@ def test_notices_are_found_among_other_words_in_any_number_of_texts(spark, other
     rows = [(k, "x", text) for k, text in enumerate([*texts, *("The weather of the day was good under the sun." for _ in range(others))])]
     found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).where(F.col("id") < len(texts))
     assert {r.id: r.licences for r in found.collect()} == dict(enumerate(texts.values()))
+
+
+def test_whole_licences_and_wrapped_headers_are_recognised(spark):
+    texts = dict(licences._licence_texts())
+    head = "{} License\n\nCopyright (c) 2020 Jane Doe\n\n"  # a made-up holder
+    rows = [(name, [name], head.format(name.split("-")[0]) + text if len(text) < 3000 else text) for name, text in texts.items()]
+    rows += [(f"{name} wrapped", [name], textwrap.fill(text, 60)) for _, (name,), text in rows]
+    rows += [(f"{name} in code", [name], "import this\n" * 30 + textwrap.indent(text, "# ") + "\nprint(1)" * 300) for _, (name,), text in rows[: len(texts)]]
+    rows += [(f"{name} notice", [name], "x = 1\n" + textwrap.indent(textwrap.fill(text, 50), " * ") + "\ny = 2") for name, text in licences.TEMPLATES]
+    rows += [("title", ["GPL-1.0-or-later"], "GNU GENERAL PUBLIC LICENSE"), ("title 2", ["GPL-2.0"], "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991")]
+    found = licences.scan_licences(spark.createDataFrame([(k, f"{k}/LICENSE", text) for k, (_, _, text) in enumerate(rows)], "doc_id long, path string, text string"))
+    assert {k: r for k, r in ((rows[r.id][0], (r.licences, rows[r.id][1])) for r in found.collect()) if r[0] != r[1]} == {}
