@@ -3,6 +3,8 @@
 Under each random permutation of the shingles both the least and the greatest
 value are kept, so a signature of 2k values needs k hash evaluations.  Six
 signature values make a band, and documents that agree in a band are compared.
+In very small sets both values agree less often, so these also meet in buckets of
+single shingles, of which similar sets always share one.
 
 Groups of copies never meet in one task.  Equal word sequences first collapse to
 one representative.  The least member heads its bucket.  A document is first
@@ -28,8 +30,11 @@ from ledgerlens.llm.words import mix, ngram_hashes, pieces, shingle_sets, word_h
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-#: Bands and values in each: a pair at the limit of 0.75 shares a band with probability 0.9997.
+#: Bands and values in each: a pair of large sets at the limit of 0.75 shares a band with probability 0.9997,
+#: one of more than SMALL_SET shingles together with 0.9995.
 BANDS, BAND_VALUES = 42, 6
+#: Sets of at most so many shingles also get buckets of single shingles.
+SMALL_SET = 16
 #: A task keeps the sets it compares up to so many shingles.
 KEPT_SHINGLES = 1 << 22
 #: A shingle with more holders counts as common.
@@ -59,6 +64,15 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return mix((mix(values + np.uint64(1)) * _PLACE[:, None]).sum(axis=0, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def single_shingles(shingles: np.ndarray) -> np.ndarray:
+    """Bucket keys of the least shingles of a small sorted set; any two similar sets share one of them."""
+    if len(shingles) > SMALL_SET:
+        return np.zeros(0, np.int64)
+    # Similar sets share at least this many, so they can't differ in all of the others and one more.
+    shared = -(-SIMILARITY_PERCENT * len(shingles) // 100)
+    return mix(shingles[: len(shingles) - shared + 1] + np.uint64(BANDS)).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         sizes, first, second, bands = [], [], [], []
@@ -68,7 +82,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Two sums over (word, place) name the word sequence.
             first.append(int(mix(words + place * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).view(np.int64)))
             second.append(int(mix(words ^ mix(place)).sum(dtype=np.uint64).view(np.int64)))
-            bands.append(band_hashes(shingles) if len(shingles) else np.zeros(0, np.int64))
+            bands.append(np.concatenate([band_hashes(shingles), single_shingles(shingles)]) if len(shingles) else np.zeros(0, np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
             ["id", "n_shingles", "k1", "k2", "bands"],

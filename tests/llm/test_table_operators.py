@@ -60,6 +60,13 @@ def test_copies_edited_in_different_places_equal_brute_force(spark):
     assert 1 < len(set(components.values())) < len(texts)
 
 
+def test_very_short_copies_are_always_linked(spark):
+    """Three of four shingles are shared; about one pair in 270 has no band in common."""
+    rows = [(2 * i + cut, " ".join(f"w{i}x{k}" for k in range(8 - cut))) for i in range(1500) for cut in (0, 1)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("component_id <> id - id % 2").count() == 0
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
