@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import pieces, text_column, utf8, word_hashes
 
-#: About so many labelled documents are learnt from, and of each at most so many lines in a row.
-TRAINING_DOCUMENTS, TRAINING_LINES = 4000, 128
+#: About so many labelled documents are learnt from, each with all its lines.
+TRAINING_DOCUMENTS = 4000
 ROUNDS, STEP, PENALTY = 150, 0.1, 1e-4
 
 _KINDS = 6  # letters, capitals, digits, signs, bars, marks that end a clause
@@ -140,9 +140,7 @@ def _train(documents: list[tuple[int, np.ndarray]]) -> dict:
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         x, _, first = line_features(batch.column("text"))
-        # Of a long document a stretch from its middle is learnt from.
-        cut = [(a + max(0, b - a - TRAINING_LINES) // 2, b) for a, b in zip(first[:-1], first[1:])]
-        lines = [x[a : min(b, a + TRAINING_LINES)].tobytes() for a, b in cut]
+        lines = [x[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(lines, pa.binary())], ["label", "lines"])
 
 

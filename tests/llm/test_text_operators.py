@@ -136,6 +136,15 @@ def test_line_field_marginals_equal_enumeration():
     np.testing.assert_allclose(found[:, 1], good / total, rtol=1e-9)
 
 
+def test_quality_is_learnt_from_openings_and_endings_too(spark):
+    # Made-up documents that differ only far from their middle.
+    middle, bad = ["The river runs through the old town."] * 400, ["BUY | NOW | $$$ 99 !!!"] * 60
+    rows = [("\n".join([f"Day {k} was calm.", *(bad if k % 2 else []), *middle, *(bad if k % 2 else [])]), 1 - k % 2) for k in range(40)]
+    score = line_quality.quality_score(line_quality.fit_quality(spark.createDataFrame(rows, "text string, label int")))
+    found = spark.createDataFrame([("\n".join(bad),), ("\n".join(middle),)], "text string").select(score("text").alias("score")).collect()
+    assert found[0].score < 0.2 < 0.5 <= found[1].score
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     quality = line_quality.document_quality(spark, sf001).where("held_out")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
