@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import spend_band
 
 
 def customer_profile(payments: DataFrame) -> DataFrame:
@@ -33,7 +32,3 @@ def frequency(profile: DataFrame, metric: str, name: str | None = None) -> DataF
         .agg(F.count("customer_id").alias("number_customers"))
         .orderBy(F.col(out).asc_nulls_first())
     )
-
-
-def with_spend_band(profile: DataFrame, total: str = "total_amount") -> DataFrame:
-    return profile.withColumn("charged_amount_range", spend_band(total))

@@ -128,13 +128,13 @@ def status_channel_platform_cube(spark: SparkSession, root: str) -> DataFrame:
     return subtotals.where("not (status_all and channel_all and platform_all)").union(total)
 
 
-def _promotion_code():
+def promotion_code():
     """The promotion code in upper case without surrounding white space of any kind; NULL if nothing is left."""
     return F.nullif(F.upper(F.regexp_replace("promotion_id", r"^\s+|\s+$", "")), F.lit(""))
 
 
 def _promoted():
-    return _promotion_code().isNotNull()
+    return promotion_code().isNotNull()
 
 
 def promotion_usage_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -156,7 +156,7 @@ def promotion_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per promotion code: successful uses, customers reached, discount and amount charged."""
     t = Tables(spark, root)
     ok = successful(t.facts(), t.status)
-    coded = ok.withColumn("promotion_code", _promotion_code()).where("promotion_code is not null")
+    coded = ok.withColumn("promotion_code", promotion_code()).where("promotion_code is not null")
     return coded.groupBy("promotion_code").agg(
         F.count(F.lit(1)).alias("uses"),
         F.countDistinct("customer_id").alias("customers"),

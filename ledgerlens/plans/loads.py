@@ -65,7 +65,7 @@ def merge_delivery(state: DataFrame | None, delivery: DataFrame) -> DataFrame:
     ).select("transaction_id", "row.*", "attempts")
 
 
-def _files(spark: SparkSession, t: Tables) -> DataFrame:
+def stored_files(spark: SparkSession, t: Tables) -> DataFrame:
     """The stored files of all deliveries: ``(year, path, length, modified)``; their content is not read."""
     found = [
         spark.read.format("binaryFile").load(t.path(f"fact_transaction_{y}")).select(
@@ -87,7 +87,7 @@ def incremental_transaction_merge(spark: SparkSession, root: str, base: str | No
     """
     t = Tables(spark, root)
     out = outputs.job_root(spark, "incremental_transaction_merge", root, base)
-    stored = _files(spark, t)
+    stored = stored_files(spark, t)
     current = outputs.latest_version(spark, out, "state", marker="files/_SUCCESS")
     if current and not spark.read.parquet(f"{current}/files").exceptAll(stored).isEmpty():
         current = None

@@ -67,21 +67,11 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
         F.sum("extra").cast("long").alias("repeated_rows"),
         F.count(F.when(F.col("transaction_id").isNotNull() & (F.col("copies") > 1), 1)).alias("repeated_ids"),
     )
-    return simple.join(repeats, "source_year", "left").select(
-        F.col("source_year").cast("int"),
-        "rows",
-        "null_transaction_id",
-        "null_customer_id",
-        "null_scenario_id",
-        "null_charged_amount",
-        "unknown_scenario",
-        "unknown_status",
-        "unknown_channel",
-        "unknown_platform",
-        "negative_amount",
-        F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"),
-        F.coalesce("repeated_ids", F.lit(0)).cast("long").alias("repeated_ids"),
-        "off_year_rows",
+    # A year without rows has a row of zeros.
+    years = spark.createDataFrame([(y,) for y in YEARS], "source_year int")
+    counts = [c for c in simple.columns if c not in ("source_year", "off_year_rows")] + ["repeated_rows", "repeated_ids", "off_year_rows"]
+    return years.join(simple, "source_year", "left").join(repeats, "source_year", "left").select(
+        "source_year", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
     )
 
 

@@ -8,15 +8,20 @@ declared schema, so Catalyst still prunes columns and pushes filters down.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+import sys
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyarrow import parquet as pq
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.sources.schemas import (
-    FACT_COLUMNS,
     FACT_SCHEMA,
     LOOKUP_BROADCAST_MAX_ROWS,
     LOOKUP_SCHEMAS,
@@ -57,28 +62,70 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def _stored_type(column) -> str:
+    """The Spark type, by name, of one Parquet column; its Parquet types if Spark has no flat type for it."""
+    logical = json.loads(column.logical_type.to_json())
+    kind = (column.physical_type, logical["Type"])
+    if kind == ("INT64", "Timestamp") and logical["timeUnit"] != "nanoseconds":
+        return "timestamp" if logical["isAdjustedToUTC"] else "timestamp_ntz"
+    if kind in (("INT32", "Int"), ("INT64", "Int")) and logical["isSigned"]:
+        return {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"}[logical["bitWidth"]]
+    plain = {
+        ("INT32", "None"): "int",
+        ("INT64", "None"): "bigint",
+        ("INT96", "None"): "timestamp",
+        ("BYTE_ARRAY", "None"): "binary",
+        ("BYTE_ARRAY", "String"): "string",
+        ("BYTE_ARRAY", "Enum"): "string",
+        ("BYTE_ARRAY", "JSON"): "string",
+    }
+    return plain.get(kind, " ".join(kind))
+
+
+def _stored_types(path: str) -> dict[str, str]:
+    """Column names and types from the footer of one file, in any store that pyarrow reaches."""
+    store, inner = fs.FileSystem.from_uri(path)
+    with store.open_input_file(inner) as file:
+        footer = pq.ParquetFile(file).schema
+        return {c.path: _stored_type(c) for c in map(footer.column, range(len(footer)))}
+
+
+def _differences(stored: dict[str, str], declared: dict[str, str]) -> str:
+    return "; ".join(
+        f"missing column {name}" if name not in stored else f"column {name} is {stored[name]}, declared {kind}"
+        for name, kind in declared.items()
+        if stored.get(name) != kind
+    )
+
+
 def _check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Check every file of a dataset; files that already passed are not opened again.
+    """Check every file of a dataset in one job, whose tasks read the footers.
 
-    Spark reads the footers in tasks, for several files at a time.
+    Only files that differ come back to the driver.  Where a store is one that only
+    Spark's own readers reach, Spark reads those footers, one file at a time.
     """
-    declared = schema.json()
-    new = [f for f in spark.read.parquet(path).inputFiles() if (file_signature(spark, f), declared) not in _SCHEMA_OK]
-    with ThreadPoolExecutor(8) as pool:
-        stored = list(pool.map(lambda f: spark.read.parquet(f).schema, new))
+    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch.column("path").to_pylist():
+                try:
+                    problem = _differences(_stored_types(file), declared)
+                except (OSError, pa.ArrowInvalid, pa.ArrowNotImplementedError):
+                    problem = None
+                if problem != "":
+                    found.append((file, problem))
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in zip(*found)] or [pa.array([], pa.string())] * 2, ["path", "problem"])
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have this package
+    files = spark.read.format("binaryFile").load(path).select("path")
     problems = []
-    for file, found in zip(new, stored):
-        types = {f.name: f.dataType for f in found.fields}
-        own = []
-        for field in schema.fields:
-            if field.name not in types:
-                own.append(f"missing column {field.name}")
-            elif types[field.name] != field.dataType:
-                own.append(f"column {field.name} is {types[field.name].simpleString()}, declared {field.dataType.simpleString()}")
-        if own:
-            problems.append(f"{file}: " + "; ".join(own))
-        else:
-            _SCHEMA_OK[(file_signature(spark, file), declared)] = True
+    for file, problem in files.mapInArrow(check, "path string, problem string").collect():
+        if problem is None:
+            problem = _differences({f.name: f.dataType.simpleString() for f in spark.read.parquet(file).schema.fields}, declared)
+        if problem:
+            problems.append(f"{file}: {problem}")
     if problems:
         raise SchemaMismatch("\n".join(problems))
 
@@ -149,8 +196,3 @@ class Tables:
     @property
     def platform(self) -> DataFrame:
         return self.lookup("dim_platform")
-
-
-def fact_columns() -> list[Column]:
-    """The eleven fact columns, in declared order."""
-    return [F.col(c) for c in FACT_COLUMNS]

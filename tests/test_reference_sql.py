@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import breakdowns, customers, quality, reports, trends
+from ledgerlens.plans import breakdowns, customers, incidents, mart, quality, reports, trends, value
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = [reports, quality, customers, trends, breakdowns]
+MODULES = [reports, quality, customers, trends, breakdowns, incidents, value, mart]
 
 
 def _pairs():

@@ -37,7 +37,7 @@ def copy_tables(source: str, target: str, as_folder: str) -> None:
         if name == as_folder:
             os.mkdir(path)
             path = os.path.join(path, "part-0.parquet")
-        shutil.copy(os.path.join(source, f"{name}.parquet"), path)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), path)
 
 
 def test_merge_takes_up_later_and_replaced_files(spark, sf001, scratch, tmp_path):
@@ -47,9 +47,9 @@ def test_merge_takes_up_later_and_replaced_files(spark, sf001, scratch, tmp_path
     )
     assert check()
     later = os.path.join(tmp_path, "fact_transaction_2020.parquet", "part-1.parquet")
-    shutil.copy(os.path.join(sf001, "fact_transaction_2019.parquet"), later)
+    shutil.copyfile(os.path.join(sf001, "fact_transaction_2019.parquet"), later)
     assert check() and check()
-    shutil.copy(os.path.join(sf001, "fact_transaction_2020.parquet"), later)
+    shutil.copyfile(os.path.join(sf001, "fact_transaction_2020.parquet"), later)
     assert check()
 
 
@@ -101,7 +101,7 @@ def test_ingest_keeps_every_row_and_rerun_replaces(spark, sf001, scratch):
 def test_drifted_schema_is_rejected(spark, sf001, tmp_path):
     folder = str(tmp_path)
     for name in ["fact_transaction_2020", "dim_scenario", "dim_status", "dim_payment_channel", "dim_platform"]:
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     drifted = spark.read.parquet(os.path.join(sf001, "fact_transaction_2019.parquet")).withColumn(
         "status_id", F.col("status_id").cast("string")
     ).drop("charged_amount")
