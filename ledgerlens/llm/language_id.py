@@ -84,9 +84,9 @@ def fit_languages(labelled: DataFrame) -> dict:
     frequency = {r.place: r.n for r in full.select("text").mapInArrow(_document_frequencies, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()}
     texts = frequency.get(PLACES, 0)
     idf = np.log((1 + texts) / (1 + np.array([frequency.get(k, 0) for k in range(PLACES)]))).astype(np.float32) + np.float32(0.1)
-    share = full.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(SAMPLE_PER_LANGUAGE)) / F.count("*")).alias("share"))
+    share = full.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(SAMPLE_PER_LANGUAGE)) / F.count_distinct(F.xxhash64("text"))).alias("share"))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    # Equal texts are chosen together, so one of them is enough.
+    # Equal texts count once and are chosen together, so one of them is enough.
     sample = full.join(F.broadcast(share), "lang").where(chosen).select("lang", "text").distinct()
     found = sample.groupBy("lang").applyInPandas(_cluster(idf), "lang string, centre array<float>, least_cosine double").collect()
     found.sort(key=lambda r: (r.lang, r.centre))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import materialise
 from ledgerlens.llm.words import pieces, text_column, utf8, word_hashes
 
 #: About so many labelled documents are learnt from, each with all its lines.
@@ -144,6 +145,12 @@ def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(lines, pa.binary())], ["label", "lines"])
 
 
+def _chosen(texts: DataFrame, hashed: str) -> DataFrame:
+    """Some :data:`TRAINING_DOCUMENTS` of the distinct texts, told apart by their hash; equal texts are chosen together."""
+    share = min(1.0, TRAINING_DOCUMENTS / max(texts.select(hashed).distinct().count(), 1))
+    return texts.where(F.pmod(F.col(hashed), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def fit_quality(labelled: DataFrame) -> dict:
     """Learn from ``labelled(text, label)``, where label 1 is good and 0 is bad.
 
@@ -151,8 +158,10 @@ def fit_quality(labelled: DataFrame) -> dict:
     Without both labels the model has no preference beyond their share.
     """
     full = labelled.select("text", F.col("label").cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    share = min(1.0, TRAINING_DOCUMENTS / max(full.count(), 1))
-    chosen = full.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return _fitted(_chosen(full.withColumn("hash", F.xxhash64("text")), "hash"))
+
+
+def _fitted(chosen: DataFrame) -> dict:
     rows = chosen.select("label", "text").distinct().mapInArrow(_sample_features, "label int, lines binary").collect()
     documents = sorted((r.label, bytes(r.lines)) for r in rows if r.lines)
     if len({label for label, _ in documents}) < 2:
@@ -183,10 +192,11 @@ def learnt_quality(spark: SparkSession, root: str, learnt_from=None) -> dict:
     """The model of the labelled documents under ``root``, or of those whose doc_id meets ``learnt_from``."""
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label")).where("label is not null").distinct()
     labels = labels if learnt_from is None else labels.where(learnt_from)
-    share = min(1.0, 2 * TRAINING_DOCUMENTS / max(labels.count(), 1))
-    # Ids are thinned out before their texts are read from the large table.
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    return fit_quality(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    docs = spark.read.parquet(f"{root}/documents.parquet").where("text is not null").select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    # Hashes stand for the texts until it is known which are learnt from.
+    known = docs.select("doc_id", "hash").join(labels.where("label in (0, 1)"), "doc_id").select("hash", F.col("label").cast("int").alias("label")).distinct()
+    chosen = materialise(_chosen(known, "hash"), "labelled-texts")
+    return _fitted(docs.join(F.broadcast(chosen), "hash"))  # about TRAINING_DOCUMENTS rows
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -41,14 +41,22 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_column: str = "d
     """
     key = F.lpad(F.bin(F.xxhash64(F.col(id_column))), 64, "0")
     row = F.lpad(F.bin(F.xxhash64(F.col(id_column), F.monotonically_increasing_id())), 64, "0")
-    rows = materialise(
+    return _placed(
         docs.select(
             F.col(id_column).alias("id"),
             F.coalesce(F.octet_length(F.col(text_column)), F.lit(0)).cast("long").alias("n_bytes"),
             F.concat(F.substring(key, 1, 32), F.substring(row, 1, 32)).alias("bits"),
         ),
-        "sizes",
+        limit,
     )
+
+
+def _placed(rows: DataFrame, limit: int) -> DataFrame:
+    """``(id, n_bytes, shard)`` for rows of ``(id, n_bytes, bits)``.
+
+    Rows that still share all 64 bits in a bucket above the limit get a shard each.
+    """
+    rows = materialise(rows, "sizes")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     top, depth = 0, min(64, max(0, math.ceil(math.log2(max(total, 1) / limit))) + SPARE_BITS)
     done = []
@@ -56,9 +64,12 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, id_column: str = "d
         directory = materialise(_directory(rows, top, depth, limit), "directory")
         placed = rows.join(directory, F.substring("bits", 1, depth) == F.col("cell"))
         done.append(placed.where("shard_bits is not null").select("id", "n_bytes", F.expr("substring(bits, 1, shard_bits)").alias("shard")))
-        if depth == 64 or directory.where("shard_bits is null").isEmpty():
+        if directory.where("shard_bits is null").isEmpty():
             break
         rows = materialise(placed.where("shard_bits is null").select("id", "n_bytes", "bits"), "sizes")
+        if depth == 64:
+            done.append(rows.select("id", "n_bytes", F.concat_ws("-", "bits", F.monotonically_increasing_id()).alias("shard")))
+            break
         top, depth = depth, min(64, depth + 2 * SPARE_BITS)
     out = done[0]
     for part in done[1:]:

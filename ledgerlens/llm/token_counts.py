@@ -1,124 +1,33 @@
 """Count byte-level BPE tokens with finite-state transducers.
 
-Two transducers do the work.  The first reads character classes and marks where
-the tokenizer's pattern cuts a text into pieces.  It has few states, so each
-fixed-length chunk of a text gives a map from every entry state to an exit state;
-a parallel prefix scan composes the maps, and all chunks are then marked at once.
-The second reads a piece's bytes.  Each transition carries the change in the
-number of tokens that the prefix read so far encodes to; a longer token that
-replaces shorter ones carries a negative number.  Its transitions are compiled
-from the vocabulary when a text first needs them.
+One transducer cuts the texts into pieces (:mod:`ledgerlens.llm.cutting`).  Another
+reads a piece's bytes.  Each transition carries the change in the number of tokens that
+the prefix read so far encodes to; a longer token that replaces shorter ones carries a
+negative number.  Its transitions are compiled from the vocabulary when a text first
+needs them.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.cutting import cut_texts, special_tokens
 from ledgerlens.llm.words import pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-CHUNK = 256
 #: Beyond so many compiled states a task starts compiling anew, which bounds its memory.
 MOST_STATES = 250_000
 
-# Character classes. The letters of 's 't 'm 'd 're 've 'll are told apart.
-END, LETTER, NUMBER, SPACE, OTHER_SPACE, QUOTE, SIGN, SUFFIX, R, V, E, L = range(12)
-# What the current piece is so far.
-START, WORD, DIGITS, SIGNS, QUOTED, QUOTED_R, QUOTED_V, QUOTED_L, DONE, ONE_SPACE, ONE_OTHER, SPACES, SPACES_OTHER = range(13)
-# Marks: a piece begins at this character, or at the one before it.
-HERE, BEFORE = 1, 2
-
-
-def _splitter() -> tuple[np.ndarray, np.ndarray]:
-    """Next state and marks for each state and character class."""
-    letters = {LETTER, SUFFIX, R, V, E, L}
-    fresh = {END: START, NUMBER: DIGITS, SPACE: ONE_SPACE, OTHER_SPACE: ONE_OTHER, QUOTE: QUOTED, SIGN: SIGNS} | dict.fromkeys(letters, WORD)
-    after_space = fresh | {QUOTE: SIGNS}
-    following = np.zeros((13, 12), np.intp)
-    marks = np.zeros((13, 12), np.uint8)
-    for state in range(13):
-        for kind in range(12):
-            to, mark = fresh[kind], HERE
-            space, solid = kind in (SPACE, OTHER_SPACE), kind not in (SPACE, OTHER_SPACE, END)
-            if state == WORD and kind in letters or state == DIGITS and kind == NUMBER:
-                mark = 0
-            elif state in (SIGNS, QUOTED) and kind in (SIGN, QUOTE):
-                to, mark = SIGNS, 0
-            elif state == QUOTED and kind in (SUFFIX, R, V, L):
-                to, mark = {SUFFIX: DONE, R: QUOTED_R, V: QUOTED_V, L: QUOTED_L}[kind], 0
-            elif (state, kind) in ((QUOTED_R, E), (QUOTED_V, E), (QUOTED_L, L)):
-                to, mark = DONE, 0
-            elif state in (QUOTED_R, QUOTED_V, QUOTED_L):  # no contraction: the letter began a word
-                mark = BEFORE if kind in letters else BEFORE | HERE
-            elif state >= ONE_SPACE and space:
-                to, mark = (SPACES if kind == SPACE else SPACES_OTHER), 0
-            elif state >= ONE_SPACE and solid:  # the last white space leaves the run; a blank joins what follows
-                joins = state in (ONE_SPACE, SPACES)
-                to = after_space[kind] if joins else fresh[kind]
-                mark = (0 if joins else HERE) | (BEFORE if state in (SPACES, SPACES_OTHER) else 0)
-            following[state, kind], marks[state, kind] = to, mark
-    return following, marks
-
-
-_NEXT, _MARKS = _splitter()
-
-
-@lru_cache(maxsize=1)
-def _classes() -> np.ndarray:
-    """The class of every code point."""
-    out = np.full(sys.maxunicode + 1, SIGN, np.uint8)
-    for i in range(sys.maxunicode + 1):
-        major = unicodedata.category(chr(i))[0]
-        if major in "LN":
-            out[i] = LETTER if major == "L" else NUMBER
-    for c in regex.findall(r"\s", "".join(map(chr, range(0x3001)))):
-        out[ord(c)] = OTHER_SPACE
-    for kind, characters in ((SPACE, " "), (QUOTE, "'"), (SUFFIX, "stmd"), (R, "r"), (V, "v"), (E, "e"), (L, "l")):
-        for c in characters:
-            out[ord(c)] = kind
-    return out
-
-
-def piece_starts(kinds: np.ndarray) -> np.ndarray:
-    """Whether a piece begins at each character, from the classes of texts that each close with END."""
-    n = len(kinds)
-    chunks = np.full((-(-n // CHUNK), CHUNK), END, np.intp)
-    chunks.ravel()[:n] = kinds
-    columns = np.ascontiguousarray(chunks.T)
-    table = _NEXT.ravel()
-    # The state in which each chunk ends, for each state in which it may begin.
-    state = np.repeat(np.arange(13)[:, None], len(chunks), axis=1)
-    for column in columns:
-        state = table.take(state * 12 + column)
-    # Prefix scan: after step k, a map spans the 2**k chunks up to its own.
-    step = 1
-    while step < len(chunks):
-        state[:, step:] = np.take_along_axis(state[:, step:], state[:, :-step], axis=0)
-        step *= 2
-    now = np.concatenate(([START], state[START, :-1]))
-    marks = np.empty_like(columns, np.uint8)
-    for k, column in enumerate(columns):
-        at = now * 12 + column
-        marks[k] = _MARKS.ravel().take(at)
-        now = table.take(at)
-    marks = marks.T.ravel()[:n]
-    begins = (marks & HERE).astype(bool)
-    begins[:-1] |= (marks[1:] & BEFORE).astype(bool)
-    return begins
-
 
 class TokenTransducer:
     """Counts the tokens of byte strings for one byte-level BPE vocabulary.
@@ -218,35 +127,23 @@ class TokenTransducer:
 
 
 @lru_cache(maxsize=2)
-def _transducer(path: str) -> tuple[TokenTransducer, regex.Pattern]:
-    added = [t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values()]
-    return TokenTransducer(path), regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True))))
+def _transducer(path: str) -> TokenTransducer:
+    return TokenTransducer(path)
 
 
 def count_tokens(texts: list[str], path: str) -> np.ndarray:
     """The number of tokens of each text; a special token's string in a text counts as that token."""
-    transducer, special = _transducer(path)
+    transducer = _transducer(path)
     if len(transducer.states) > MOST_STATES:
         transducer.forget()
-    parts, owner, total = [], [], np.zeros(len(texts), np.int64)
-    for k, text in enumerate(texts):
-        own = special.split(text) if "<|" in text else [text]
-        total[k] = len(own) - 1
-        parts += own
-        owner += [k] * len(own)
-    raw = "".join([part + "\0" for part in parts]).encode()
-    points = np.frombuffer(raw.decode().encode("utf-32-le"), np.uint32)
-    ends = np.cumsum([len(part) + 1 for part in parts]) - 1
-    kinds = _classes()[points]
-    kinds[ends] = END
-    begins = np.flatnonzero(piece_starts(kinds))
-    byte_at = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)[begins]
-    words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(np.append(byte_at, len(raw)).astype(np.int64)), pa.py_buffer(raw)])
-    solid = kinds[begins] != END
-    distinct = words.filter(pa.array(solid)).dictionary_encode()
-    counts = transducer.count(distinct.dictionary)[distinct.indices.to_numpy()] if solid.any() else np.zeros(0)
-    text_of = np.array(owner)[np.searchsorted(ends, begins[solid])]
-    return total + np.bincount(text_of, counts, len(texts)).astype(np.int64)
+    total = np.zeros(len(texts), np.int64)
+    for found in cut_texts(texts, special_tokens(path)):
+        distinct = found.words.filter(pa.array(~found.special)).dictionary_encode()
+        counts = np.ones(len(found.text), np.int64)
+        if len(distinct):
+            counts[~found.special] = transducer.count(distinct.dictionary)[distinct.indices.to_numpy()]
+        total += np.bincount(found.text, counts, len(texts)).astype(np.int64)
+    return total
 
 
 def token_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None) -> DataFrame:

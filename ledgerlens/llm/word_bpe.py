@@ -1,10 +1,11 @@
 """Encode and decode texts through a table of distinct words.
 
 A word-level byte-pair vocabulary encodes each word alone, so a corpus needs each
-distinct word encoded once.  The table of words has two parts.  The most frequent
-words, a fixed number, are encoded first and travel to every task.  All others are
-brought together by word, encoded once each, and their ids joined back to the texts
-with the place they belong in.  Decoding looks up each id's piece in the vocabulary.
+distinct word encoded once.  Texts are taken in blocks of a bounded number of distinct
+words.  Each block's words are brought together by word with those of all other blocks,
+encoded once, and their ids joined back to the block by the words' positions in it.
+A block's texts, by then rows of word numbers, become ids through that table, and
+decoded texts through the vocabulary's pieces, which the ids are joined to.
 """
 
 from __future__ import annotations
@@ -12,28 +13,24 @@ from __future__ import annotations
 import hashlib
 import os
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.cutting import WORDS_ONLY, cut_texts, special_tokens
 from ledgerlens.llm.words import pieces
 
 VOCABULARY = "word_bpe_49k.json"
-#: So many of the most frequent words are sent to every task; all others are joined.
-FREQUENT_WORDS = 400_000
-#: A task remembers at most so many runs of characters between blanks.
-REMEMBERED = 300_000
-
-# The vocabulary's word pattern, and before it the special tokens, which are cut out first.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: A block ends with the batch of texts that brings it to so many distinct words.
+BLOCK_WORDS = 250_000
+#: So many words are encoded in one call.
+ENCODED_AT_ONCE = 10_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -49,189 +46,166 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=2)
-def _special(path: str) -> tuple[dict[str, int], regex.Pattern]:
-    added = {token.content: i for i, token in _tokenizer(path).get_added_tokens_decoder().items()}
-    return added, regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
-
-
-def solid_runs(text: str, path: str) -> list[str]:
-    """The normalised runs of characters between white space, in order; special tokens stay whole."""
-    added, pattern = _special(path)
-    runs: list[str] = []
-    for part in pattern.split(text) if "<|" in text else [text]:
-        if part in added:
-            runs.append(part)
-            continue
-        # Capital sigma has one lower-case form here, wherever it stands.
-        part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-        # These four are white space to str.split, but not to the vocabulary.
-        runs += regex.split(r"\s+", part) if any(c in part for c in "\x1c\x1d\x1e\x1f") else part.split()
-    return runs
-
-
-def words_in(run: str, path: str) -> list[str]:
-    """The words of one run of characters; white space never stands inside a word."""
-    if run.isascii() and run.isalpha():
-        return [run]
-    return [run] if run in _special(path)[0] else _WORD.findall(run)
+def normalised(text: str) -> str:
+    """The form that the vocabulary's words have; capital sigma has one lower-case form, wherever it stands."""
+    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
 def split_words(text: str, path: str) -> list[str]:
-    """The normalised words of ``text`` in order."""
-    return [word for run in solid_runs(text, path) for word in words_in(run, path)]
-
+    """The normalised words of ``text`` in order; special tokens stay whole."""
+    found = cut_texts([text], special_tokens(path), WORDS_ONLY, normalised)
+    return [word.decode() for part in found for word in part.words.to_pylist()]
 
-def _encode(words: list[str], path: str) -> list[np.ndarray]:
-    return [np.array(e.ids, "<u4") for e in _tokenizer(path).encode_batch(words, add_special_tokens=False)]
 
+def _blocks(batches: Iterator[pa.RecordBatch], path: str, block_words: int) -> Iterator[tuple[int, dict[bytes, int], list[tuple[pa.Array, list[bytes]]]]]:
+    """Blocks of texts of one partition: a key, the number of each distinct word, and ids beside texts as compressed word numbers.
 
-def _count_words(path: str):
-    def table(runs: Counter[str]) -> pa.RecordBatch:
-        counts: Counter[str] = Counter()
-        for run, n in runs.items():
-            for word in words_in(run, path):
-                counts[word] += n
-        repeated = {word: n for word, n in counts.items() if n > 1}
-        return pa.RecordBatch.from_arrays([pa.array(list(repeated), pa.string()), pa.array(list(repeated.values()), pa.int64())], ["word", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: Counter[str] = Counter()
-        for batch in pieces(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                runs.update(solid_runs(text or "", path))
-            if len(runs) > 2 * REMEMBERED:
-                yield table(runs)
-                runs.clear()
-        yield table(runs)
-
-    return count
-
-
-def frequent_word_table(texts: DataFrame, path: str | None = None, size: int = FREQUENT_WORDS) -> DataFrame:
-    """``(word, ids)``: the ``size`` most frequent words of ``texts(text)`` with their ids.
-
-    A word that a task meets only once is not reported to the count.  The counts only
-    choose which words travel to every task, and no result depends on that choice.
+    The key names the words and their order.  If texts come in another order when they
+    are read again, their blocks find no ids instead of wrong ones.
     """
-    path = vocabulary_path(path)
-    counts = texts.select("text").mapInArrow(_count_words(path), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.tobytes() for x in _encode(batch.column("word").to_pylist(), path)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
-
-    top = counts.orderBy(F.desc("n"), "word").limit(size).select("word")
-    return top.repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(encode, "word string, ids binary")
-
-
-def _key(raw: bytes) -> int:
-    """Names a text. Texts that share a key only share their tables of rare words."""
-    return int.from_bytes(hashlib.md5(raw).digest()[:8], "little", signed=True)
-
-
-def encode_and_decode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None, keep: bool = True, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    numbers: dict[bytes, int] = {}
+    texts: list[tuple[pa.Array, list[bytes]]] = []
+    squeeze = zstandard.ZstdCompressor(level=3)
+
+    def key() -> int:
+        name = hashlib.md5(b" ".join(numbers), usedforsecurity=False).digest()[:4]
+        return int.from_bytes(name) << 31 | part
+
+    for batch in pieces(batches, "text"):
+        part = batch.column("part")[0].as_py()
+        of_words, of_texts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for found in cut_texts([text or "" for text in batch.column("text").to_pylist()], special_tokens(path), WORDS_ONLY, normalised):
+            distinct = found.words.dictionary_encode()
+            known = np.array([numbers.setdefault(word, len(numbers)) for word in distinct.dictionary.to_pylist()], np.uint32)
+            of_words.append(known[distinct.indices.to_numpy()])
+            of_texts.append(found.text)
+        ends = np.searchsorted(np.concatenate(of_texts), np.arange(batch.num_rows + 1))
+        planes = np.concatenate(of_words).astype("<u4").view(np.uint8).reshape(-1, 4).T
+        texts.append((batch.column("id"), [squeeze.compress(planes[:, a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])]))
+        if len(numbers) >= block_words:
+            yield key(), numbers, texts
+            numbers, texts = {}, []
+    if texts:
+        yield key(), numbers, texts
+
+
+def _encode(words: list[bytes], path: str) -> list[bytes]:
+    out = []
+    for k in range(0, len(words), ENCODED_AT_ONCE):
+        found = _tokenizer(path).encode_batch_fast([word.decode() for word in words[k : k + ENCODED_AT_ONCE]], add_special_tokens=False)
+        out += [np.array(e.ids, "<u4").tobytes() for e in found]
+    return out
+
+
+class _Table:
+    """The ids of a block's words by number, in one row of ids."""
+
+    def __init__(self, numbers: list[np.ndarray], ids: list[bytes]):
+        order = np.argsort(np.concatenate([np.zeros(0, np.int64), *numbers]))
+        size = np.array([len(x) // 4 for x in ids], np.int64)
+        raw = np.frombuffer(b"".join(ids), "<u4")
+        self.size = size[order]
+        self.start = (np.cumsum(size) - size)[order]
+        self.ids = raw
+        self.texts: np.ndarray | None = None
+
+    def encode(self, words: np.ndarray) -> np.ndarray:
+        if len(words) and words.max() >= len(self.size):
+            raise ValueError("the texts were not the same when they were read again; write them to a table first")
+        size = self.size[words]
+        skipped = np.cumsum(size) - size
+        return self.ids[np.repeat(self.start[words] - skipped, size) + np.arange(size.sum())]
+
+    def decode(self, words: np.ndarray, piece: np.ndarray) -> str:
+        if self.texts is None:
+            joined = piece[self.ids]
+            self.texts = np.array([" ".join(joined[a : a + n]) for a, n in zip(self.start.tolist(), self.size.tolist())], object)
+        return " ".join(self.texts[words])
+
+
+def encode_and_decode(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None, keep: bool = True, decode: bool = True, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Token ids and decoded text of every row: ``(id, n_tokens, ids, decoded, ids_sha256, decoded_sha256)``.
 
     Equals the tokenizers library's ``encode`` without added special tokens and
     its ``decode`` with special tokens kept.  A null text counts as empty: no
     tokens, an empty decoded text.  Repeated rows and null ids are encoded like all
     others; other columns are ignored.  ``keep=False`` leaves ``ids`` and
-    ``decoded`` null where only the digests are wanted.  ``frequent_words`` bounds the
-    words sent to every task; it moves work, not results.
+    ``decoded`` null where only the digests are wanted, and ``decode=False`` all that
+    concerns decoded texts.  ``block_words`` moves work, not results.
     """
     path = vocabulary_path(path)
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    frequent = frequent_word_table(rows, path, frequent_words).toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(*(column.to_pylist() for column in frequent.columns))))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text compressed, under the key by which its rare words are gathered."""
-        squeeze = zstandard.ZstdCompressor(level=6)
-        for batch in pieces(batches, "text"):
-            raw = [(text or "").encode() for text in batch.column("text").to_pylist()]
-            packed = pa.array([squeeze.compress(x) for x in raw], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([_key(x) for x in raw], pa.int64()), packed], ["id", "key", "packed"])
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct rare words of each text, numbered as they first appear in it."""
-        common: set[str] = set()
-        for batch in pieces(batches, "text"):
-            keys, places, words = [], [], []
-            for text in batch.column("text").to_pylist():
-                missing: dict[str, None] = {}
-                for run in solid_runs(text or "", path):
-                    if run not in common:
-                        own = [word for word in words_in(run, path) if word not in known.value]
-                        missing.update(dict.fromkeys(own))
-                        if not own:
-                            common.add(run)
-                keys += [_key((text or "").encode())] * len(missing)
-                places += range(len(missing))
-                words += missing
-            if len(common) > REMEMBERED:
-                common.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(places, pa.int32()), pa.array(words, pa.string())], ["key", "place", "word"])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each word's place in its text and its ids, in one value; equal words stand together."""
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.spark_partition_id().alias("part"))
+    id_type = rows.schema["id"].dataType.simpleString()
+
+    def words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every distinct word of each block, numbered as it first appears there."""
+        for block, numbers, _ in _blocks(batches, path, block_words):
+            n = len(numbers)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(list(numbers), pa.binary())], ["block", "number", "word"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ids of each row's word; equal words stand together and are encoded once."""
         last, last_ids = None, b""
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = [word for word in dict.fromkeys(words) if word != last]
-            ids = {last: last_ids} | {word: x.tobytes() for word, x in zip(new, _encode(new, path))}
-            answers = [place.to_bytes(4, "little") + ids[word] for place, word in zip(batch.column("place").to_pylist(), words)]
+            distinct = batch.column("word").dictionary_encode()
+            words = distinct.dictionary.to_pylist()
+            ids = [last_ids, *_encode(words[1:], path)] if words and words[0] == last else _encode(words, path)
             if words:
-                last, last_ids = words[-1], ids[words[-1]]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(answers, pa.binary())], ["key", "answer"])
+                last, last_ids = words[-1], ids[-1]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("number"), pa.array(ids, pa.binary()).take(distinct.indices)], ["block", "number", "data"])
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, texts in _blocks(batches, path, block_words):
+            for ids, data in texts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(data), block)), ids, pa.array(data, pa.binary())], ["block", "id", "data"])
+
+    def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block's word ids come first and then its texts."""
         expand = zstandard.ZstdDecompressor()
-        tokenizer = _tokenizer(path)
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
         piece = np.empty(max(vocabulary.values()) + 1, object)
-        for content, i in vocabulary.items():
-            piece[i] = content
-        frequent: dict[str, bytes] = {}  # by run
-        for batch in batches:
-            if len(frequent) > REMEMBERED:
-                frequent.clear()
-            ids, counts, decoded, id_digests, text_digests = [], [], [], [], []
-            for packed, answers in zip(batch.column("packed").to_pylist(), batch.column("answers").to_pylist()):
-                own = {int.from_bytes(answer[:4], "little"): answer[4:] for answer in answers or ()}
-                places: dict[str, int] = {}
-                runs = solid_runs(expand.decompress(packed).decode(), path)
-                parts = [frequent.get(run) for run in runs]
-                for k, part in enumerate(parts):
-                    if part is None:
-                        words = words_in(runs[k], path)
-                        parts[k] = b"".join([known.value[w] if w in known.value else own[places.setdefault(w, len(places))] for w in words])
-                        if not places.keys() & words:
-                            frequent[runs[k]] = parts[k]
-                joined = b"".join(parts)
-                numbers = np.frombuffer(joined, "<u4")
-                text = " ".join(piece[numbers])
-                counts.append(len(numbers))
-                id_digests.append(hashlib.sha256(joined).hexdigest())
-                text_digests.append(hashlib.sha256(text.encode()).hexdigest())
-                ids.append(numbers.astype(np.int32) if keep else None)
-                decoded.append(text if keep else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
-                ["id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"],
-            )
+        piece[list(vocabulary.values())] = list(vocabulary)
+        here, numbers, ids, table = None, [], [], None
+        for batch in pieces(batches, "data", limit=1 << 19, rows=1 << 14):
+            block, is_text = batch.column("block").to_numpy(), batch.column("is_text").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(is_text.astype(np.int8)) != 0)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(block)]):
+                if block[a] != here:
+                    here, numbers, ids, table = block[a], [], [], None
+                part = batch.slice(a, b - a)
+                data = part.column("data").to_pylist()
+                if not is_text[a]:
+                    numbers.append(part.column("number").to_numpy())
+                    ids += data
+                    continue
+                if table is None:
+                    table = _Table(numbers, ids)
+                    numbers, ids = [], []
+                counts, kept, decoded, id_digests, text_digests = [], [], [], [], []
+                for packed in data:
+                    words = np.ascontiguousarray(np.frombuffer(expand.decompress(packed), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+                    own = table.encode(words)
+                    counts.append(len(own))
+                    id_digests.append(hashlib.sha256(own.tobytes()).hexdigest())
+                    kept.append(own.astype(np.int32) if keep else None)
+                    text = table.decode(words, piece) if decode else None
+                    text_digests.append(hashlib.sha256(text.encode()).hexdigest() if decode else None)
+                    decoded.append(text if keep else None)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(counts, pa.int64()), pa.array(kept, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())],
+                    ["id", "n_tokens", "ids", "decoded", "ids_sha256", "decoded_sha256"],
+                )
 
-    id_type = rows.schema["id"].dataType.simpleString()
     answers = (
-        rows.select("text").mapInArrow(rare, "key long, place int, word string")
-        .repartition("word").sortWithinPartitions("word").mapInArrow(encode, "key long, answer binary")
-        .groupBy("key").agg(F.collect_set("answer").alias("answers"))
+        rows.mapInArrow(words_of_blocks, "block long, number int, word binary")
+        .repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "block long, number int, data binary")
     )
-    packed = rows.mapInArrow(pack, f"id {id_type}, key long, packed binary")
-    return packed.join(answers, "key", "left").select("id", "packed", "answers").mapInArrow(
-        assemble, f"id {id_type}, n_tokens long, ids array<int>, decoded string, ids_sha256 string, decoded_sha256 string"
+    texts = rows.mapInArrow(texts_of_blocks, f"block long, id {id_type}, data binary")
+    both = answers.withColumn("is_text", F.lit(False)).unionByName(texts.withColumn("is_text", F.lit(True)), allowMissingColumns=True)
+    return both.repartition("block").sortWithinPartitions("block", "is_text").mapInArrow(
+        assembled, f"id {id_type}, n_tokens long, ids array<int>, decoded string, ids_sha256 string, decoded_sha256 string"
     )
 
 

@@ -89,6 +89,12 @@ def test_shards_fit_and_split_no_further_than_needed(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_that_share_all_bits_keep_a_shard_each(spark):
+    rows = spark.createDataFrame([(k, 60, "01" * 32) for k in range(5)] + [(9, 10, "1" * 64)], "id long, n_bytes long, bits string")
+    placed = sharding._placed(rows, 100).collect()
+    assert sorted(r.id for r in placed) == [0, 1, 2, 3, 4, 9] and len({r.shard for r in placed}) == 6
+
+
 def test_vector_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 7)

@@ -7,6 +7,7 @@ import hashlib
 import json
 import os
 import textwrap
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import decontamination, language_id, licences, line_quality, secrets, token_counts, word_bpe
+from ledgerlens.llm import cutting, decontamination, language_id, licences, line_quality, secrets, token_counts, word_bpe
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, word_hashes
 
 #: Made-up texts with the odd cases: null, empty, blank, repeated, very long, special tokens, unusual characters.
@@ -32,16 +33,17 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, id string")
 
 
+@cache
 def tokenizer(name: str) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
-@pytest.mark.parametrize("frequent_words", [1, 3, 1000])  # with few, most words must come back by the join
-def test_word_table_encodes_and_decodes_like_the_library(docs, frequent_words):
+@pytest.mark.parametrize("block_words", [1, 30, 100_000])  # with few, nearly every text is a block of its own
+def test_word_table_encodes_and_decodes_like_the_library(docs, block_words):
     library = tokenizer(word_bpe.VOCABULARY)
     encoded = [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
     expected = sorted((ids, library.decode(ids, skip_special_tokens=False)) for ids in encoded)
-    rows = word_bpe.encode_and_decode(docs, frequent_words=frequent_words).collect()
+    rows = word_bpe.encode_and_decode(docs, block_words=block_words).collect()
     assert sorted((r["ids"], r["decoded"]) for r in rows) == expected
     for r in rows:
         assert r["ids_sha256"] == hashlib.sha256(np.array(r["ids"], "<u4").tobytes()).hexdigest()
@@ -61,6 +63,23 @@ def test_any_text_has_as_many_tokens_as_in_the_library(texts):
     assert token_counts.count_tokens(texts, path).tolist() == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(alphabet=" \n\t\x1c'srtvedlmaAΣ1½!é中🙂-́", max_size=60))
+def test_any_text_has_the_words_of_the_library(text):
+    library = tokenizer(word_bpe.VOCABULARY)
+    words = word_bpe.split_words(text, word_bpe.vocabulary_path())
+    assert [i for word in words for i in library.encode(word, add_special_tokens=False).ids] == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_texts_are_cut_where_a_piece_begins(monkeypatch):
+    text = "It's  x12 \n\n 中文, we'll <|endoftext|> see. " * 40
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    pieces = lambda: [w for part in cutting.cut_texts([text, "", text], cutting.special_tokens(path)) for w in part.words.to_pylist()]
+    whole = pieces()
+    monkeypatch.setattr(cutting, "SLICE", 7)
+    assert pieces() == whole
+
+
 def _der(tag: int, body: bytes) -> bytes:
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body
@@ -200,3 +219,16 @@ def test_whole_licences_and_wrapped_headers_are_recognised(spark):
     rows += [("title", ["GPL-1.0-or-later"], "GNU GENERAL PUBLIC LICENSE"), ("title 2", ["GPL-2.0"], "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991")]
     found = licences.scan_licences(spark.createDataFrame([(k, f"{k}/LICENSE", text) for k, (_, _, text) in enumerate(rows)], "doc_id long, path string, text string"))
     assert {k: r for k, r in ((rows[r.id][0], (r.licences, rows[r.id][1])) for r in found.collect()) if r[0] != r[1]} == {}
+
+
+def test_repeated_texts_leave_the_training_samples_at_their_size(spark, monkeypatch):
+    monkeypatch.setattr(line_quality, "TRAINING_DOCUMENTS", 100)
+    monkeypatch.setattr(language_id, "SAMPLE_PER_LANGUAGE", 100)
+    rows = spark.range(6000).select(F.when(F.col("id") < 5800, "one text that is often repeated").otherwise(F.concat(F.lit("text number "), "id")).alias("text"), F.lit("en").alias("lang"))
+    sizes = []
+    monkeypatch.setattr(line_quality, "_fitted", lambda chosen: sizes.append(chosen.select("text").distinct().count()))
+    line_quality.fit_quality(rows.withColumn("label", F.lit(1)))
+    monkeypatch.setattr(language_id, "_cluster", lambda idf: lambda group: group.assign(centre=[[0.0]] * len(group), least_cosine=0.0)[["lang", "centre", "least_cosine"]])
+    monkeypatch.setattr(language_id, "PLACES", 1)
+    sizes.append(len(language_id.fit_languages(rows)["lang"]))
+    assert all(70 < n < 130 for n in sizes)
