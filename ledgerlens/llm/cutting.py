@@ -32,10 +32,10 @@ HERE, BEFORE = 1, 2
 
 
 class Rule(NamedTuple):
-    """Next state and marks for each state and character class."""
+    """Tables for ``bytes.translate``: a state in the upper four bits and a class in the lower give the next state, and marks."""
 
-    following: np.ndarray
-    marks: np.ndarray
+    following: bytes
+    marks: bytes
     blanks: bool
 
 
@@ -46,8 +46,7 @@ def _rule(blanks: bool) -> Rule:
     if not blanks:
         fresh |= {NUMBER: DONE, OTHER_SPACE: ONE_SPACE}
     after_space = fresh | {QUOTE: SIGNS}
-    following = np.zeros((13, 12), np.intp)
-    marks = np.zeros((13, 12), np.uint8)
+    following, marks = bytearray(256), bytearray(256)
     for state in range(13):
         for kind in range(12):
             to, mark = fresh[kind], HERE
@@ -70,8 +69,8 @@ def _rule(blanks: bool) -> Rule:
                 joins = state in (ONE_SPACE, SPACES)
                 to = after_space[kind] if joins else fresh[kind]
                 mark = (0 if joins else HERE) | (BEFORE if state in (SPACES, SPACES_OTHER) else 0)
-            following[state, kind], marks[state, kind] = to, mark
-    return Rule(following, marks, blanks)
+            following[state << 4 | kind], marks[state << 4 | kind] = to << 4, mark
+    return Rule(bytes(following), bytes(marks), blanks)
 
 
 #: Byte-level vocabularies, whose pieces hold all of a text.
@@ -99,31 +98,40 @@ def _classes() -> np.ndarray:
 def piece_starts(kinds: np.ndarray, rule: Rule = WITH_BLANKS) -> np.ndarray:
     """Whether a piece begins at each character, from the classes of texts that each close with END."""
     n = len(kinds)
-    chunks = np.full((-(-n // CHUNK), CHUNK), END, np.intp)
+    chunks = np.full((-(-n // CHUNK), CHUNK), END, np.uint8)
     chunks.ravel()[:n] = kinds
     columns = np.ascontiguousarray(chunks.T)
-    table, marked = rule.following.ravel(), rule.marks.ravel()
+    step_all = lambda at, table: np.frombuffer(at.tobytes().translate(table), np.uint8).reshape(at.shape)
     # The state in which each chunk ends, for each state in which it may begin.
-    state = np.repeat(np.arange(13)[:, None], len(chunks), axis=1)
+    state = np.repeat((np.arange(13, dtype=np.uint8) << 4)[:, None], len(chunks), axis=1)
     for column in columns:
-        state = table.take(state * 12 + column)
+        state = step_all(state | column, rule.following)
     # Prefix scan: after step k, a map spans the 2**k chunks up to its own.
-    step = 1
+    state, step = (state >> 4).astype(np.intp), 1
     while step < len(chunks):
         state[:, step:] = np.take_along_axis(state[:, step:], state[:, :-step], axis=0)
         step *= 2
-    now = np.concatenate(([START], state[START, :-1]))
-    marks = np.empty_like(columns, np.uint8)
+    now = np.concatenate(([START], state[START, :-1])).astype(np.uint8) << 4
+    marks = np.empty_like(columns)
     for k, column in enumerate(columns):
-        at = now * 12 + column
-        marks[k] = marked.take(at)
-        now = table.take(at)
+        at = now | column
+        marks[k] = step_all(at, rule.marks)
+        now = step_all(at, rule.following)
     marks = marks.T.ravel()[:n]
     begins = (marks & HERE).astype(bool)
     begins[:-1] |= (marks[1:] & BEFORE).astype(bool)
     return begins
 
 
+def byte_strings(column: pa.Array) -> list[bytes]:
+    """The values of a large binary column without nulls; faster than ``to_pylist``."""
+    if not len(column):
+        return []
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1].tolist()
+    raw = column.buffers()[2].to_pybytes() if at[-1] else b""
+    return [raw[a:b] for a, b in zip(at, at[1:])]
+
+
 class Pieces(NamedTuple):
     """Pieces in order: their bytes, the number of the text that each is from, and whether it is a special token."""
 

@@ -20,11 +20,16 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     temporary folder takes its place.
     """
     spark = df.sparkSession
-    path = f"{_root(spark)}/ledgerlens/llm/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder that does not exist yet, where every executor can write."""
+    return f"{_root(spark)}/ledgerlens/llm/{name}-{uuid.uuid4().hex}"
+
+
 def _root(spark: SparkSession) -> str:
     return shared_root(spark) if spark.conf.get(CHECKPOINT_CONF, None) else _own_root()
 

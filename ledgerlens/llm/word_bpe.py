@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.cutting import WORDS_ONLY, cut_texts, special_tokens
+from ledgerlens.llm.cutting import WORDS_ONLY, byte_strings, cut_texts, special_tokens
 from ledgerlens.llm.words import pieces
 
 VOCABULARY = "word_bpe_49k.json"
@@ -76,7 +76,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, block_words: int) -> I
         of_words, of_texts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for found in cut_texts([text or "" for text in batch.column("text").to_pylist()], special_tokens(path), WORDS_ONLY, normalised):
             distinct = found.words.dictionary_encode()
-            known = np.array([numbers.setdefault(word, len(numbers)) for word in distinct.dictionary.to_pylist()], np.uint32)
+            known = np.array([numbers.setdefault(word, len(numbers)) for word in byte_strings(distinct.dictionary)], np.uint32)
             of_words.append(known[distinct.indices.to_numpy()])
             of_texts.append(found.text)
         ends = np.searchsorted(np.concatenate(of_texts), np.arange(batch.num_rows + 1))
