@@ -3,7 +3,7 @@
 Three notations are reported as they stand: assignments to names like
 ``password``, access key ids and long hexadecimal runs.  Base64 and hexadecimal
 candidates are also decoded.  A candidate is reported only if its bytes parse as
-a key (nested ASN.1 lengths that fit exactly, or an OpenSSH key blob) or if it is
+a private key (nested ASN.1 lengths that fit exactly, or an OpenSSH key blob) or if it is
 a signed token whose header is a JSON object that names its algorithm.  A key ends
 where its own lengths say, whatever follows; its lines may be indented or joined by
 escaped line breaks, and between BEGIN and END marks also quoted.
@@ -34,7 +34,7 @@ _TOKEN = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]+")
 _PADDING = re.compile(r"={0,2}")
 #: The first characters of encoded keys, at the start of a word or after an escaped line break.
-_KEY_START = re.compile(r"(?:M[A-P]|b3|AA)(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nrt]..))(?=(?:[A-Za-z0-9+/]|\\/){36})")
+_KEY_START = re.compile(r"(?:M[A-P]|b3)(?:(?<![A-Za-z0-9+/]..)|(?<=\\[nrt]..))(?=(?:[A-Za-z0-9+/]|\\/){36})")
 _LINE_BREAK = re.compile(r"\\+(?=/)|[^\S\n]*(?:\n|\\+[nr])(?:\s|\\+[nrt])*")
 _MARKED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----((?:[^-]++|-(?!----))*+)-----END")
 _NOT_BASE64 = re.compile(r"""(?:\\+[nrt]|["']\s*\+\s*["']|[^A-Za-z0-9+/])+""")
@@ -61,11 +61,9 @@ def _fields(data: bytes, at: int, end: int) -> list[tuple[int, int, int]] | None
 
 
 def is_key(data: bytes) -> bool:
-    """Whether ``data`` is a DER key (PKCS#1, PKCS#8, SEC1 or a public key) or an OpenSSH key."""
+    """Whether ``data`` is a private key: DER (PKCS#1, PKCS#8 plain or encrypted, DSA, SEC1) or OpenSSH."""
     if data.startswith(b"openssh-key-v1\0"):
         return True
-    if data[:4] == b"\0\0\0\x07" and data[4:8] == b"ssh-" or data[:4] == b"\0\0\0\x0b" and data[4:15] == b"ssh-ed25519":
-        return True
     if data[:1] != b"\x30":
         return False
     outer = _fields(data, 0, len(data))
@@ -75,14 +73,13 @@ def is_key(data: bytes) -> bool:
     if not inner or len(inner) < 2:
         return False
     tags = [tag for tag, _, _ in inner]
-    if tags[0] == 0x02 and all(tag == 0x02 for tag in tags):
-        return len(tags) in (2, 9) and inner[-1][2] - inner[0][1] >= 32  # RSA public or private numbers
-    if tags[0] == 0x30:  # algorithm, then the key as a bit string
-        algorithm = _fields(data, *inner[0][1:])
-        return tags == [0x30, 0x03] and bool(algorithm) and algorithm[0][0] == 0x06
-    if tags[0] == 0x02 and tags[1] == 0x30 and 0x04 in tags:  # version, algorithm, private key
-        algorithm = _fields(data, *inner[1][1:])
-        return bool(algorithm) and algorithm[0][0] == 0x06
+    names_algorithm = lambda field: bool(found := _fields(data, *field[1:])) and found[0][0] == 0x06
+    if all(tag == 0x02 for tag in tags):  # version and numbers: five in a DSA key, eight in an RSA key
+        return len(tags) in (6, 9) and data[inner[0][1] : inner[0][2]] == b"\0" and inner[-1][2] - inner[0][1] >= 32
+    if tags == [0x30, 0x04]:  # how it is encrypted, then the encrypted key
+        return names_algorithm(inner[0]) and inner[1][2] - inner[1][1] >= 32
+    if tags[:3] == [0x02, 0x30, 0x04]:  # version, algorithm, private key
+        return names_algorithm(inner[1])
     return tags[:2] == [0x02, 0x04] and data[inner[0][1] : inner[0][2]] == b"\x01"  # elliptic-curve private key
 
 
@@ -103,7 +100,7 @@ def _key_size(data: bytes) -> int:
     if data.startswith(b"openssh-key-v1\0"):
         at = _after_strings(data, 15, 3)
         return _after_strings(data, at + 4, int.from_bytes(data[at : at + 4]) + 1)
-    return _after_strings(data, 0, {b"ssh-rsa": 3, b"ssh-dss": 5, b"ssh-ed25519": 2}.get(data[4 : 4 + int.from_bytes(data[:4])], 0))
+    return 0
 
 
 def _after_strings(data: bytes, at: int, n: int) -> int:
@@ -177,7 +174,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if "eyJ" in text:
         found += [("token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     found += [("key", *span) for span in _encoded_keys(text)]
-    found += [("key", *m.span()) for m in _HEX_KEY.finditer(text) if m[0][:2] in ("30", "00", "6f") and is_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
+    found += [("key", *m.span()) for m in _HEX_KEY.finditer(text) if m[0][:2] in ("30", "6f") and is_key(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
     return sorted(set(found), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import os
+import re
 import textwrap
 from functools import cache
 
@@ -87,7 +88,7 @@ def _der(tag: int, body: bytes) -> bytes:
 
 def test_secrets_are_confirmed_by_their_structure():
     # All credentials here are made up for the test.
-    key = base64.b64encode(_der(0x30, _der(2, b"\1" * 128) + _der(2, b"\1\0\1"))).decode()
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([k]) * 20) for k in range(1, 9)))).decode()
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'nobody'})}.c2lnbmF0dXJl"
     assert secrets.find_secrets(f"x {key} y") == [("key", 2, 2 + len(key))]
@@ -114,6 +115,38 @@ def test_keys_are_found_however_their_lines_are_joined():
     assert secrets.find_secrets(f"x {key[:300]}\nfollowing words " + "word " * 200) == []
 
 
+def test_private_keys_of_all_kinds_are_secrets_and_public_ones_are_not():
+    # All keys here are made up for the test.
+    name, numbers = _der(0x30, _der(6, b"\x2a\x86\x48") + _der(5, b"")), lambda n: b"".join(_der(2, bytes([k]) * 24) for k in range(1, n + 1))
+    zero = _der(2, b"\0")
+    private = {
+        "PKCS#8": zero + name + _der(4, b"\7" * 90), "encrypted PKCS#8": name + _der(4, b"\7" * 90), "DSA": zero + numbers(5), "RSA": zero + numbers(8),
+        "SEC1": _der(2, b"\1") + _der(4, b"\7" * 32) + _der(0xA0, b"\1" * 10),
+    }
+    public = {"with algorithm": name + _der(3, b"\0" + b"\7" * 90), "RSA": numbers(2)}
+    for kind, fields in (private | {f"public {k}": v for k, v in public.items()}).items():
+        for text in (base64.b64encode(_der(0x30, fields)).decode(), _der(0x30, fields).hex()):
+            assert ("key" in {k for k, *_ in secrets.find_secrets(f"x {text} y")}) == (kind in private), kind
+    string = lambda data: len(data).to_bytes(4) + data
+    assert secrets.find_secrets("ssh-ed25519 " + base64.b64encode(string(b"ssh-ed25519") + string(b"\1" * 32)).decode()) == []
+
+
+def test_report_digests_equal_plain_patterns(spark, sf001):
+    patterns = [
+        ("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32),
+    ]
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    for r in secrets.secret_report(spark, sf001).collect():
+        found, counts = [], []
+        for order, (kind, pattern, group, least) in enumerate(patterns):
+            folded = re.sub(r"^\((.*?)\)", r"((?i:\1))", pattern) if kind == "assign" else pattern
+            spans = [m.span() for m in re.finditer(folded, texts[r.doc_id]) if len(m[group]) >= least]
+            counts.append(len(spans))
+            found += [(start, order, f"{kind}:{start}:{end}") for start, end in spans]
+        assert [r.n_assign, r.n_access, r.n_hex] == counts
+        assert r.base_sha256 == hashlib.sha256(",".join(text for *_, text in sorted(found)).encode()).hexdigest()
+
+
 def test_secret_columns_keep_odd_rows(docs):
     rows = docs.select("text", secrets.secrets_in("text").alias("found"), secrets.without_secrets("text").alias("masked")).collect()
     assert len(rows) == len(TEXTS) and all(r.found == [] and r.masked == r.text for r in rows)
