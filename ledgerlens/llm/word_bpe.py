@@ -28,7 +28,7 @@ from ledgerlens.llm.words import pieces
 
 VOCABULARY = "word_bpe_49k.json"
 #: A block ends with the batch of texts that brings it to so many distinct words.
-BLOCK_WORDS = 250_000
+BLOCK_WORDS = 500_000
 #: So many words are encoded in one call.
 ENCODED_AT_ONCE = 10_000
 
@@ -46,6 +46,12 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _id_type(path: str) -> str:
+    """The smallest type that holds every id, for the way between tasks."""
+    return "<u2" if _tokenizer(path).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
+
+
 def normalised(text: str) -> str:
     """The form that the vocabulary's words have; capital sigma has one lower-case form, wherever it stands."""
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
@@ -93,17 +99,17 @@ def _encode(words: list[bytes], path: str) -> list[bytes]:
     out = []
     for k in range(0, len(words), ENCODED_AT_ONCE):
         found = _tokenizer(path).encode_batch_fast([word.decode() for word in words[k : k + ENCODED_AT_ONCE]], add_special_tokens=False)
-        out += [np.array(e.ids, "<u4").tobytes() for e in found]
+        out += [np.array(e.ids, _id_type(path)).tobytes() for e in found]
     return out
 
 
 class _Table:
     """The ids of a block's words by number, in one row of ids."""
 
-    def __init__(self, numbers: list[np.ndarray], ids: list[bytes]):
+    def __init__(self, numbers: list[np.ndarray], ids: list[bytes], id_type: str):
         order = np.argsort(np.concatenate([np.zeros(0, np.int64), *numbers]))
-        size = np.array([len(x) // 4 for x in ids], np.int64)
-        raw = np.frombuffer(b"".join(ids), "<u4")
+        raw = np.frombuffer(b"".join(ids), id_type)
+        size = np.array([len(x) // raw.itemsize for x in ids], np.int64)
         self.size = size[order]
         self.start = (np.cumsum(size) - size)[order]
         self.ids = raw
@@ -114,7 +120,7 @@ class _Table:
             raise ValueError("the texts were not the same when they were read again; write them to a table first")
         size = self.size[words]
         skipped = np.cumsum(size) - size
-        return self.ids[np.repeat(self.start[words] - skipped, size) + np.arange(size.sum())]
+        return self.ids[np.repeat(self.start[words] - skipped, size) + np.arange(size.sum())].astype("<u4")
 
     def decode(self, words: np.ndarray, piece: np.ndarray) -> str:
         if self.texts is None:
@@ -181,7 +187,7 @@ def encode_and_decode(
                     ids += data
                     continue
                 if table is None:
-                    table = _Table(numbers, ids)
+                    table = _Table(numbers, ids, _id_type(path))
                     numbers, ids = [], []
                 counts, kept, decoded, id_digests, text_digests = [], [], [], [], []
                 for packed in data:
