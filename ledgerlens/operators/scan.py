@@ -21,46 +21,36 @@ def time_bucket(ts: Column | str, micros: int = HOUR_MICROS) -> Column:
     return F.floor(F.unix_micros(c) / micros)
 
 
-def running_sum(
-    df: DataFrame,
-    keys: list[str],
-    bucket: str,
-    order: list[str],
-    value: str,
-    out: str,
-) -> DataFrame:
+def running_sum(df: DataFrame, keys: list[str], bucket: str, order: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same ``keys`` ordered at or before this row.
 
     Rows are ordered by ``order``; rows with an equal order key (peers) share a
     total.  ``bucket`` must never decrease along ``order`` within a key.
     """
+    return running_sums(df, keys, bucket, order, {out: value})
+
+
+def running_sums(df: DataFrame, keys: list[str], bucket: str, order: list[str], values: dict[str, str]) -> DataFrame:
+    """The same for several columns at once; ``values`` names each new column's source."""
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
-    scanned = df.withColumn("_in", F.sum(value).over(in_bucket))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_bt"))
-    carry = per_bucket.withColumn(
-        "_carry",
-        F.coalesce(
-            F.sum("_bt").over(
-                Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bt")
-    return (
-        scanned.join(carry, [*keys, bucket], "inner")
-        .withColumn(out, F.col("_in") + F.col("_carry"))
-        .drop("_in", "_carry")
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = df.withColumns({f"_in_{out}": F.sum(value).over(in_bucket) for out, value in values.items()})
+    per_bucket = df.groupBy(*keys, bucket).agg(*[F.sum(value).alias(f"_total_{out}") for out, value in values.items()])
+    carry = per_bucket.select(*keys, bucket, *[F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0)).alias(f"_carry_{out}") for out in values])
+    joined = scanned.join(carry, [*keys, bucket], "inner")
+    return joined.withColumns({out: F.col(f"_in_{out}") + F.col(f"_carry_{out}") for out in values}).drop(
+        *[f"{part}{out}" for part in ("_in_", "_carry_") for out in values]
     )
 
 
 def sessions(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, totals: list[str], bucket_micros: int = HOUR_MICROS
+    df: DataFrame, key: str, ts: str, gap_seconds: int, totals: list[str], bucket_micros: int = HOUR_MICROS, least: tuple[str, ...] = (), most: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per session: ``(key, session_start, session_end, *totals)``.
+    """One row per session: ``(key, session_start, session_end, *totals, *least, *most)``.
 
     A session ends where the next row of its key comes more than ``gap_seconds``
     later (a gap of exactly ``gap_seconds`` continues it); ``totals`` are summed over
-    its rows.  Rows form sessions inside each ``(key, bucket)`` first.  Those are few,
+    its rows, and of ``least`` and ``most`` the extremes are kept.  Rows form sessions inside each ``(key, bucket)`` first.  Those are few,
     and joined up across a key's buckets.  Rows without a time belong to no session.
     """
 
@@ -76,12 +66,14 @@ def sessions(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
                 *[F.sum(c).alias(c) for c in totals],
+                *[F.min(c).alias(c) for c in least],
+                *[F.max(c).alias(c) for c in most],
             )
             .drop("_session")
         )
 
     rows = df.where(F.col(ts).isNotNull()).select(
-        key, time_bucket(ts, bucket_micros).alias("_bucket"), F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), *totals
+        key, time_bucket(ts, bucket_micros).alias("_bucket"), F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), *totals, *least, *most
     )
     return joined_up(joined_up(rows, [key, "_bucket"]).drop("_bucket"), [key])
 

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import safe_ratio
+from ledgerlens.functions.text import normalized
 from ledgerlens.functions.time import hour_start
 from ledgerlens.operators.enrich import success_codes, with_success_flag
 from ledgerlens.operators.nearby import latest_other_before, next_event_time
+from ledgerlens.operators.scan import running_sums, sessions
 from ledgerlens.sources.schemas import FACT_COLUMNS
 from ledgerlens.sources.tables import Tables
 
@@ -113,6 +115,51 @@ def scenario_failure_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return failure_hotspots(Tables(spark, root).facts())
 
 
+def money_cases(facts: DataFrame, scenario: DataFrame, status: DataFrame, within_seconds: int = 3 * DAY_SECONDS, least_in: int = 1_000_000) -> DataFrame:
+    """Cases in which at least 90% of the money a customer puts in leaves again within ``within_seconds``.
+
+    An alert is money that leaves when, over the span up to then, that is so and at least
+    ``least_in`` came in.  Alerts at most a span apart form one case.  Sums over a span are
+    differences of running totals, so no row is paired with those before it.
+    """
+    span = within_seconds * 1_000_000
+    kind = normalized("transaction_type")
+    kinds = scenario.groupBy("scenario_id").agg(F.max(kind == "top-up").alias("is_in"), F.max(kind.isin("transfer", "withdrawal")).alias("is_out"))
+    moved = (
+        facts.select(*FACT_COLUMNS).where("customer_id is not null and charged_amount > 0")
+        .join(success_codes(status).distinct(), "status_id", "left_semi").distinct()
+        .join(kinds, "scenario_id").where("is_in or is_out")
+    )
+    amount = lambda flag: F.coalesce(F.sum(F.when(F.col(flag), F.col("charged_amount"))), F.lit(0))
+    moments = moved.groupBy("customer_id", F.unix_micros("transaction_time").alias("at")).agg(
+        amount("is_in").alias("money_in"), amount("is_out").alias("money_out"), F.count(F.when(F.col("is_out"), 1)).alias("leaving")
+    )
+    # Each moment at which money leaves looks up the totals before its span.
+    look = F.struct((F.col("at") - span).alias("at"), F.lit(0).alias("turn"), F.col("at").alias("moment"), F.lit(0).cast("long").alias("money_in"), F.lit(0).cast("long").alias("money_out"), F.lit(0).cast("long").alias("leaving"))
+    own = F.struct("at", F.lit(1).alias("turn"), F.col("at").alias("moment"), "money_in", "money_out", "leaving")
+    points = moments.select("customer_id", F.explode(F.when(F.col("leaving") > 0, F.array(look, own)).otherwise(F.array(own))).alias("p")).select("customer_id", "p.*")
+    points = points.withColumn("_bucket", F.floor(F.col("at") / (3600 * 1_000_000)))
+    totals = running_sums(points, ["customer_id"], "_bucket", ["at", "turn"], {"total_in": "money_in", "total_out": "money_out"})
+    then = lambda turn, total: F.max(F.when(F.col("turn") == turn, F.col(total)))
+    spans = totals.groupBy("customer_id", "moment").agg(
+        F.sum("leaving").alias("alerts"),
+        *[then(turn, f"total_{way}").alias(f"{name}_{way}") for turn, name in ((0, "before"), (1, "upto")) for way in ("in", "out")],
+    )
+    came, left = F.col("upto_in") - F.col("before_in"), F.col("upto_out") - F.col("before_out")
+    alerts = spans.where((F.col("alerts") > 0) & (came >= least_in) & (left * 10 >= came * 9)).withColumn("time", F.timestamp_micros("moment"))
+    # Totals never fall, so a case's span runs from its least to its greatest.
+    cases = sessions(alerts, "customer_id", "time", within_seconds, ["alerts"], least=("before_in", "before_out"), most=("upto_in", "upto_out"))
+    return cases.select(
+        "customer_id", F.col("session_start").alias("first_alert"), F.col("session_end").alias("last_alert"), "alerts", came.alias("money_in"), left.alias("money_out")
+    )
+
+
+def rapid_money_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose topped-up money leaves again within three days, as cases for money-laundering review."""
+    t = Tables(spark, root)
+    return money_cases(t.facts(), t.scenario, t.status)
+
+
 # Reference statements for DuckDB; see tests/test_reference_sql.py.
 _FACTS_SQL = "(SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020)"
 _SUCCESS_SQL = "(SELECT status_id FROM dim_status WHERE lower(rtrim(status_description)) = 'success')"
@@ -153,3 +200,21 @@ u AS (SELECT scenario_id, sum(failures) / sum(attempts) AS p FROM h GROUP BY 1),
 s AS (SELECT *, CASE WHEN p IN (0, 1) THEN 0 ELSE (failures - attempts * p) / sqrt(attempts * p * (1 - p)) END AS score FROM h JOIN u USING (scenario_id))
 SELECT scenario_id, window_start, attempts, failures, failures / attempts AS failure_rate, p AS usual_rate, score, score >= 5 AS hotspot FROM s
 """
+
+RAPID_MONEY_MOVEMENT_SQL = f"""
+WITH d AS (SELECT * FROM fact_transaction_2019 UNION SELECT * FROM fact_transaction_2020),
+k AS (SELECT scenario_id, bool_or(lower(rtrim(transaction_type)) = 'top-up') AS is_in,
+             bool_or(lower(rtrim(transaction_type)) IN ('transfer', 'withdrawal')) AS is_out FROM dim_scenario GROUP BY 1),
+m AS (SELECT row_number() OVER () AS r, customer_id, transaction_time, epoch_us(transaction_time) AS us, is_out,
+             CASE WHEN is_in THEN charged_amount ELSE 0 END AS a, CASE WHEN is_out THEN charged_amount ELSE 0 END AS b
+      FROM d JOIN k USING (scenario_id) WHERE customer_id IS NOT NULL AND charged_amount > 0 AND status_id IN {_SUCCESS_SQL}),
+w AS (SELECT *, sum(a) OVER s AS came, sum(b) OVER s AS went FROM m
+      WINDOW s AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW)),
+alert AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY customer_id ORDER BY us) <= 259200000000 THEN 0 ELSE 1 END AS begins
+          FROM w WHERE is_out AND came >= 1000000 AND went * 10 >= came * 9),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY us, r ROWS UNBOUNDED PRECEDING) AS n FROM alert),
+c AS (SELECT customer_id, min(transaction_time) AS first_alert, max(transaction_time) AS last_alert, min(us) AS lo, max(us) AS hi, count(*) AS alerts
+      FROM numbered GROUP BY customer_id, n)
+SELECT c.customer_id, first_alert, last_alert, alerts, CAST(sum(a) AS BIGINT) AS money_in, CAST(sum(b) AS BIGINT) AS money_out
+FROM c JOIN m ON m.customer_id = c.customer_id AND m.us >= lo - 259200000000 AND m.us <= hi GROUP BY 1, 2, 3, 4
+"""

@@ -6,13 +6,20 @@ Windows over calendar rows run after aggregation, over one row per day or month.
 
 from __future__ import annotations
 
+import datetime as dt
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import safe_ratio
+from ledgerlens.functions.text import normalized
 from ledgerlens.functions.time import iso_weekday, month_start, utc_date, utc_hour
-from ledgerlens.operators.enrich import successful, successful_typed, with_scenario, with_success_flag
-from ledgerlens.sources.tables import Tables
+from ledgerlens.operators.enrich import success_codes, successful, successful_typed, with_scenario, with_success_flag
+from ledgerlens.sources.tables import YEARS, Tables
 
 
 def daily_transaction_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +171,64 @@ def success_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def level_periods(values: np.ndarray, least_days: int, penalty: float) -> list[int]:
+    """Where the periods of the cheapest split begin: squared distances from each period's mean, and ``penalty`` per cut.
+
+    Of splits that cost the same, within rounding, one with the fewest periods is taken.
+    """
+    values = values - values.mean()
+    total, squares = (np.concatenate(([0.0], np.cumsum(x))) for x in (values, values**2))
+    cost, periods, begin = np.full(len(total), np.inf), np.zeros(len(total), int), np.zeros(len(total), int)
+    cost[0] = -penalty
+    for end in range(min(least_days, len(values)), len(total)):
+        starts = np.arange(0, max(end - least_days, 0) + 1)
+        whole = cost[starts] + penalty + squares[end] - squares[starts] - (total[end] - total[starts]) ** 2 / (end - starts)
+        equal = starts[whole <= whole.min() + 1e-10 * abs(whole.min()) + 1e-13 * squares[-1]]
+        begin[end] = equal[periods[equal].argmin()]
+        cost[end], periods[end] = whole[begin[end]], periods[begin[end]] + 1
+    cuts, end = [], len(values)
+    while end:
+        end = int(begin[end])
+        cuts.append(end)
+    return cuts[::-1]
+
+
+def volume_shifts(daily: DataFrame, first: dt.date, last: dt.date, least_days: int = 7) -> DataFrame:
+    """Periods of steady volume per ``transaction_type`` of ``daily(transaction_type, day, n)``; days without a row have none.
+
+    Cuts are as dear as the usual change from day to day makes them.
+    """
+    days = (last - first).days + 1
+
+    def split(rows: pd.DataFrame) -> pd.DataFrame:
+        values = np.zeros(days)
+        values[[(day - first).days for day in rows["day"]]] = rows["n"]
+        noise = (np.diff(values) ** 2).sum() / (2 * max(days - 1, 1))
+        begins = level_periods(values, least_days, 3 * noise * np.log(days))
+        means = [float(values[a:b].mean()) for a, b in zip(begins, [*begins[1:], days])]
+        one = dt.timedelta(days=1)
+        return pd.DataFrame({
+            "transaction_type": rows["transaction_type"].iloc[0],
+            "first_day": [first + a * one for a in begins],
+            "last_day": [first + (b - 1) * one for b in [*begins[1:], days]],
+            "daily_mean": means,
+            "change": [None] + [b / a - 1 if a else None for a, b in zip(means, means[1:])],
+        })
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have this package
+    inside = daily.where(F.col("day").between(F.lit(first), F.lit(last)))
+    return inside.groupBy("transaction_type").applyInPandas(split, "transaction_type string, first_day date, last_day date, daily_mean double, change double")
+
+
+def daily_volume_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction type, the dates on which the usual daily volume of 2019 and 2020 moved to a new level."""
+    t = Tables(spark, root)
+    types = t.scenario.select("scenario_id", normalized("transaction_type").alias("transaction_type")).distinct()
+    done = t.facts().join(success_codes(t.status).distinct(), "status_id", "left_semi").join(types, "scenario_id", "left")
+    daily = done.groupBy("transaction_type", utc_date("transaction_time").alias("day")).agg(F.count("*").alias("n"))
+    return volume_shifts(daily, dt.date(YEARS[0], 1, 1), dt.date(YEARS[-1], 12, 31))
+
+
 # --- reference SQL (DuckDB dialect) -------------------------------------------
 
 _FLAGGED_BOTH_SQL = """

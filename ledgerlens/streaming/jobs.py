@@ -30,6 +30,8 @@ from ledgerlens.operators.enrich import (
     status_verdicts,
     success_codes,
 )
+from ledgerlens.operators.nearby import next_event_time
+from ledgerlens.plans.incidents import DAY_SECONDS, distinct_outcomes
 from ledgerlens.plans.reports import spend_bands
 from ledgerlens.sources import outputs
 from ledgerlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA
@@ -246,3 +248,56 @@ def stream_daily_active_customers(spark: SparkSession, root: str, base: str | No
     return final.groupBy("event_date").agg(
         F.count("customer_id").alias("active_customers"), F.sum("n").cast("long").alias("successful_transactions")
     )
+
+
+def failed_payment_outcomes(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """What has become of every failed transaction so far; can be read while the stream runs.
+
+    A failure is recovered by the customer's next success in the same scenario within a
+    day.  Until the newest transaction is more than a day later it is open, then lost.
+    """
+    _, sink = _paths(spark, "stream_failed_payment_recovery", root, base)
+    columns = ["transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount", "transaction_time"]
+    read = lambda kind: [path for _, path in _committed(spark, sink, kind)]
+    if not (changes := read("outcomes")):
+        return spark.createDataFrame([], FACT_SCHEMA).select(*columns, F.lit(None).cast("timestamp").alias("recovered_at"), F.lit("").alias("outcome"))
+    newest = spark.read.parquet(*read("clock")).select(F.max("newest")).scalar()
+    # More successes can only bring a recovery forward, so the earliest one found is right in any order.
+    found = spark.read.parquet(*changes).groupBy(*FACT_COLUMNS).agg(F.min("recovered_at").alias("recovered_at"))
+    late = F.unix_micros(newest) - F.unix_micros("transaction_time") > DAY_SECONDS * 1_000_000
+    outcome = F.when(F.col("recovered_at").isNotNull(), "recovered").when(late, "lost").otherwise("open")
+    return found.select(*columns, "recovered_at", outcome.alias("outcome"))
+
+
+def stream_failed_payment_recovery(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Follow failed transactions until the customer makes them good or a day has passed.
+
+    Each micro-batch keeps its failures and successes, and works out anew the failures
+    that its rows can bear on, from what was kept within a day of them.  A late success so
+    corrects an earlier outcome, however late it is, and a batch that is run again after a
+    stop finds the same.
+    """
+    checkpoint, sink = _paths(spark, "stream_failed_payment_recovery", root, base)
+    status = Tables(spark, root).status
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        number, write = f"{batch_id:012d}", lambda df, kind: outputs.write_version(df, sink, f"{kind}={number}")
+        write(batch.agg(F.max("transaction_time").alias("newest")), "clock")
+        new = spark.read.parquet(write(distinct_outcomes(batch, status), "events"))
+        first, last = new.agg(F.min(F.unix_micros("transaction_time")), F.max(F.unix_micros("transaction_time"))).first()
+        if first is None:
+            return
+        day, at = DAY_SECONDS * 1_000_000, lambda micros: F.timestamp_micros(F.lit(micros))
+        near = F.col("transaction_time").between(at(first - day), at(last + day))
+        kept = spark.read.parquet(*[path for _, path in _committed(spark, sink, "events")]).where(near)
+        keys = ["customer_id", "scenario_id"]
+        together = kept.join(new.select(*keys).distinct(), keys, "left_semi").distinct()
+        answered = next_event_time(together, keys, "transaction_time", "is_failure", "is_success", DAY_SECONDS, "recovered_at")
+        write(answered.where(F.col("transaction_time") <= at(last)).select(*FACT_COLUMNS, "recovered_at"), "outcomes")
+
+    query = (
+        stream_facts(spark, root).select(*FACT_COLUMNS).writeStream.foreachBatch(follow)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return failed_payment_outcomes(spark, root, base)

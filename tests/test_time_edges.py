@@ -12,23 +12,27 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerlens.plans import incidents, mart, value
+from pyspark.sql import functions as F
+
+from ledgerlens.plans import incidents, mart, trends, value
 from ledgerlens.sources.schemas import FACT_COLUMNS
+from ledgerlens.sources.tables import Tables
+from ledgerlens.streaming import jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
 MICRO = dt.timedelta(microseconds=1)
-SPANS = [dt.timedelta(0), dt.timedelta(minutes=10), dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(days=30), dt.timedelta(days=60)]
+SPANS = [dt.timedelta(0), dt.timedelta(minutes=10), dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(hours=72), dt.timedelta(days=30), dt.timedelta(days=60)]
 START = dt.datetime(2019, 11, 30, 23, 50, tzinfo=dt.timezone.utc)
 
 
-def made_up_facts(n: int, seed: int) -> pa.Table:
+def made_up_facts(n: int, seed: int, moving: list[int]) -> pa.Table:
     """Rows of a few customers whose distances in time are the jobs' limits, or a microsecond more or less."""
     pick = random.Random(seed)
     rows = []
     for _ in range(n):
         at = START + sum((pick.choice(SPANS) for _ in range(2)), dt.timedelta(0)) + pick.choice([-1, 0, 0, 1]) * MICRO
-        price, discount = pick.choice([0, 500, 500, 700]), pick.choice([0, 100])
-        rows.append((pick.choice([None, *range(1, 7)]), pick.choice([None, 1, 1, 2, 3]), pick.choice([None, 11, 11, 12, 905]), pick.choice([None, 1, 99]),
+        price, discount = pick.choice([0, 500, 500, 700, 900_000, 1_000_000]), pick.choice([0, 100])
+        rows.append((pick.choice([None, *range(1, 7)]), pick.choice([None, 1, 1, 2, 3]), pick.choice([None, 11, 11, 12, 905, *moving]), pick.choice([None, 1, 99]),
                      pick.choice([None, " ", "spring", " SPRING ", "fall"]), 1, pick.choice([1, 1, 2, 0, -1, -2, 9]), price, discount, pick.choice([None, price, price]), at))
     rows += rows[: n // 10]
     schema = pa.schema([(c, pa.int64()) for c in FACT_COLUMNS]).set(4, pa.field("promotion_id", pa.string())).set(6, pa.field("status_id", pa.int32()))
@@ -41,8 +45,9 @@ def edges(sf001, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("edges"))
     for name in ["dim_scenario", "dim_status", "dim_payment_channel", "dim_platform"]:
         shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    kinds = {r["transaction_type"].strip().lower(): r["scenario_id"] for r in pq.read_table(os.path.join(folder, "dim_scenario.parquet")).to_pylist()}
     for year in (2019, 2020):
-        pq.write_table(made_up_facts(400, year), os.path.join(folder, f"fact_transaction_{year}.parquet"))
+        pq.write_table(made_up_facts(400, year, [kinds["top-up"], kinds["transfer"]]), os.path.join(folder, f"fact_transaction_{year}.parquet"))
     return folder
 
 
@@ -50,6 +55,7 @@ JOBS = [
     (incidents.suspected_double_charges, incidents.SUSPECTED_DOUBLE_CHARGES_SQL),
     (incidents.failed_transaction_recovery, incidents.FAILED_TRANSACTION_RECOVERY_SQL),
     (incidents.scenario_failure_hotspots, incidents.SCENARIO_FAILURE_HOTSPOTS_SQL),
+    (incidents.rapid_money_movement, incidents.RAPID_MONEY_MOVEMENT_SQL),
     (value.promotion_uplift, value.PROMOTION_UPLIFT_SQL),
     (value.recurring_payments, value.RECURRING_PAYMENTS_SQL),
     (mart.daily_transaction_mart, mart.DAILY_TRANSACTION_MART_SQL),
@@ -124,3 +130,50 @@ def test_a_late_file_changes_only_its_days(spark, edges, scratch, tmp_path):
     assert {day for day in after if after[day] != before.get(day)} == days
     pq.write_table(rows.slice(100, 50), os.path.join(folder, "part-0.parquet"))  # replaced: all days anew
     assert len(set(check().values())) == 1
+
+
+def test_level_periods_equal_all_splits():
+    pick = np.random.default_rng(1)
+    for k in range(40):
+        values = np.repeat(pick.integers(0, 4, 4), pick.integers(1, 5, 4)).astype(float) + (k % 2) * pick.normal(0, 0.3)
+        penalty = pick.choice([0.0, 0.5, 2.0])
+        cost = lambda cuts: sum(((p - p.mean()) ** 2).sum() for p in np.split(values, cuts)) + penalty * len(cuts)
+        splits = [[c for c in range(1, len(values)) if bits >> c & 1] for bits in range(0, 1 << len(values), 2)]
+        fair = [c for c in splits if all(b - a >= min(2, len(values)) for a, b in zip([0, *c], [*c, len(values)]))]
+        best = min(round(cost(c), 9) for c in fair)
+        found = trends.level_periods(values, 2, penalty)
+        assert found[0] == 0 and cost(found[1:]) == pytest.approx(best, abs=1e-8)
+        assert len(found) - 1 == min(len(c) for c in fair if abs(cost(c) - best) < 1e-8)
+
+
+def test_planted_shifts_are_found_and_steady_volume_has_none(spark):
+    first, last = dt.date(2019, 1, 1), dt.date(2019, 12, 31)
+    rows = [(kind, first + dt.timedelta(days=k), 100 + k % 3 + (40 if kind == "moves" and k >= 200 else 0)) for kind in ("steady", "moves") for k in range(365)]
+    rows += [(None, first, 5), ("steady", dt.date(2021, 1, 1), 10**6)]
+    found = trends.volume_shifts(spark.createDataFrame(rows, "transaction_type string, day date, n long"), first, last).collect()
+    assert [r.first_day for r in found if r.transaction_type == "steady"] == [first]
+    assert sorted(r.first_day for r in found if r.transaction_type == "moves") == [first, first + dt.timedelta(days=200)]
+    assert {round(r.change, 2) for r in found if r.change is not None} >= {0.40}
+
+
+def test_followed_failures_equal_the_batch_report_after_any_order_and_restart(spark, edges, scratch, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)  # one file in each micro-batch
+    root = str(tmp_path)
+    for name in os.listdir(edges):
+        if name.startswith("dim"):
+            shutil.copyfile(os.path.join(edges, name), os.path.join(root, name))
+        else:
+            os.mkdir(os.path.join(root, name))
+    parts = [(name, k, rows.slice(k * 150, 150)) for name in ("fact_transaction_2019.parquet", "fact_transaction_2020.parquet") for rows in [pq.read_table(os.path.join(edges, name))] for k in range(3)]
+    for stop in (parts[1::2], parts[::2]):  # the second run takes up where the first stopped
+        for name, k, rows in stop:
+            pq.write_table(rows, os.path.join(root, name, f"part-{k}.parquet"))
+        followed = jobs.stream_failed_payment_recovery(spark, root, scratch)
+        t = Tables(spark, root)
+        newest = t.facts().agg(F.max(F.unix_micros("transaction_time"))).first()[0]
+        lost = F.when(newest - F.unix_micros("transaction_time") > 86_400_000_000, "lost").otherwise("open")
+        expected = incidents.recovered_failures(t.facts(), t.status).select(
+            *followed.columns[:-1], F.when(F.col("recovered_at").isNotNull(), "recovered").otherwise(lost).alias("outcome")
+        )
+        assert_same_rows(followed.collect(), expected.collect())
+        assert len({r.outcome for r in followed.select("outcome").collect()}) > 1
