@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ledgerlens.llm import graph, near_duplicates, sharding, vector_search
+from ledgerlens.llm import graph, near_duplicates, secrets, sharding, vector_search, word_bpe
 
 
 def _components(texts: dict[int, str | None]) -> dict[int, int]:
@@ -114,3 +115,19 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, sf001):
         kept = stage(spark, docs, sf001)
         assert kept.columns == docs.columns, name
         assert 0 < kept.count() <= docs.count()
+
+
+def test_pipeline_encodes_every_kept_text_once(spark, tmp_path):
+    words = " ".join(f"word{k}" for k in range(60))
+    leak = " ".join(f"question{k}" for k in range(40))
+    # The token is made up for the test.
+    texts = [None, "", "  ", words, words, words + " more", f"before {leak} after", "my token=0123456789abcdef end", "short"]
+    rows = [(k, text, None, "x", len(text or "")) for k, text in enumerate(texts)] + [(None, "no id", "en", None, None), (8, "short", None, "x", 5)]
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    write(rows, "doc_id long, text string, lang string, source string, n_chars long", "documents")
+    write([(k, 1, 0) for k in range(9)] + [(3, None, None)], "doc_id long, quality int, toxic int", "labels")
+    write([(1, leak), (2, None), (3, "")], "item_id long, text string", "benchmark")
+    library = Tokenizer.from_file(word_bpe.vocabulary_path())
+    kept = [(0, ""), (1, ""), (2, "  "), (3, words), (7, f"my {secrets.MASK} end"), (8, "short"), (None, "no id")]
+    expected = sorted((repr(k), library.encode(text, add_special_tokens=False).ids) for k, text in kept)
+    assert sorted((repr(r.doc_id), r["ids"]) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == expected
