@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def customer_profile(payments: DataFrame) -> DataFrame:
     """Four metrics per ``customer_id`` (NULL customers form one profile).
 

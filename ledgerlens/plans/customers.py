@@ -217,7 +217,7 @@ def _paying_totals_2019(t: Tables, year: int = 2019) -> DataFrame:
 def customer_spend_percentile_rank(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """Each paying customer's rank and percentile rank by total payment amount."""
     t = Tables(spark, root)
-    totals = _paying_totals_2019(t, year)
+    totals = _paying_totals_2019(t, year).checkpoint()  # one row per customer, read three times
     weights = ordered_weights(totals, "total_amount").select("total_amount", "before")
     n = totals.select(F.count(F.lit(1))).scalar()
     ranked = totals.join(weights, "total_amount", "left").withColumn("rank", F.col("before") + 1)

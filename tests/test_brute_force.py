@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.scan import sessions
 from ledgerlens.plans import breakdowns, customers, models, quality
+from ledgerlens.sources.schemas import FACT_COLUMNS
+from ledgerlens.sources.tables import Tables
 
 
 def table(folder: str, name: str) -> pd.DataFrame:
@@ -243,3 +245,25 @@ def test_sample_does_not_depend_on_file_splits(spark, sf001):
 def test_outliers_leave_the_facts_in_place(spark, sf001):
     text = breakdowns.amount_outliers_by_scenario(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(scenario_id" not in text and "BroadcastHashJoin" in text
+
+
+def test_latest_state_is_each_ids_last_attempt(spark, sf001):
+    attempts = {}
+    for r in Tables(spark, sf001).facts().select(*FACT_COLUMNS).where("transaction_id is not null").collect():
+        attempts.setdefault(r.transaction_id, []).append(r)
+    order = lambda r: (r.transaction_time, r.status_id == 1, r.status_id)
+    got = quality.latest_transaction_state(spark, sf001).collect()
+    assert len(got) == len(attempts)
+    for r in got:
+        last = max(attempts[r.transaction_id], key=order)
+        assert order(r) == order(last) and r.attempts == len(attempts[r.transaction_id])
+
+
+def test_approximate_quantiles_are_within_one_percent_in_rank(spark, sf001):
+    totals = sorted(r.total_amount for r in customers._paying_totals_2019(Tables(spark, sf001)).collect())
+    found = customers.approx_customer_spend_quantiles(spark, sf001).collect()
+    assert [r[0] for r in found] and len(found) == 3
+    for r in found:
+        share = float(r[0])
+        below, upto = (np.searchsorted(totals, r.value, side) / len(totals) for side in ("left", "right"))
+        assert below - 0.01 <= share <= upto + 0.01
