@@ -210,7 +210,7 @@ m AS (SELECT row_number() OVER () AS r, customer_id, transaction_time, epoch_us(
       FROM d JOIN k USING (scenario_id) WHERE customer_id IS NOT NULL AND charged_amount > 0 AND status_id IN {_SUCCESS_SQL}),
 w AS (SELECT *, sum(a) OVER s AS came, sum(b) OVER s AS went FROM m
       WINDOW s AS (PARTITION BY customer_id ORDER BY us RANGE BETWEEN 259200000000 PRECEDING AND CURRENT ROW)),
-alert AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY customer_id ORDER BY us) <= 259200000000 THEN 0 ELSE 1 END AS begins
+alert AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY customer_id ORDER BY us, r) <= 259200000000 THEN 0 ELSE 1 END AS begins
           FROM w WHERE is_out AND came >= 1000000 AND went * 10 >= came * 9),
 numbered AS (SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY us, r ROWS UNBOUNDED PRECEDING) AS n FROM alert),
 c AS (SELECT customer_id, min(transaction_time) AS first_alert, max(transaction_time) AS last_alert, min(us) AS lo, max(us) AS hi, count(*) AS alerts
