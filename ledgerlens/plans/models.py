@@ -239,12 +239,11 @@ def _gram_pairs(chunk: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _pair_counts(batches):
-    """Per task: scenario pair counts of its customers, block by block.
+def whole_customers(batches):
+    """Blocks of whole customers from batches sorted by customer.
 
-    Rows arrive sorted by customer; the last customer of a batch may continue
-    in the next one, so its rows are carried over and every block holds whole
-    customers.
+    The last customer of a batch may continue in the next one, so its rows are
+    carried over.
     """
     carry = None
     for batch in batches:
@@ -256,9 +255,19 @@ def _pair_counts(batches):
         done = batch[batch["customer_id"] != last]
         carry = batch[batch["customer_id"] == last]
         if not done.empty:
-            yield _gram_pairs(done)
+            yield done
     if carry is not None and not carry.empty:
-        yield _gram_pairs(carry)
+        yield carry
+
+
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """How many customers use both scenarios of a pair, from distinct customer-scenario pairs."""
+    # Ship the block functions with the task, so workers need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    blocks = pairs.select("customer_id", "scenario_id").repartition("customer_id").sortWithinPartitions("customer_id").mapInPandas(
+        lambda batches: map(_gram_pairs, whole_customers(batches)), "scenario_a long, scenario_b long, customers long"
+    )
+    return blocks.groupBy("scenario_a", "scenario_b").agg(F.sum("customers").alias("customers"))
 
 
 def scenario_co_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -271,12 +280,7 @@ def scenario_co_usage(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     pairs = _customer_scenarios(t)
-    # Ship the block functions with the task, so workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    blocks = pairs.repartition("customer_id").sortWithinPartitions("customer_id").mapInPandas(
-        _pair_counts, "scenario_a long, scenario_b long, customers long"
-    )
-    together = blocks.groupBy("scenario_a", "scenario_b").agg(F.sum("customers").alias("customers"))
+    together = pair_counts(pairs)
     users = pairs.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("n"))
     n_customers = pairs.select(F.countDistinct("customer_id")).scalar()
     ua = users.select(F.col("scenario_id").alias("scenario_a"), F.col("n").alias("na"))

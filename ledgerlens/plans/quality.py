@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import normalized
 from ledgerlens.functions.time import utc_year
-from ledgerlens.operators.enrich import normalized_scenarios
+from ledgerlens.operators.enrich import normalized_scenarios, scenario_attributes, success_codes
 from ledgerlens.operators.scan import running_max_before
 from ledgerlens.sources.schemas import FACT_COLUMNS
 from ledgerlens.sources.tables import YEARS, Tables
@@ -293,6 +293,48 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def restated_counts(facts: DataFrame, scenario: DataFrame, status: DataFrame, years: tuple[int, ...] = YEARS) -> DataFrame:
+    """How each year's reported count per transaction type turns into the number of distinct rows of that year.
+
+    ``facts`` has ``source_year``.  Equal rows are brought together once, with their
+    number in each year's table; every figure is a sum over these.
+    """
+    codes = success_codes(status).groupBy("status_id").agg(F.count("*").alias("_codes"))
+    types = scenario_attributes(scenario).groupBy("scenario_id", "transaction_type").agg(F.count("*").alias("_listed"))
+    held = lambda y: F.col(f"_in_{y}")
+    distinct = (
+        facts.where("transaction_id is not null")
+        .join(codes.select("status_id"), "status_id", "left_semi")
+        .groupBy(*FACT_COLUMNS)
+        .agg(*[F.count(F.when(F.col("source_year") == y, 1)).alias(f"_in_{y}") for y in years])
+    )
+    rows = distinct.join(codes, "status_id").join(types, "scenario_id", "left").withColumn("_year", utc_year("transaction_time"))
+    repeats = F.col("_codes") * F.coalesce("_listed", F.lit(1))
+    sums = []
+    for y in years:
+        of_year = F.col("_year") == y
+        sums.append(F.struct(
+            F.lit(y).alias("year"),
+            F.sum(held(y) * repeats).alias("reported"),
+            F.sum(held(y) * (repeats - 1)).alias("lookup_repeats"),
+            F.sum(F.greatest(held(y) - 1, F.lit(0))).alias("delivery_repeats"),
+            F.count(F.when((held(y) > 0) & ~of_year, 1)).alias("other_year"),
+            F.count(F.when((held(y) == 0) & of_year, 1)).alias("filed_elsewhere"),
+            F.count(F.when(of_year, 1)).alias("corrected"),
+        ).alias(f"_{y}"))
+    by_type = rows.groupBy("transaction_type").agg(*sums)
+    each = by_type.select("transaction_type", F.explode(F.array(*[f"_{y}" for y in years])).alias("r"))
+    return each.select("r.year", "transaction_type", *[f"r.{c}" for c in ("reported", "lookup_repeats", "delivery_repeats", "other_year", "filed_elsewhere", "corrected")]).where(
+        "reported > 0 or corrected > 0"
+    )
+
+
+def yearly_report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and type, the reported transaction count, what repeats and misfiled rows add to it, and the correct one."""
+    t = Tables(spark, root)
+    return restated_counts(t.facts(), t.scenario, t.status)
+
+
 # --- reference SQL (DuckDB dialect) -------------------------------------------
 
 _BOTH_YEARS_SQL = """
@@ -401,3 +443,29 @@ WITH v AS (
 SELECT column_name, lower(rtrim(raw)) AS normalized_value, list_sort(list(DISTINCT raw)) AS spellings, count(*) AS lookup_rows
 FROM v WHERE raw IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT raw) >= 2
 """
+
+YEARLY_REPORT_RESTATEMENT_SQL = f"""
+WITH f AS (SELECT *, 2019 AS filed FROM fact_transaction_2019 UNION ALL SELECT *, 2020 FROM fact_transaction_2020),
+ok AS (SELECT f.* FROM f WHERE transaction_id IS NOT NULL
+       AND status_id IN (SELECT status_id FROM dim_status WHERE lower(rtrim(status_description)) = 'success')),
+reported AS (SELECT filed AS year, lower(rtrim(transaction_type)) AS transaction_type, count(transaction_id) AS reported
+             FROM f JOIN dim_status USING (status_id) LEFT JOIN dim_scenario USING (scenario_id)
+             WHERE lower(rtrim(status_description)) = 'success' GROUP BY 1, 2),
+typed AS (SELECT ok.*, transaction_type FROM ok LEFT JOIN (SELECT DISTINCT scenario_id, lower(rtrim(transaction_type)) AS transaction_type FROM dim_scenario) USING (scenario_id)),
+stored AS (SELECT filed AS year, transaction_type, count(*) AS n FROM typed GROUP BY 1, 2),
+single AS (SELECT DISTINCT * FROM typed),
+kept AS (SELECT filed AS year, transaction_type, count(*) AS n, count(*) FILTER (year(transaction_time AT TIME ZONE 'UTC') <> filed) AS other_year FROM single GROUP BY 1, 2),
+apart AS (SELECT DISTINCT * EXCLUDE (filed) FROM typed),
+correct AS (SELECT year(transaction_time AT TIME ZONE 'UTC') AS year, transaction_type, count(*) AS corrected FROM apart GROUP BY 1, 2),
+keys AS (SELECT year, transaction_type FROM reported UNION SELECT year, transaction_type FROM correct WHERE year IN (2019, 2020)),
+j AS (SELECT k.year, k.transaction_type, coalesce(r.reported, 0) AS reported, coalesce(s.n, 0) AS stored, coalesce(d.n, 0) AS kept,
+             coalesce(d.other_year, 0) AS other_year, coalesce(c.corrected, 0) AS corrected
+      FROM keys k
+      LEFT JOIN reported r ON r.year = k.year AND r.transaction_type IS NOT DISTINCT FROM k.transaction_type
+      LEFT JOIN stored s ON s.year = k.year AND s.transaction_type IS NOT DISTINCT FROM k.transaction_type
+      LEFT JOIN kept d ON d.year = k.year AND d.transaction_type IS NOT DISTINCT FROM k.transaction_type
+      LEFT JOIN correct c ON c.year = k.year AND c.transaction_type IS NOT DISTINCT FROM k.transaction_type)
+SELECT CAST(year AS INTEGER) AS year, transaction_type, reported, reported - stored AS lookup_repeats, stored - kept AS delivery_repeats, other_year,
+       corrected - kept + other_year AS filed_elsewhere, corrected
+FROM j WHERE reported > 0 OR corrected > 0
+"""

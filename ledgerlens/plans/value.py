@@ -10,6 +10,7 @@ from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.enrich import PAYMENT, success_codes
 from ledgerlens.operators.scan import HOUR_MICROS, running_sum
 from ledgerlens.plans.breakdowns import promotion_code
+from ledgerlens.sources import outputs
 from ledgerlens.sources.tables import Tables
 
 DAY_MICROS = 24 * HOUR_MICROS
@@ -166,6 +167,54 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     return lifetime_value(_payments(Tables(spark, root)))
 
 
+def monthly_snapshots(paid: DataFrame, days: int = 90) -> DataFrame:
+    """What was known of each customer at every month start after their first payment, and what they spent that month.
+
+    Payments are first summed per customer, scenario, month and the number of month
+    starts that lie at most ``days`` after them.  All features follow from these sums.
+    """
+    at, span = F.unix_micros("transaction_time"), days * DAY_MICROS
+    start = lambda month: F.unix_date(first_day(month)).cast("long") * DAY_MICROS
+    seen_by = sum((F.when(start(F.col("month") + k) - at <= span, 1).otherwise(0) for k in range(1, days // 28 + 2)), F.lit(0))
+    sums = (
+        paid.groupBy("customer_id", "scenario_id", "month", seen_by.alias("seen_by"))
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("spend"), F.max(at).alias("latest"))
+        .checkpoint()
+    )
+    last_of_all = sums.select(F.max("month")).scalar()
+    monthly = sums.groupBy("customer_id", "month").agg(F.sum("payments").alias("payments"), F.sum("spend").alias("spend"), F.max("latest").alias("latest"))
+    recent = (
+        sums.where("seen_by > 0")
+        .withColumn("month", F.explode(F.sequence(F.col("month") + 1, F.col("month") + F.col("seen_by"))))
+        .groupBy("customer_id", "month")
+        .agg(F.sum("payments").alias("payments_recent"), F.sum("spend").alias("spend_recent"), F.count_distinct("scenario_id").alias("scenarios_recent"))
+    )
+    months = monthly.groupBy("customer_id").agg(F.min("month").alias("first")).withColumn("month", F.explode(F.sequence(F.col("first"), last_of_all + 1)))
+    before = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # a row a month
+    known = (
+        months.join(monthly, ["customer_id", "month"], "left")
+        .withColumns({"payments_total": F.sum("payments").over(before), "spend_total": F.sum("spend").over(before), "latest": F.max("latest").over(before)})
+        .where(F.col("month") > F.col("first"))
+        .join(recent, ["customer_id", "month"], "left")
+    )
+    or_none = lambda column: F.coalesce(column, F.lit(0)).cast("long")
+    return known.select(
+        "customer_id",
+        first_day("month").alias("snapshot_date"),
+        F.floor((start(F.col("month")) - F.col("latest")) / DAY_MICROS).cast("int").alias("idle_days"),
+        "payments_total",
+        "spend_total",
+        *[or_none(f"{name}_recent").alias(f"{name}_{days}d") for name in ("payments", "spend", "scenarios")],
+        F.when(F.col("month") <= last_of_all, or_none("spend")).alias("next_spend"),
+    )
+
+
+def monthly_customer_snapshots(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Snapshots of every paying customer at each month start, written as a table to train models on."""
+    out = outputs.job_root(spark, "monthly_customer_snapshots", root, base)
+    return spark.read.parquet(outputs.write_version(monthly_snapshots(_payments(Tables(spark, root))), out, "snapshots"))
+
+
 # Reference statements for DuckDB; see tests/test_reference_sql.py.
 _FACTS_SQL = "(SELECT * FROM fact_transaction_2019 UNION ALL SELECT * FROM fact_transaction_2020)"
 _PAID_SQL = f"""
@@ -200,3 +249,18 @@ SELECT promotion_code, count(*) AS customers, count(*) FILTER (compared) AS comp
        CASE WHEN any_value(spend_before) > 0 THEN (any_value(spend_after) - any_value(spend_before)) / any_value(spend_before) END AS uplift
 FROM k LEFT JOIN s USING (promotion_code) GROUP BY 1
 """
+
+MONTHLY_CUSTOMER_SNAPSHOTS_SQL = f"""
+WITH p AS (SELECT customer_id, scenario_id, amount, month, transaction_time AT TIME ZONE 'UTC' AS paid_at FROM ({_PAID_SQL})),
+ends AS (SELECT max(month) AS last FROM p),
+g AS (SELECT customer_id, CAST(unnest(generate_series(min(month) + INTERVAL 1 MONTH, (SELECT last FROM ends) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS snapshot_date
+      FROM p GROUP BY 1),
+j AS (SELECT g.*, p.* EXCLUDE (customer_id), paid_at < snapshot_date AS past, paid_at < snapshot_date AND paid_at >= snapshot_date - INTERVAL 90 DAY AS recent
+      FROM g JOIN p USING (customer_id))
+SELECT customer_id, snapshot_date, CAST((epoch_us(CAST(snapshot_date AS TIMESTAMP)) - max(epoch_us(paid_at)) FILTER (past)) // 86400000000 AS INTEGER) AS idle_days,
+       count(*) FILTER (past) AS payments_total, CAST(sum(amount) FILTER (past) AS BIGINT) AS spend_total,
+       count(*) FILTER (recent) AS payments_90d, CAST(coalesce(sum(amount) FILTER (recent), 0) AS BIGINT) AS spend_90d,
+       count(DISTINCT scenario_id) FILTER (recent) AS scenarios_90d,
+       CASE WHEN snapshot_date <= (SELECT last FROM ends) THEN CAST(coalesce(sum(amount) FILTER (month = snapshot_date), 0) AS BIGINT) END AS next_spend
+FROM j GROUP BY 1, 2
+"""

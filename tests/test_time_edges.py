@@ -14,14 +14,14 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import incidents, mart, trends, value
+from ledgerlens.plans import incidents, mart, quality, trends, value
 from ledgerlens.sources.schemas import FACT_COLUMNS
 from ledgerlens.sources.tables import Tables
 from ledgerlens.streaming import jobs
 from tests.compare import assert_same_rows, duckdb_rows
 
 MICRO = dt.timedelta(microseconds=1)
-SPANS = [dt.timedelta(0), dt.timedelta(minutes=10), dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(hours=72), dt.timedelta(days=30), dt.timedelta(days=60)]
+SPANS = [dt.timedelta(0), dt.timedelta(minutes=10), dt.timedelta(hours=1), dt.timedelta(hours=24), dt.timedelta(hours=72), dt.timedelta(days=30), dt.timedelta(days=60), dt.timedelta(days=90)]
 START = dt.datetime(2019, 11, 30, 23, 50, tzinfo=dt.timezone.utc)
 
 
@@ -58,6 +58,8 @@ JOBS = [
     (incidents.rapid_money_movement, incidents.RAPID_MONEY_MOVEMENT_SQL),
     (value.promotion_uplift, value.PROMOTION_UPLIFT_SQL),
     (value.recurring_payments, value.RECURRING_PAYMENTS_SQL),
+    (value.monthly_customer_snapshots, value.MONTHLY_CUSTOMER_SNAPSHOTS_SQL),
+    (quality.yearly_report_restatement, quality.YEARLY_REPORT_RESTATEMENT_SQL),
     (mart.daily_transaction_mart, mart.DAILY_TRANSACTION_MART_SQL),
 ]
 
