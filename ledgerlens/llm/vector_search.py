@@ -1,16 +1,17 @@
 """Exact search for the greatest inner products with a ball tree per shard.
 
-Each shard of the vectors is arranged in a ball tree.  No vector in a ball has a
-greater inner product with a query than the ball's centre plus its radius times
-the query's length.  A query skips every ball that cannot reach its k-th best
-score so far and opens the others from the greatest bound down.  The k-th scores
-reached in one pilot shard are shared with all other shards, which then skip more.
+Near vectors share a shard, and each shard is arranged in a ball tree.  No vector in
+a ball has a greater inner product with a query than the ball's centre plus its radius
+times the query's length.  A query first searches the shard with the greatest bound.
+The k-th score that it reaches there is shared: only shards whose own ball can reach it
+get the query too, and in these it skips every ball that cannot, and opens the others
+from the greatest bound down.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,10 @@ from ledgerlens.llm.storage import materialise
 K = 20
 SCALE = 64
 #: Vectors of one shard and queries of one block: what a task holds at a time.
-SHARD_ROWS, BLOCK_QUERIES = 65_536, 16_384
+SHARD_ROWS, BLOCK_QUERIES = 16_384, 16_384
 LEAF_ROWS = 256
+#: Centres around which vectors are gathered, and the vectors per centre from which they are found.
+MAX_CENTRES, SAMPLE_PER_CENTRE = 1_024, 32
 _NONE = -(2**62)  # below every score
 
 
@@ -122,6 +125,72 @@ def _search(k: int):
     return run
 
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * x @ centres.T).argmin(axis=1)
+
+
+def _centres(sample: pd.DataFrame, share: float) -> dict[int, np.ndarray]:
+    """For each length of vectors, the means that a few rounds of k-means find in a sample."""
+    out = {}
+    for size, rows in sample.groupby("size"):
+        x = _matrix(rows)
+        centres = np.unique(x[: math.ceil(share * len(x))], axis=0)
+        for _ in range(5):
+            near = _nearest(x, centres)
+            centres = np.stack([x[near == k].mean(axis=0) for k in np.unique(near)])
+        out[int(size)] = centres
+    return out
+
+
+def _gather(centres: dict[int, np.ndarray]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Add each vector's nearest centre and its distance; a length without centres has the origin."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, rows in batch.groupby("size"):
+                x, own = _matrix(rows), centres.get(int(size), np.zeros((1, int(size))))
+                near = _nearest(x, own)
+                yield rows.assign(centre=near, distance=np.sqrt(((x - own[near]) ** 2).sum(axis=1)))
+
+    return run
+
+
+def _send(balls: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], first: bool) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Send queries to the shard with the greatest bound, or to all others that can reach ``least``."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, rows in batch.groupby("size"):
+                centre, radius, shard = balls[int(size)]
+                step = max(1, 2**20 // len(shard))
+                for part in (rows[k : k + step] for k in range(0, len(rows), step)):
+                    x = _matrix(part)
+                    bound = x @ centre.T + np.sqrt((x**2).sum(axis=1))[:, None] * radius
+                    bound = np.nan_to_num(bound + 1e-9 * (1 + np.abs(bound)), nan=np.inf)  # rounding must not hide a vector
+                    best = np.arange(len(shard)) == bound.argmax(axis=1)[:, None]
+                    who, where = np.nonzero(best if first else ~best & (bound >= part["least"].to_numpy()[:, None]))
+                    yield part.iloc[who].assign(shard=shard[where])
+
+    return run
+
+
+def _shards(gathered: DataFrame, centres: dict[int, np.ndarray]) -> tuple[DataFrame, dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Number the shards, several where many vectors are nearest to one centre, and give each length's balls."""
+    groups = gathered.groupBy("size", "centre").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).toPandas()  # a row per centre
+    groups["parts"] = -(-groups["n"] // SHARD_ROWS)
+    groups["start"] = groups["parts"].cumsum() - groups["parts"]
+    balls = {}
+    for size, rows in groups.groupby("size"):
+        own = centres.get(int(size), np.zeros((1, int(size))))
+        shard = np.concatenate([np.arange(a, a + n) for a, n in zip(rows["start"], rows["parts"])])
+        balls[int(size)] = own[np.repeat(rows["centre"], rows["parts"])], np.repeat(rows["radius"].to_numpy(), rows["parts"]), shard
+    if not balls:
+        return gathered.withColumn("shard", F.lit(0).cast("long")), balls
+    numbers = gathered.sparkSession.createDataFrame(groups[["size", "centre", "parts", "start"]], "size int, centre int, parts long, start long")
+    placed = gathered.join(F.broadcast(numbers), ["size", "centre"])
+    return placed.withColumn("shard", F.col("start") + F.pmod("place", "parts")).select("id", "vector", "width", "size", "shard"), balls
+
+
 def greatest_inner_products(vectors: DataFrame, queries, k: int = K, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` greatest inner products among all other rows.
 
@@ -131,29 +200,34 @@ def greatest_inner_products(vectors: DataFrame, queries, k: int = K, id_column:
     null, or whose vector has a null or non-finite component, take no part.
     Vectors are compared with those of their own length.  Rows that repeat a
     query's id are not its candidates, and a repeated query counts once.
+    A sample decides only which vectors share a shard, never what is found.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), queries.alias("query"))
-    coded = rows.select("id", "vector").mapInArrow(_quantise, "id long, vector binary, width int, size int")
-    coded = materialise(coded.withColumn("place", F.xxhash64("id", F.monotonically_increasing_id())), "vectors")
-    shards = max(1, math.ceil(coded.count() / SHARD_ROWS))
-    coded = coded.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
-    asked = rows.where("query").select("id").distinct().join(coded, "id").dropDuplicates(["id"])
-    blocks = max(1, math.ceil(asked.count() / BLOCK_QUERIES))
-    asked = materialise(asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).select("id", "vector", "width", "size", "block"), "queries")
-
-    def search(questions: DataFrame, candidates: DataFrame, of_shards) -> DataFrame:
-        keys = ["size", "shard", "block"]
-        left = questions.withColumn("shard", F.explode(of_shards)).groupBy(*keys)
-        right = candidates.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy(*keys)
-        return left.cogroup(right).applyInPandas(_search(k), "query_id long, vec_id long, score long")
-
-    first = materialise(search(asked.withColumn("least", F.lit(_NONE + 1)), coded.where("shard = 0"), F.array(F.lit(0))), "pilot")
-    found = first
-    if shards > 1:
-        reached = first.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("score"), F.count("*").alias("n"))
-        least = F.when(F.col("n") >= k, F.col("score")).otherwise(F.lit(_NONE + 1)).alias("least")
-        rest = asked.join(reached, "id", "left").select(*asked.columns, least)
-        found = first.union(search(rest, coded.where("shard > 0"), F.sequence(F.lit(1), F.lit(shards - 1))))
+    form = "id long, vector binary, width int, size int"
+    coded = rows.select("id", "vector").mapInArrow(_quantise, form)
+    n = max(1, vectors.count())
+    wanted = min(MAX_CENTRES, math.ceil(n / SHARD_ROWS))
+    size = wanted * SAMPLE_PER_CENTRE
+    sample = rows.select("id", "vector").sample(min(1.0, 2 * size / n), seed=1).limit(size).mapInArrow(_quantise, form)
+    centres = _centres(sample.toPandas(), 1 / SAMPLE_PER_CENTRE)
+    gathered = coded.mapInPandas(_gather(centres), f"{form}, centre int, distance double")
+    gathered = materialise(gathered.withColumn("place", F.xxhash64("id", F.monotonically_increasing_id())), "vectors")
+    placed, balls = _shards(gathered, centres)
+    asked = materialise(rows.where("query").select("id").distinct().join(gathered, "id").dropDuplicates(["id"]).select("id", "vector", "width", "size"), "queries")
+
+    def search(questions: DataFrame, first: bool, name: str) -> DataFrame:
+        sent = materialise(questions.mapInPandas(_send(balls, first), f"{form}, least long, shard long"), f"{name}-queries")
+        # Shards that no query is sent to drop out; a shard is copied only for each block of its queries.
+        blocks = sent.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+        left = sent.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+        right = placed.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
+        pairs = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block"))
+        return materialise(pairs.applyInPandas(_search(k), "query_id long, vec_id long, score long"), name)
+
+    first = search(asked.withColumn("least", F.lit(_NONE + 1)), True, "nearest-shards")
+    reached = first.groupBy(F.col("query_id").alias("id")).agg(F.min("score").alias("score"), F.count("*").alias("n"))
+    least = F.when(F.col("n") >= k, F.col("score")).otherwise(F.lit(_NONE + 1)).alias("least")
+    found = first.union(search(asked.join(reached, "id", "left").select(*asked.columns, least), False, "other-shards"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

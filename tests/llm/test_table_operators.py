@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -109,6 +110,31 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_vector_search_takes_several_lengths_clashing_names_and_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 30)
+    rng = np.random.default_rng(2)
+    # Clusters far apart in four dimensions, a few vectors of two, and one of a length of its own.
+    x = [(8 * np.eye(4)[i % 4] + rng.normal(size=4)).round(2) for i in range(300)] + [rng.normal(size=2).round(2) for _ in range(41)] + [np.ones(3)]
+    rows = [(i, v.tolist(), "text", 7) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, shard string, size int")
+    found = vector_search.greatest_inner_products(table.union(table.where("vec_id = 20")), F.col("vec_id") % 20 == 0, k=5).collect()
+    whole = [np.floor(64 * v).astype(int) for v in x]
+    expected = set()
+    for q in range(0, len(x), 20):
+        others = [(-int(whole[q] @ whole[i]), i) for i in range(len(x)) if i != q and len(x[i]) == len(x[q]) for _ in range(1 + (i == 20))]
+        expected |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(sorted(others)[:5])}
+    assert {tuple(r) for r in found} == expected
+    assert vector_search.greatest_inner_products(table.where("false"), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_queries_go_only_to_shards_that_can_reach_their_score():
+    balls = {2: (np.array([[10.0, 0.0], [0.0, 10.0], [10.0, 0.0]]), np.array([1.0, 2.0, 1.0]), np.array([0, 1, 2]))}
+    query = {"id": [1], "vector": [np.array([3, 0], "<i2").tobytes()], "width": [2], "size": [2]}
+    sent = lambda least, first: [s for part in vector_search._send(balls, first)([pd.DataFrame(query | {"least": [least]})]) for s in part["shard"]]
+    assert sent(0, True) == [0]  # bounds: 33, 6 and 33
+    assert sent(7, False) == [2] and sent(6, False) == [1, 2] and sent(34, False) == []
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("extra", F.lit(1))
     for name, stage in corpus_pipeline.STAGES[:-1]:
