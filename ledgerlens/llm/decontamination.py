@@ -6,13 +6,15 @@ tile, again and again, down to a shortest length.  Rolling Karp-Rabin hashes fin
 the runs.  An item whose words are mostly covered has leaked, also when its parts
 stand in another order or apart.
 
-The benchmark is cut into blocks of bounded size.  Each block is sent to all
-tasks, which read the documents where they lie, so no document is shuffled.
+The benchmark is cut into blocks of bounded size, which take their turns.  Each block
+is sent to all tasks, which read the documents where they lie, so no document is
+shuffled, and neither the driver nor a task ever holds more than one block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.storage import materialise
 from ledgerlens.llm.words import NOT_ALPHANUMERIC, ngram_hashes, text_column, word_hashes
 
 SEED_WORDS = 5
@@ -135,18 +138,29 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def leaks_in(benchmark: DataFrame) -> list[Callable]:
+def leaks_in(benchmark: DataFrame) -> Iterator[Callable]:
     """Column functions, one per block of ``benchmark(item_id, text)``, that list the items a text holds.
 
+    A block is read when its turn comes.  Write what one function finds before taking
+    the next, so that a plan holds one block only.
+
     An item counts as held if tiles of at least five words cover 75 percent of its
     words; an item of fewer words must occur whole.  Letter case and punctuation
-    don't matter.  Null and empty texts, on either side, match nothing.
+    don't matter.  Null and empty texts, on either side, match nothing.  Rows that
+    repeat an item or a document are each matched.
     """
-    return [_search(block) for block in _blocks(benchmark)]
+    return map(_search, _blocks(benchmark))
+
+
+def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, coverage, n_tiles)`` for every item that a document of ``documents(doc_id, text)`` holds."""
+    found = []
+    for leaks in leaks_in(benchmark):
+        leak = documents.select("doc_id", F.explode(leaks("text")).alias("leak"))
+        found.append(materialise(leak.select("doc_id", "leak.item_id", "leak.coverage", F.size("leak.tiles").alias("n_tiles")), "leaks"))
+    return reduce(DataFrame.union, found)
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold a benchmark item, with the item and how much of it was found."""
-    leaks = [block("text") for block in leaks_in(spark.read.parquet(f"{root}/benchmark.parquet"))]
-    found = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.explode(F.concat(*leaks)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.coverage", F.size("leak.tiles").alias("n_tiles"))
+    return benchmark_leaks(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))

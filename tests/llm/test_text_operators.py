@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import os
+import random
 import re
 import textwrap
 from functools import cache
@@ -172,8 +173,44 @@ def test_leaks_need_most_of_an_item(spark):
     for leaks in decontamination.leaks_in(benchmark):
         found = found.withColumn("leaks", leaks("text"))
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {0: [1], 1: [1], 2: [], 3: [4], 4: [], 5: []}
-    empty = decontamination.leaks_in(benchmark.limit(0))
-    assert found.select(F.sum(F.size(empty[0]("text")))).first()[0] == 0
+    assert decontamination.benchmark_leaks(found, benchmark.limit(0)).collect() == decontamination.benchmark_leaks(found.limit(0), benchmark).collect() == []
+
+
+def _plain_tiles(document: list[str], item: list[str], shortest: int) -> int:
+    """The item's words that tiles cover: longest first, then the item's and the document's first free place."""
+    taken, covered = [False] * len(document), [False] * len(item)
+    for n in range(min(len(document), len(item)), shortest - 1, -1):
+        for b in range(len(item) - n + 1):
+            for a in range(len(document) - n + 1):
+                if document[a : a + n] == item[b : b + n] and not any(taken[a : a + n] + covered[b : b + n]):
+                    taken[a : a + n] = covered[b : b + n] = [True] * n
+                    break
+    return sum(covered)
+
+
+def test_leaks_equal_plain_tiling_whatever_the_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    items = {k: [rng.choice("abcdefgh") for _ in range(rng.choice([2, 12, 25]))] for k in range(12)}
+    texts = {}
+    for k in range(60):
+        parts = [items[rng.randrange(12)] for _ in range(rng.randint(0, 3))]
+        cuts = [part[c:] + part[:c] for part in parts for c in [rng.randrange(len(part))]]
+        texts[k] = [w for part in cuts for w in [*part, rng.choice("xyab")]]
+    texts[60] = texts[59] * 40  # a long text
+    expected = set()
+    for d, words in texts.items():
+        for i, item in items.items():
+            share = _plain_tiles(words, item, min(5, len(item))) / len(item)
+            if share >= 0.75:
+                expected.add((d, i, share))
+    assert len(expected) > 60
+    documents = spark.createDataFrame([(d, " ".join(w), "x") for d, w in texts.items()] + [(0, " ".join(texts[0]), "x")], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame([(i, " ".join(w), 1) for i, w in items.items()], "item_id long, text string, coverage int")
+    for size in (decontamination.BLOCK_BYTES, 60):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        found = decontamination.benchmark_leaks(documents, benchmark).collect()
+        assert {(r.doc_id, r.item_id, r.coverage) for r in found} == expected
+        assert len(found) == len(expected) + sum(d == 0 for d, _, _ in expected)  # the repeated row is matched too
 
 
 def test_line_field_marginals_equal_enumeration():
