@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -143,6 +144,18 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, sf001):
         assert 0 < kept.count() <= docs.count()
 
 
+def test_pipeline_stages_hand_texts_to_python_in_small_batches(spark, sf001):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(400, numPartitions=1).select(F.repeat(F.lit("word "), 4000).alias("text"))  # 8 MB
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"]) for batch in batches)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(20)
+    for stage in (corpus_pipeline.mask_secrets, corpus_pipeline.encode):
+        spark.conf.unset(limit)
+        stage(spark, docs, sf001)
+        found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 8_000_000 and max(found) < 2 * corpus_pipeline.BATCH_BYTES
+
+
 def test_pipeline_encodes_every_kept_text_once(spark, tmp_path):
     words = " ".join(f"word{k}" for k in range(60))
     leak = " ".join(f"question{k}" for k in range(40))
