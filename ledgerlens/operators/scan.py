@@ -13,6 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_MICROS = 3_600_000_000
+#: About so many rows are sorted in one task.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Into how many partitions to deal ``rows`` rows, so that a task's memory doesn't grow with the table.
+
+    Left to itself, Spark joins partitions by their compressed size, which for few columns is millions of rows.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
 
 
 def time_bucket(ts: Column | str, micros: int = HOUR_MICROS) -> Column:
@@ -75,7 +85,9 @@ def sessions(
     rows = df.where(F.col(ts).isNotNull()).select(
         key, time_bucket(ts, bucket_micros).alias("_bucket"), F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), *totals, *least, *most
     )
-    return joined_up(joined_up(rows, [key, "_bucket"]).drop("_bucket"), [key])
+    tasks = tasks_for(rows, rows.count())
+    parts = joined_up(rows.repartition(tasks, key, "_bucket"), [key, "_bucket"]).drop("_bucket")
+    return joined_up(parts.repartition(tasks, key), [key])
 
 
 def running_max_before(

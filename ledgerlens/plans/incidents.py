@@ -146,7 +146,7 @@ def money_cases(facts: DataFrame, scenario: DataFrame, status: DataFrame, within
         *[then(turn, f"total_{way}").alias(f"{name}_{way}") for turn, name in ((0, "before"), (1, "upto")) for way in ("in", "out")],
     )
     came, left = F.col("upto_in") - F.col("before_in"), F.col("upto_out") - F.col("before_out")
-    alerts = spans.where((F.col("alerts") > 0) & (came >= least_in) & (left * 10 >= came * 9)).withColumn("time", F.timestamp_micros("moment"))
+    alerts = spans.where((F.col("alerts") > 0) & (came >= least_in) & (left * 10 >= came * 9)).withColumn("time", F.timestamp_micros("moment")).checkpoint()
     # Totals never fall, so a case's span runs from its least to its greatest.
     cases = sessions(alerts, "customer_id", "time", within_seconds, ["alerts"], least=("before_in", "before_out"), most=("upto_in", "upto_out"))
     return cases.select(
