@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.time import utc_date
 from ledgerlens.operators.enrich import success_codes
+from ledgerlens.operators.scan import tasks_for
 from ledgerlens.plans.models import pair_counts, whole_customers
 from ledgerlens.sources import outputs
 from ledgerlens.sources.tables import Tables
@@ -60,12 +61,13 @@ def frequent_sequences(uses: DataFrame, share: float = 0.1, length: int = 10) ->
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers need not have this package
     distinct = uses.select("customer_id", "scenario_id", F.unix_micros("transaction_time").alias("at"), utc_date("transaction_time").alias("day")).distinct()
-    customers = uses.select(F.countDistinct("customer_id")).scalar()
+    customers, n = uses.agg(F.countDistinct("customer_id"), F.count("*")).first()
+    tasks = tasks_for(uses, n)
     while True:
         rows = distinct
         for keys in (["customer_id", "day"], ["customer_id"]):
-            rows = rows.repartition(*keys).sortWithinPartitions(*keys, "at").mapInPandas(needed_rows(keys, length), rows.schema)
-        steps = rows.groupBy("customer_id", "at").agg(F.collect_list("scenario_id").alias("together"))
+            rows = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "at").mapInPandas(needed_rows(keys, length), rows.schema)
+        steps = rows.repartition(tasks, "customer_id").groupBy("customer_id", "at").agg(F.collect_list("scenario_id").alias("together"))
         paths = steps.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("at", "together")))["together"].alias("sequence"))
         mined = PrefixSpan(minSupport=share, maxPatternLength=length).findFrequentSequentialPatterns(paths)
         one_by_one = F.forall("sequence", lambda together: F.size(together) == 1)
